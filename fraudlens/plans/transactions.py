@@ -212,3 +212,38 @@ def scoring_alert_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def scoring_alerts_for_user(spark: SparkSession, base: str, user: str = "user-5000000") -> DataFrame:
     return detector_alerts(spark, topic_source(base)).where(F.col("userId") == F.lit(user))
+
+
+def live_history(txns: DataFrame, window_seconds: float = DEFAULT_RULES.window_seconds) -> DataFrame:
+    """Per-user history still alive at the end of the input.
+
+    ``end`` is the latest arrival; a user keeps the entries that arrived within
+    the window before it, and users with none are evicted.
+    """
+    end = txns.agg(F.max("arrival_ts").alias("_end"))
+    recent = txns.crossJoin(F.broadcast(end)).where(
+        F.unix_micros(F.col("arrival_ts")) > F.unix_micros(F.col("_end")) - F.lit(int(window_seconds * 1_000_000))
+    )
+    return recent.groupBy("userId").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.sum("amount").cast("decimal(28,2)").alias("total"),
+        F.max("arrival_ts").alias("newest"),
+    )
+
+
+def live_user_history(spark: SparkSession, base: str) -> DataFrame:
+    return live_history(decode_topic(spark, topic_source(base)))
+
+
+def tumbling_totals(txns: DataFrame, clock: str = "arrival_ts", size: str = "1 minute") -> DataFrame:
+    """Per-user totals in fixed windows aligned to whole minutes (partial aggregation handles hot users)."""
+    return txns.groupBy("userId", F.window(F.col(clock), size).alias("w")).agg(
+        F.sum("amount").cast("decimal(28,2)").alias("window_total"),
+        F.count(F.lit(1)).alias("txn_count"),
+    ).select(
+        "userId", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "window_total", "txn_count"
+    )
+
+
+def tumbling_window_totals(spark: SparkSession, base: str) -> DataFrame:
+    return tumbling_totals(decode_topic(spark, topic_source(base)))
