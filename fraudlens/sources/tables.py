@@ -92,6 +92,23 @@ def read_topic(spark: SparkSession, source: str) -> DataFrame:
     return with_parallelism_floor(_normalise_topic(spark.read.parquet(source)))
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A file-stream path for ``path``: a folder as is, a single file as a one-file glob."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
+
+
+def read_table_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(spark, path))
+
+
 def read_topic_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Unbounded read of a topic from the earliest offset."""
     if source.startswith("kafka://"):
@@ -105,10 +122,7 @@ def read_topic_stream(spark: SparkSession, source: str, max_files_per_trigger: i
             .load()
         )
         return _normalise_kafka(raw)
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _normalise_topic(reader.parquet(source))
+    return _normalise_topic(read_table_stream(spark, source, TOPIC_SCHEMA, max_files_per_trigger))
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

@@ -1,0 +1,86 @@
+"""Per-user trailing history kept in streaming state.
+
+This module is shipped to Python workers by value and uses only numpy and
+pandas. For each user the state holds, sorted by (clock, partition, offset),
+the entries still inside the window plus the allowed lateness: clock in
+microseconds, amount in cents, and the message position (to skip copies of
+a message already scored). Each micro-batch merges the new rows with the
+retained entries and computes every new row's trailing total and count with
+prefix sums and a binary search, so a batch costs O(n log n) per user.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+STATE_SCHEMA = "t ARRAY<BIGINT>, cents ARRAY<BIGINT>, part ARRAY<INT>, off ARRAY<BIGINT>"
+OUTPUT_SCHEMA = (
+    "source_partition INT, source_offset BIGINT, userId STRING, id STRING, merchantId STRING, "
+    "location STRING, amount_cents BIGINT, clock_micros BIGINT, total_cents BIGINT, window_count BIGINT"
+)
+OUTPUT_COLUMNS = [
+    "source_partition", "source_offset", "userId", "id", "merchantId", "location",
+    "amount_cents", "clock_micros", "total_cents", "window_count",
+]
+
+
+def make_history_function(window_micros: int, retain_micros: int):
+    """The ``applyInPandasWithState`` function for a window and a retention span."""
+
+    def update(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        new = pd.concat(list(pdfs), ignore_index=True)
+        if state.exists:
+            t0, c0, p0, o0 = state.get
+            old = pd.DataFrame({
+                "clock_micros": np.asarray(t0, dtype=np.int64),
+                "amount_cents": np.asarray(c0, dtype=np.int64),
+                "source_partition": np.asarray(p0, dtype=np.int32),
+                "source_offset": np.asarray(o0, dtype=np.int64),
+            })
+        else:
+            old = pd.DataFrame({
+                "clock_micros": np.empty(0, np.int64), "amount_cents": np.empty(0, np.int64),
+                "source_partition": np.empty(0, np.int32), "source_offset": np.empty(0, np.int64),
+            })
+        # Copies of a message (same partition and offset) count once.
+        new = new.drop_duplicates(["source_partition", "source_offset"])
+        if len(old):
+            seen = set(zip(old["source_partition"].tolist(), old["source_offset"].tolist()))
+            keep = [(p, o) not in seen for p, o in zip(new["source_partition"].tolist(), new["source_offset"].tolist())]
+            new = new[np.asarray(keep, dtype=bool)]
+        if len(new) == 0:
+            return
+        new = new.assign(_new=True)
+        merged = pd.concat([old.assign(_new=False), new], ignore_index=True)
+        merged = merged.sort_values(["clock_micros", "source_partition", "source_offset"], kind="mergesort")
+        t = merged["clock_micros"].to_numpy(np.int64)
+        cents = merged["amount_cents"].to_numpy(np.int64)
+        cum = np.cumsum(cents)
+        pos = np.arange(1, len(t) + 1, dtype=np.int64)
+        # Entries with clock <= t - window have expired for the row at t.
+        first_live = np.searchsorted(t, t - window_micros, side="right")
+        gone = np.where(first_live > 0, cum[np.maximum(first_live - 1, 0)], 0)
+        totals = cum - gone
+        counts = pos - first_live
+        is_new = merged["_new"].to_numpy(bool)
+        out = merged[is_new].copy()
+        out["total_cents"] = totals[is_new]
+        out["window_count"] = counts[is_new]
+        newest = int(t.max())
+        live = t > newest - retain_micros
+        state.update((
+            t[live].tolist(), cents[live].tolist(),
+            merged["source_partition"].to_numpy()[live].astype(int).tolist(),
+            merged["source_offset"].to_numpy()[live].astype(int).tolist(),
+        ))
+        # Evict the user once the watermark passes the newest entry's retention.
+        state.setTimeoutTimestamp(newest // 1000 + retain_micros // 1000 + 1)
+        yield out[OUTPUT_COLUMNS]
+
+    return update
