@@ -73,10 +73,10 @@ def history_alerts(archive: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     cols = ["id", "userId", "amount", "merchantId", "location", "currency", "category", "timestamp", "date_partition"]
     txns = archive.where(F.col("userId").isNotNull() & F.col("amount").isNotNull()).withColumn(
         "amount", F.col("amount").cast("decimal(18,2)")
-    ).where(F.col("amount").isNotNull())
+    ).where(F.col("amount").isNotNull()).withColumn("clock_micros", F.unix_micros(F.col("processing_time")))
     alerts = score_transactions(
         txns, rules, clock="processing_time", tie_break=cols, keep=[],
-        id_parts=cols + ["processing_time"], collapse_copies_of=None, copy_ordinal_over=cols,
+        id_parts=cols + ["clock_micros"], collapse_copies_of=None, copy_ordinal_over=["processing_time"] + cols,
     )
     return alerts.select(*ALERT_COLUMNS)
 

@@ -49,26 +49,33 @@ SELECT source_partition, source_offset, msg_value AS raw_value, reason FROM deco
 
 
 def trailing_features_sql(valid_sql: str, clock: str, order: list[str], window: str) -> str:
-    """Trailing total and count as a range self-join (independent of the window method)."""
-    before = " OR ".join(
-        "(" + " AND ".join([f"b.{o2} = a.{o2}" for o2 in ([clock] + order)[:i]] + [f"b.{o} < a.{o}"]) + ")"
-        for i, o in enumerate([clock] + order)
-    )
-    same = " AND ".join(f"b.{o} = a.{o}" for o in [clock] + order)
+    """Trailing total and count as a range self-join (independent of the window method).
+
+    ``rn`` numbers each user's rows in (clock, order...) order with nulls
+    first; a row's frame is the rows with ``rn`` not above its own and a clock
+    inside the window.
+    """
+    order_by = ", ".join(f"{c} ASC NULLS FIRST" for c in [clock] + order)
     return f"""
-valid AS ({valid_sql}),
+valid0 AS ({valid_sql}),
+valid AS (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY {order_by}) AS rn FROM valid0),
 feats AS (
-  SELECT a.*, (SELECT SUM(b.amount) FROM valid b WHERE b.userId = a.userId AND b.{clock} > a.{clock} - INTERVAL {window}
-                 AND (({before}) OR ({same}))) AS window_total,
-              (SELECT COUNT(*) FROM valid b WHERE b.userId = a.userId AND b.{clock} > a.{clock} - INTERVAL {window}
-                 AND (({before}) OR ({same}))) AS window_count
-  FROM valid a)"""
+  SELECT a.*, s.window_total, s.window_count
+  FROM valid a JOIN (
+    SELECT a.userId AS u, a.rn AS r, SUM(b.amount) AS window_total, COUNT(*) AS window_count
+    FROM valid a JOIN valid b ON b.userId = a.userId AND b.rn <= a.rn AND b.{clock} > a.{clock} - INTERVAL {window}
+    GROUP BY a.userId, a.rn) s ON s.u = a.userId AND s.r = a.rn)"""
 
 
 def alerts_sql(feats_cte: str, keys: list[str], single: str = "5000", total: str = "10000", count: int = 5,
-               phrase: str = "1 minute", adjective: str = "1-minute", clock: str = "arrival_ts") -> str:
+               phrase: str = "1 minute", adjective: str = "1-minute", clock: str = "arrival_ts",
+               id_parts: list[str] | None = None) -> str:
     k = ", ".join(keys)
-    ids = lambda sev: R.stable_uuid(*keys, f"'{sev}'")
+    parts = id_parts or keys
+
+    def ids(sev: str) -> str:
+        return R.stable_uuid(*parts, f"'{sev}'")
+
     common = "id AS transactionId, userId"
     tail = f"merchantId, location, {clock} AS detectedAt"
     return f"""
@@ -99,3 +106,112 @@ DETECTOR_ALERTS_SQL = alerts_sql(
     f"{TXN_DECODE_CTES}, {trailing_features_sql(_VALID_FROM_DECODED, 'arrival_ts', ['source_partition', 'source_offset'], chr(39) + '60 seconds' + chr(39))}",
     ["source_partition", "source_offset"],
 )
+
+
+# ---------------------------------------------------------------------------
+# Alert topic.
+
+_ALERT_TEXT = ["alertId", "transactionId", "userId", "reason", "merchantId", "location", "severity"]
+_ALERT_ALL = [
+    "alertId", "transactionId", "userId", "reason", "score", "transactionAmount",
+    "windowTotal", "merchantId", "location", "detectedAt", "severity",
+]
+
+
+def _alert_decode_ctes() -> str:
+    vals = ", ".join(
+        [f"{R.text_value('jtext', f)} AS v_{f}" for f in _ALERT_TEXT]
+        + [
+            f"{R.double_value('jtext', 'score', R.NUMERIC_TEXT_RE)} AS v_score",
+            f"{R.decimal_value('jtext', 'transactionAmount', 'DECIMAL(18,2)', R.NUMERIC_TEXT_RE)} AS v_transactionAmount",
+            f"{R.decimal_value('jtext', 'windowTotal', 'DECIMAL(28,2)', R.NUMERIC_TEXT_RE)} AS v_windowTotal",
+            f"{R.instant_value('jtext', 'detectedAt')} AS v_detectedAt",
+        ]
+    )
+    oks = " AND ".join(
+        [R.ok(f, f"v_{f}", True) for f in _ALERT_TEXT]
+        + [R.ok(f, f"v_{f}", False) for f in ("score", "transactionAmount", "windowTotal", "detectedAt")]
+    )
+    return f"""
+amsgs AS (SELECT DISTINCT topic_partition AS source_partition, topic_offset AS source_offset, broker_ts AS arrival_ts, msg_value FROM alert_topic),
+aparsed0 AS (SELECT *, {R.is_object('msg_value')} AS is_obj FROM amsgs),
+aparsed AS (SELECT *, CASE WHEN is_obj THEN msg_value ELSE '{{}}' END AS jtext FROM aparsed0),
+akinds AS (SELECT *, {R.kinds_select('jtext', _ALERT_ALL)} FROM aparsed),
+avals AS (SELECT *, {vals} FROM akinds),
+adecoded AS (SELECT *, is_obj AND {oks} AS readable FROM avals),
+alerts AS (
+  SELECT source_partition, source_offset, arrival_ts, v_alertId AS alertId, v_transactionId AS transactionId,
+         v_userId AS userId, v_reason AS reason, coalesce(v_score, 0.0) AS score,
+         v_transactionAmount AS transactionAmount, v_windowTotal AS windowTotal, v_merchantId AS merchantId,
+         v_location AS location, v_detectedAt AS detectedAt, v_severity AS severity
+  FROM adecoded WHERE readable)"""
+
+
+ALERT_DECODE_CTES = _alert_decode_ctes()
+
+ALERTS_SQL = f"WITH {ALERT_DECODE_CTES} SELECT * FROM alerts"
+SKIPPED_ALERTS_SQL = f"WITH {ALERT_DECODE_CTES} SELECT source_partition, source_offset, msg_value AS raw_value FROM adecoded WHERE NOT readable"
+ALERT_STATS_SQL = f"""WITH {ALERT_DECODE_CTES}
+SELECT count(*) AS totalAlerts, count(*) FILTER (WHERE upper(severity) = 'CRITICAL') AS critical,
+       count(*) FILTER (WHERE upper(severity) = 'HIGH') AS high, count(*) FILTER (WHERE upper(severity) = 'MEDIUM') AS medium
+FROM alerts"""
+ALERT_COUNT_SQL = f"WITH {ALERT_DECODE_CTES} SELECT count(*) AS alert_count FROM alerts"
+ALERTS_FOR_USER_SQL = f"WITH {ALERT_DECODE_CTES} SELECT * FROM alerts WHERE userId = 'user-5000000'"
+ALERTS_FOR_SEVERITY_SQL = f"WITH {ALERT_DECODE_CTES} SELECT * FROM alerts WHERE upper(severity) = upper('high')"
+ALERT_SEARCH_SQL = f"WITH {ALERT_DECODE_CTES} SELECT * FROM alerts WHERE upper(severity) = upper('Critical')"
+
+def _blank(c: str) -> str:
+    return f"({c} IS NULL OR regexp_full_match({c}, '{R.BLANK_RE}'))"
+
+
+DASHBOARD_SEARCH_SQL = f"""WITH {ALERT_DECODE_CTES}
+SELECT r.request_id, a.source_partition, a.source_offset, a.alertId, a.userId, a.severity
+FROM dashboard_requests r JOIN alerts a ON a.arrival_ts <= r.requested_at
+WHERE r.endpoint = 'alerts' AND (
+  CASE WHEN NOT {_blank('r.user_param')} THEN a.userId = r.user_param
+       WHEN NOT {_blank('r.severity_param')} THEN upper(a.severity) = upper(r.severity_param)
+       ELSE true END)
+"""
+
+DASHBOARD_STATS_SQL = f"""WITH {ALERT_DECODE_CTES}
+SELECT r.request_id, r.endpoint, count(a.source_offset) AS totalAlerts,
+  CASE WHEN r.endpoint = 'alerts/stats' THEN count(a.source_offset) FILTER (WHERE upper(a.severity) = 'CRITICAL') END AS critical,
+  CASE WHEN r.endpoint = 'alerts/stats' THEN count(a.source_offset) FILTER (WHERE upper(a.severity) = 'HIGH') END AS high,
+  CASE WHEN r.endpoint = 'alerts/stats' THEN count(a.source_offset) FILTER (WHERE upper(a.severity) = 'MEDIUM') END AS medium
+FROM dashboard_requests r LEFT JOIN alerts a ON a.arrival_ts <= r.requested_at
+WHERE r.endpoint IN ('alerts/stats', 'alerts/count')
+GROUP BY r.request_id, r.endpoint
+"""
+
+# ---------------------------------------------------------------------------
+# Events stand-in.
+
+EVENT_TRANSACTIONS_SQL = """
+SELECT CAST(event_id AS VARCHAR) AS id, 'user-' || CAST(user_id AS VARCHAR) AS userId,
+       CAST(CAST(value AS DECIMAL(18,2)) * 50 AS DECIMAL(18,2)) AS amount,
+       CASE WHEN regexp_full_match(json_extract_string(props, '$.k'), '-?[0-9]+') THEN 'merch-' || json_extract_string(props, '$.k') END AS merchantId,
+       ['New York','London','Tokyo','Berlin','Sydney'][CAST(((user_id % 5) + 5) % 5 AS INTEGER) + 1] AS location,
+       ['USD','EUR','JPY','GBP'][CAST(((event_id % 4) + 4) % 4 AS INTEGER) + 1] AS currency,
+       event_type AS category, CAST(ts AS TIMESTAMPTZ) AS timestamp, event_id AS tie_break
+FROM events
+"""
+
+
+_EVENT_ORDER = ["tie_break", "id", "amount", "merchantId", "location", "currency", "category"]
+
+
+def _events_alerts(window: str, phrase: str, adjective: str) -> str:
+    copy_cols = ", ".join(["userId", "timestamp"] + _EVENT_ORDER)
+    valid = f"""SELECT *, timestamp AS clock,
+        row_number() OVER (PARTITION BY {copy_cols}) - 1 AS copy_ordinal
+      FROM ({EVENT_TRANSACTIONS_SQL}) e
+      WHERE userId IS NOT NULL AND amount IS NOT NULL AND timestamp IS NOT NULL"""
+    feats = trailing_features_sql(valid, "clock", _EVENT_ORDER + ["copy_ordinal"], window)
+    return alerts_sql(
+        feats, ["tie_break"], phrase=phrase, adjective=adjective, clock="clock",
+        id_parts=["tie_break", "epoch_us(clock)", "copy_ordinal"],
+    )
+
+
+EVENT_ALERTS_ONE_MINUTE_SQL = _events_alerts("'60 seconds'", "1 minute", "1-minute")
+EVENT_ALERTS_ONE_DAY_SQL = _events_alerts("'1 day'", "1 day", "1-day")
