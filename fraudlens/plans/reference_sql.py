@@ -215,3 +215,131 @@ def _events_alerts(window: str, phrase: str, adjective: str) -> str:
 
 EVENT_ALERTS_ONE_MINUTE_SQL = _events_alerts("'60 seconds'", "1 minute", "1-minute")
 EVENT_ALERTS_ONE_DAY_SQL = _events_alerts("'1 day'", "1 day", "1-day")
+
+
+# ---------------------------------------------------------------------------
+# Detector variants over the topic.
+
+_VALID_EVENT_CLOCK = """SELECT source_partition, source_offset, coalesce(v_timestamp, arrival_ts) AS arrival_ts,
+       v_id AS id, v_userId AS userId, v_amount AS amount, v_merchantId AS merchantId, v_location AS location
+FROM decoded WHERE reason IS NULL"""
+
+EVENT_TIME_ALERTS_SQL = alerts_sql(
+    f"{TXN_DECODE_CTES}, {trailing_features_sql(_VALID_EVENT_CLOCK, 'arrival_ts', ['source_partition', 'source_offset'], chr(39) + '60 seconds' + chr(39))}",
+    ["source_partition", "source_offset"],
+)
+
+CUSTOM_RULE_ALERTS_SQL = alerts_sql(
+    f"{TXN_DECODE_CTES}, {trailing_features_sql(_VALID_FROM_DECODED, 'arrival_ts', ['source_partition', 'source_offset'], chr(39) + '600 seconds' + chr(39))}",
+    ["source_partition", "source_offset"], single="2000", total="5000", count=3, phrase="10 minutes", adjective="10-minute",
+)
+
+HIGH_VALUE_ALERTS_SQL = f"SELECT * FROM ({DETECTOR_ALERTS_SQL}) WHERE severity = 'HIGH'"
+WINDOW_TOTAL_ALERTS_SQL = f"SELECT * FROM ({DETECTOR_ALERTS_SQL}) WHERE severity = 'CRITICAL'"
+VELOCITY_ALERTS_SQL = f"SELECT * FROM ({DETECTOR_ALERTS_SQL}) WHERE severity = 'MEDIUM'"
+DETECTOR_ALERTS_FOR_USER_SQL = f"SELECT * FROM ({DETECTOR_ALERTS_SQL}) WHERE userId = 'user-5000000'"
+DETECTOR_ALERT_STATS_SQL = f"""SELECT count(*) AS totalAlerts, count(*) FILTER (WHERE severity = 'CRITICAL') AS critical,
+  count(*) FILTER (WHERE severity = 'HIGH') AS high, count(*) FILTER (WHERE severity = 'MEDIUM') AS medium
+FROM ({DETECTOR_ALERTS_SQL})"""
+
+LIVE_USER_HISTORY_SQL = f"""WITH {TXN_DECODE_CTES},
+valid AS (SELECT arrival_ts, v_userId AS userId, v_amount AS amount FROM decoded WHERE reason IS NULL),
+e AS (SELECT max(arrival_ts) AS end_ts FROM valid)
+SELECT userId, count(*) AS entries, CAST(sum(amount) AS DECIMAL(28,2)) AS total, max(arrival_ts) AS newest
+FROM valid, e WHERE arrival_ts > end_ts - INTERVAL '60 seconds' GROUP BY userId
+"""
+
+TUMBLING_TOTALS_SQL = f"""WITH {TXN_DECODE_CTES},
+valid AS (SELECT arrival_ts, v_userId AS userId, v_amount AS amount FROM decoded WHERE reason IS NULL)
+SELECT userId, time_bucket(INTERVAL '1 minute', arrival_ts) AS window_start,
+       time_bucket(INTERVAL '1 minute', arrival_ts) + INTERVAL '1 minute' AS window_end,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS window_total, count(*) AS txn_count
+FROM valid GROUP BY ALL
+"""
+
+# ---------------------------------------------------------------------------
+# Archive decode and topic replay.
+
+_ARCHIVE_TEXT = ["id", "userId", "merchantId", "location", "currency", "category", "timestamp"]
+
+
+def _archive_ctes() -> str:
+    vals = ", ".join(
+        [f"{R.text_value('jtext', f)} AS v_{f}" for f in _ARCHIVE_TEXT]
+        + [f"{R.double_value('jtext', 'amount', None)} AS v_amount"]
+    )
+    oks = " AND ".join([R.ok(f, f"v_{f}", True) for f in _ARCHIVE_TEXT] + [R.ok("amount", "v_amount", False)])
+    return f"""
+rmsgs AS (SELECT DISTINCT topic_partition AS source_partition, topic_offset AS source_offset, msg_value FROM txn_topic),
+rparsed0 AS (SELECT *, {R.is_object('msg_value')} AS is_obj FROM rmsgs),
+rparsed AS (SELECT *, CASE WHEN is_obj THEN msg_value ELSE '{{}}' END AS jtext FROM rparsed0),
+rkinds AS (SELECT *, {R.kinds_select('jtext', _TXN_ALL)} FROM rparsed),
+rvals AS (SELECT *, {vals} FROM rkinds),
+records AS (SELECT *, NOT (is_obj AND {oks}) AS is_corrupt FROM rvals)"""
+
+
+ARCHIVE_CTES = _archive_ctes()
+ARCHIVE_RECORDS_SQL = f"""WITH {ARCHIVE_CTES}
+SELECT source_partition, source_offset, v_id AS id, v_userId AS userId, v_amount AS amount, v_merchantId AS merchantId,
+       v_location AS location, v_currency AS currency, v_category AS category, v_timestamp AS timestamp FROM records"""
+ARCHIVE_CORRUPT_SQL = f"WITH {ARCHIVE_CTES} SELECT source_partition, source_offset, msg_value AS raw_value FROM records WHERE is_corrupt"
+TOPIC_REPLAY_SQL = """SELECT DISTINCT topic_partition AS source_partition, topic_offset AS source_offset, msg_key, msg_value, broker_ts
+FROM txn_topic"""
+ARCHIVE_DAY_SQL = "SELECT * FROM txn_archive WHERE date_partition = '2026-02-14'"
+
+TRAINING_FRAME_SQL = """SELECT id, userId, coalesce(amount, 0.0) AS amount, coalesce(merchantId, 'UNKNOWN') AS merchantId,
+  coalesce(location, 'UNKNOWN') AS location, coalesce(currency, 'UNKNOWN') AS currency, category, timestamp,
+  processing_time, date_partition, CASE WHEN amount > 5000 THEN 1.0 ELSE 0.0 END AS label
+FROM txn_archive"""
+
+CATEGORY_CODES_SQL = f"""WITH f AS ({TRAINING_FRAME_SQL}),
+s AS (SELECT 'merchantId' AS column_name, merchantId AS value FROM f UNION ALL
+      SELECT 'location', location FROM f UNION ALL SELECT 'currency', currency FROM f),
+c AS (SELECT column_name, value, count(*) AS frequency FROM s GROUP BY ALL)
+SELECT column_name, value, frequency,
+  CAST(row_number() OVER (PARTITION BY column_name ORDER BY frequency DESC, value ASC) - 1 AS DOUBLE) AS code_index
+FROM c"""
+
+# ---------------------------------------------------------------------------
+# Submission API intake.
+
+_REQUEST_CTES = _txn_decode_ctes("payment_requests", "body", "request_id, received_at", "", False)
+
+REQUEST_DEFAULTS_SQL = f"""WITH {_REQUEST_CTES}
+SELECT request_id,
+  CASE WHEN {_blank('v_id')} THEN 'gen-' || {R.stable_uuid("'request'", 'request_id')} ELSE v_id END AS id,
+  {_blank('v_id')} AS id_generated, v_userId AS userId, v_amount AS amount, v_merchantId AS merchantId,
+  v_location AS location, CASE WHEN {_blank('v_currency')} THEN 'USD' ELSE v_currency END AS currency,
+  v_category AS category, coalesce(v_timestamp, received_at) AS timestamp
+FROM decoded WHERE reason IS NULL"""
+
+REJECTED_REQUESTS_SQL = f"WITH {_REQUEST_CTES} SELECT request_id, body AS raw_body, reason FROM decoded WHERE reason IS NOT NULL"
+
+RECEIPTS_SQL = f"""SELECT request_id, id AS transactionId, 'ACCEPTED' AS status,
+  'Transaction submitted for fraud detection processing' AS message FROM ({REQUEST_DEFAULTS_SQL})"""
+
+_INTAKE_VALID = f"""SELECT d.request_id, r.received_at, d.id, d.userId, d.amount, d.merchantId, d.location
+  FROM ({REQUEST_DEFAULTS_SQL}) d JOIN payment_requests r USING (request_id)
+  WHERE d.userId IS NOT NULL AND d.amount IS NOT NULL"""
+
+INTAKE_ALERTS_SQL = alerts_sql(
+    trailing_features_sql(_INTAKE_VALID, "received_at", ["request_id"], "'60 seconds'"),
+    ["request_id"], clock="received_at",
+)
+
+_HISTORY_ORDER = ["id", "amount", "merchantId", "location", "currency", "category", "timestamp", "date_partition"]
+_HISTORY_VALID = f"""SELECT *, row_number() OVER (PARTITION BY processing_time, userId, {', '.join(_HISTORY_ORDER)}) - 1 AS copy_ordinal
+  FROM (SELECT id, userId, CAST(amount AS DECIMAL(18,2)) AS amount, merchantId, location, currency, category, timestamp,
+               processing_time, date_partition
+        FROM txn_archive WHERE userId IS NOT NULL AND amount IS NOT NULL)"""
+
+ARCHIVE_HISTORY_ALERTS_SQL = f"""SELECT alertId, transactionId, userId, reason, score, transactionAmount, windowTotal,
+  merchantId, location, detectedAt, severity FROM ({alerts_sql(
+    trailing_features_sql(_HISTORY_VALID, 'processing_time', _HISTORY_ORDER + ['copy_ordinal'], "'60 seconds'"),
+    ['id'], clock='processing_time',
+    id_parts=['id', 'userId', 'amount', 'merchantId', 'location', 'currency', 'category', 'timestamp', 'date_partition',
+              'epoch_us(processing_time)', 'copy_ordinal'],
+)})"""
+
+ARCHIVE_SNAPSHOT_SQL = f"""SELECT id, userId, amount, merchantId, location, currency, category, timestamp
+FROM ({ARCHIVE_RECORDS_SQL})"""
