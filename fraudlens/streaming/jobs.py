@@ -95,6 +95,7 @@ def scored_stream(messages: DataFrame, rules: RuleSet = DEFAULT_RULES, clock: st
 def start_scoring(
     spark: SparkSession, topic: str, out_dir: str, checkpoint_dir: str, rules: RuleSet = DEFAULT_RULES,
     trigger: dict = DEFAULT_TRIGGER, clock: str = "arrival", lateness_seconds: float = 0.0,
+    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the detector: a quarantine stream and the scoring stream.
 
@@ -102,7 +103,7 @@ def start_scoring(
     topic folder; both are written per batch id.
     """
     ensure_utc(spark)
-    messages = read_topic_stream(spark, topic)
+    messages = read_topic_stream(spark, topic, max_files_per_trigger)
     rejected = decode_transactions(messages.select(*POSITION, "arrival_ts", "msg_value")).where(
         F.col("reject_reason").isNotNull()
     ).select(*POSITION, "arrival_ts", F.col("msg_value").alias("raw_value"), F.col("reject_reason").alias("reason"))
@@ -112,7 +113,7 @@ def start_scoring(
         .option("path", f"{out_dir}/quarantine").option("checkpointLocation", f"{checkpoint_dir}/quarantine"),
         trigger,
     )
-    alerts = scored_stream(read_topic_stream(spark, topic), rules, clock, lateness_seconds)
+    alerts = scored_stream(read_topic_stream(spark, topic, max_files_per_trigger), rules, clock, lateness_seconds)
     alerts_path, topic_path = f"{out_dir}/alerts", f"{out_dir}/alert_topic"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
