@@ -44,45 +44,53 @@ def object_barrier(df: DataFrame) -> DataFrame:
     ``where(reject_reason IS NULL)`` stays above the decode instead of being
     rewritten into a copy of the whole decode expression per reference.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return df.selectExpr("inline(array(struct(*)))")
 
 
-def _kind(schema: Column) -> Column:
+def _lit(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _kind_sql(schema: str) -> str:
+    numbers = ", ".join(_lit(t) for t in _NUMBER_TYPES)
     return (
-        F.when(schema.isNull(), F.lit(ABSENT))
-        .when(schema == "VOID", F.lit(NULL))
-        .when(schema == "STRING", F.lit(STRING))
-        .when(schema.isin(*_NUMBER_TYPES) | schema.startswith("DECIMAL("), F.lit(NUMBER))
-        .otherwise(F.lit(OTHER))
+        f"CASE WHEN {schema} IS NULL THEN '{ABSENT}' WHEN {schema} = 'VOID' THEN '{NULL}' "
+        f"WHEN {schema} = 'STRING' THEN '{STRING}' "
+        f"WHEN {schema} IN ({numbers}) OR startswith({schema}, 'DECIMAL(') THEN '{NUMBER}' ELSE '{OTHER}' END"
     )
 
 
-def _typed(v: Column, k: Column, decoder: str) -> tuple[Column, Column]:
-    """(value, ok) of one field from its VARIANT ``v`` and kind ``k``."""
-    as_text = F.try_variant_get(v, "$", "string")
+def _typed_sql(v: str, k: str, decoder: str) -> tuple[str, str]:
+    """(value, ok) SQL of one field from its VARIANT column ``v`` and kind column ``k``."""
+    as_text = f"try_variant_get({v}, '$', 'string')"
     if decoder == TEXT:
-        value = F.when(k.isin(STRING, NUMBER), as_text)
+        value = f"CASE WHEN {k} IN ('{STRING}', '{NUMBER}') THEN {as_text} END"
     elif decoder in (DECIMAL_18_2, DECIMAL_18_2_NUMERIC, DECIMAL_28_2_NUMERIC):
         type_ = "decimal(28,2)" if decoder == DECIMAL_28_2_NUMERIC else "decimal(18,2)"
         pattern = PLAIN_DECIMAL if decoder == DECIMAL_18_2 else NUMERIC_TEXT
-        raw = F.try_variant_get(v, "$", type_)
-        value = F.when(k == NUMBER, raw).when((k == STRING) & as_text.rlike(pattern), raw)
+        raw = f"try_variant_get({v}, '$', '{type_}')"
+        value = (
+            f"CASE WHEN {k} = '{NUMBER}' THEN {raw} "
+            f"WHEN {k} = '{STRING}' AND {as_text} RLIKE {_lit(pattern)} THEN {raw} END"
+        )
     elif decoder in (DOUBLE, DOUBLE_NUMERIC):
-        raw = F.try_variant_get(v, "$", "double")
-        value = F.when(k == NUMBER, raw)
+        raw = f"try_variant_get({v}, '$', 'double')"
+        value = f"CASE WHEN {k} = '{NUMBER}' THEN {raw} "
         if decoder == DOUBLE_NUMERIC:
-            value = value.when((k == STRING) & as_text.rlike(NUMERIC_TEXT), raw)
+            value += f"WHEN {k} = '{STRING}' AND {as_text} RLIKE {_lit(NUMERIC_TEXT)} THEN {raw} "
+        value += "END"
     elif decoder == INSTANT:
-        iso = F.when(as_text.rlike(ISO_INSTANT), as_text.try_cast("timestamp"))
-        seconds = F.try_variant_get(v, "$", "decimal(38,9)")
-        epoch = F.timestamp_micros((seconds * F.lit(1_000_000)).try_cast("bigint"))
-        value = F.when(k == STRING, iso).when(k == NUMBER, epoch)
+        iso = f"CASE WHEN {as_text} RLIKE {_lit(ISO_INSTANT)} THEN try_cast({as_text} AS timestamp) END"
+        seconds = f"try_variant_get({v}, '$', 'decimal(38,9)')"
+        epoch = f"timestamp_micros(try_cast({seconds} * 1000000 AS bigint))"
+        value = f"CASE WHEN {k} = '{STRING}' THEN {iso} WHEN {k} = '{NUMBER}' THEN {epoch} END"
     else:
         raise ValueError(f"unknown decoder {decoder}")
     if decoder == TEXT:
-        ok = k.isin(ABSENT, NULL, STRING, NUMBER)
+        ok = f"{k} IN ('{ABSENT}', '{NULL}', '{STRING}', '{NUMBER}')"
     else:
-        ok = k.isin(ABSENT, NULL) | value.isNotNull()
+        ok = f"({k} IN ('{ABSENT}', '{NULL}') OR ({value}) IS NOT NULL)"
     return value, ok
 
 
@@ -93,35 +101,30 @@ def with_json_fields(df: DataFrame, text_col: str, spec: dict[str, str], prefix:
 
     The object test rejects null, empty text, invalid JSON (single quotes, NaN,
     duplicate keys, leading zeros), non-objects and text after the object.
+    Stages are written as SQL expressions so a wide decode costs a handful of
+    calls into the JVM to build.
     """
-    text = F.col(text_col)
-    v = f"{prefix}_v"
-    obj = f"{prefix}_obj"
-    staged = df.withColumn(v, F.try_parse_json(text))
-    tail_ok = F.endswith(F.rtrim(text, F.lit(" \t\n\r")), F.lit("}"))
-    staged = staged.withColumn(
-        obj, F.when(text.isNotNull() & tail_ok & F.schema_of_variant(F.col(v)).startswith("OBJECT<"), F.col(v))
-    ).drop(v)
+    text = f"`{text_col}`"
+    v, obj = f"{prefix}_v", f"{prefix}_obj"
     names = list(spec)
-    staged = staged.select(
-        "*", *[F.variant_get(F.col(obj), f"$['{n}']", "variant").alias(f"{prefix}_f_{n}") for n in names]
-    )
-    staged = staged.select(
-        "*", *[_kind(F.schema_of_variant(F.col(f"{prefix}_f_{n}"))).alias(f"{prefix}_kind_{n}") for n in names]
-    )
-    cols = []
+    staged = df.selectExpr("*", f"try_parse_json({text}) AS {v}")
+    staged = staged.selectExpr(
+        "*",
+        f"CASE WHEN {text} IS NOT NULL AND endswith(trim(TRAILING {_lit(' ' + chr(9) + chr(10) + chr(13))} FROM {text}), '}}') "
+        f"AND startswith(schema_of_variant({v}), 'OBJECT<') THEN {v} END AS {obj}",
+    ).drop(v)
+    staged = staged.selectExpr("*", *[f"variant_get({obj}, {_lit(chr(36) + '[' + repr(n) + ']')}, 'variant') AS {prefix}_f_{n}" for n in names])
+    staged = staged.selectExpr("*", *[f"{_kind_sql(f'schema_of_variant({prefix}_f_{n})')} AS {prefix}_kind_{n}" for n in names])
+    exprs = []
     for n in names:
-        value, ok = _typed(F.col(f"{prefix}_f_{n}"), F.col(f"{prefix}_kind_{n}"), spec[n])
-        cols += [value.alias(f"{prefix}_val_{n}"), ok.alias(f"{prefix}_ok_{n}")]
-    staged = staged.select("*", *cols)
+        value, ok = _typed_sql(f"{prefix}_f_{n}", f"{prefix}_kind_{n}", spec[n])
+        exprs += [f"{value} AS {prefix}_val_{n}", f"{ok} AS {prefix}_ok_{n}"]
+    staged = staged.selectExpr("*", *exprs)
     return staged.drop(*[f"{prefix}_f_{n}" for n in names])
 
 
 def all_ok(names: list[str], prefix: str = "_j") -> Column:
-    out = F.lit(True)
-    for n in names:
-        out = out & F.col(f"{prefix}_ok_{n}")
-    return out
+    return F.expr(" AND ".join(f"{prefix}_ok_{n}" for n in names))
 
 
 def drop_staging(df: DataFrame, names: list[str], prefix: str = "_j") -> DataFrame:

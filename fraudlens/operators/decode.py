@@ -13,7 +13,6 @@ Three policies, as the services apply them:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fraudlens.functions import json_fields as J
 
@@ -38,6 +37,10 @@ ALERT_SPEC = {
 }
 
 
+def _ok_all(names: list[str]) -> str:
+    return " AND ".join(f"_j_ok_{n}" for n in names)
+
+
 def decode_transactions(messages: DataFrame, text_col: str = "msg_value", require_user_and_amount: bool = True) -> DataFrame:
     """Adds the eight typed transaction fields and ``reject_reason``.
 
@@ -46,15 +49,11 @@ def decode_transactions(messages: DataFrame, text_col: str = "msg_value", requir
     columns are null on rejected rows.
     """
     staged = J.with_json_fields(messages, text_col, TXN_SPEC)
-    reason = F.when(F.col("_j_obj").isNull(), F.lit(MALFORMED)).when(~J.all_ok(TXN_FIELDS), F.lit(BAD_FIELD))
+    reason = f"CASE WHEN _j_obj IS NULL THEN '{MALFORMED}' WHEN NOT ({_ok_all(TXN_FIELDS)}) THEN '{BAD_FIELD}' "
     if require_user_and_amount:
-        reason = reason.when(F.col("_j_val_userId").isNull(), F.lit(MISSING_USER)).when(
-            F.col("_j_val_amount").isNull(), F.lit(MISSING_AMOUNT)
-        )
-    staged = staged.withColumn("reject_reason", reason)
-    out = staged.select(
-        "*", *[F.when(F.col("reject_reason").isNull(), F.col(f"_j_val_{n}")).alias(n) for n in TXN_FIELDS]
-    )
+        reason += f"WHEN _j_val_userId IS NULL THEN '{MISSING_USER}' WHEN _j_val_amount IS NULL THEN '{MISSING_AMOUNT}' "
+    staged = staged.selectExpr("*", reason + "END AS reject_reason")
+    out = staged.selectExpr("*", *[f"CASE WHEN reject_reason IS NULL THEN _j_val_{n} END AS `{n}`" for n in TXN_FIELDS])
     return J.object_barrier(J.drop_staging(out, TXN_FIELDS))
 
 
@@ -65,10 +64,10 @@ def decode_archive_records(messages: DataFrame, text_col: str = "msg_value") ->
     eight. ``is_corrupt`` marks both cases.
     """
     staged = J.with_json_fields(messages, text_col, ARCHIVE_SPEC)
-    out = staged.select(
+    out = staged.selectExpr(
         "*",
-        *[F.when(F.col(f"_j_ok_{n}"), F.col(f"_j_val_{n}")).alias(n) for n in TXN_FIELDS],
-        (F.col("_j_obj").isNull() | ~J.all_ok(TXN_FIELDS)).alias("is_corrupt"),
+        *[f"CASE WHEN _j_ok_{n} THEN _j_val_{n} END AS `{n}`" for n in TXN_FIELDS],
+        f"(_j_obj IS NULL OR NOT ({_ok_all(TXN_FIELDS)})) AS is_corrupt",
     )
     return J.object_barrier(J.drop_staging(out, TXN_FIELDS))
 
@@ -81,10 +80,8 @@ def decode_alerts(messages: DataFrame, text_col: str = "msg_value") -> DataFrame
     detectedAt is ISO-8601 with a zone or epoch seconds.
     """
     staged = J.with_json_fields(messages, text_col, ALERT_SPEC)
-    staged = staged.withColumn(
-        "is_readable", F.coalesce(F.col("_j_obj").isNotNull() & J.all_ok(ALERT_FIELDS), F.lit(False))
-    )
-    values = {n: F.col(f"_j_val_{n}") for n in ALERT_FIELDS}
-    values["score"] = F.coalesce(values["score"], F.lit(0.0))
-    out = staged.select("*", *[F.when(F.col("is_readable"), values[n]).alias(n) for n in ALERT_FIELDS])
+    staged = staged.selectExpr("*", f"coalesce(_j_obj IS NOT NULL AND {_ok_all(ALERT_FIELDS)}, false) AS is_readable")
+    values = {n: f"_j_val_{n}" for n in ALERT_FIELDS}
+    values["score"] = "coalesce(_j_val_score, 0.0D)"
+    out = staged.selectExpr("*", *[f"CASE WHEN is_readable THEN {values[n]} END AS `{n}`" for n in ALERT_FIELDS])
     return J.object_barrier(J.drop_staging(out, ALERT_FIELDS))

@@ -110,7 +110,12 @@ def read_table_stream(spark: SparkSession, path: str, schema: str, max_files_per
 
 
 def read_topic_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Unbounded read of a topic from the earliest offset."""
+    """Unbounded read of a topic from the earliest offset.
+
+    Kafka offset ranges are split over at least as many tasks as cores
+    (``minPartitions``, no shuffle); a folder of captured messages, which may
+    hold a few large files, is spread round-robin over the cores.
+    """
     if source.startswith("kafka://"):
         bootstrap, topic = _kafka_parts(source)
         raw = (
@@ -119,10 +124,12 @@ def read_topic_stream(spark: SparkSession, source: str, max_files_per_trigger: i
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
             .option("failOnDataLoss", "false")
+            .option("minPartitions", spark.sparkContext.defaultParallelism)
             .load()
         )
         return _normalise_kafka(raw)
-    return _normalise_topic(read_table_stream(spark, source, TOPIC_SCHEMA, max_files_per_trigger))
+    raw = read_table_stream(spark, source, TOPIC_SCHEMA, max_files_per_trigger)
+    return _normalise_topic(raw.repartition(spark.sparkContext.defaultParallelism))
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

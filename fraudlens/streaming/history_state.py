@@ -34,53 +34,44 @@ def make_history_function(window_micros: int, retain_micros: int):
         if state.hasTimedOut:
             state.remove()
             return
-        new = pd.concat(list(pdfs), ignore_index=True)
+        frames = list(pdfs)
+        new = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        n_new = len(new)
+        if n_new == 0:
+            return
         if state.exists:
             t0, c0, p0, o0 = state.get
-            old = pd.DataFrame({
-                "clock_micros": np.asarray(t0, dtype=np.int64),
-                "amount_cents": np.asarray(c0, dtype=np.int64),
-                "source_partition": np.asarray(p0, dtype=np.int32),
-                "source_offset": np.asarray(o0, dtype=np.int64),
-            })
         else:
-            old = pd.DataFrame({
-                "clock_micros": np.empty(0, np.int64), "amount_cents": np.empty(0, np.int64),
-                "source_partition": np.empty(0, np.int32), "source_offset": np.empty(0, np.int64),
-            })
-        # Copies of a message (same partition and offset) count once.
-        new = new.drop_duplicates(["source_partition", "source_offset"])
-        if len(old):
-            seen = set(zip(old["source_partition"].tolist(), old["source_offset"].tolist()))
-            keep = [(p, o) not in seen for p, o in zip(new["source_partition"].tolist(), new["source_offset"].tolist())]
-            new = new[np.asarray(keep, dtype=bool)]
-        if len(new) == 0:
+            t0, c0, p0, o0 = [], [], [], []
+        n_old = len(t0)
+        t = np.concatenate([np.asarray(t0, np.int64), new["clock_micros"].to_numpy(np.int64)])
+        cents = np.concatenate([np.asarray(c0, np.int64), new["amount_cents"].to_numpy(np.int64)])
+        part = np.concatenate([np.asarray(p0, np.int64), new["source_partition"].to_numpy(np.int64)])
+        off = np.concatenate([np.asarray(o0, np.int64), new["source_offset"].to_numpy(np.int64)])
+        is_new = np.concatenate([np.zeros(n_old, bool), np.ones(n_new, bool)])
+        src = np.concatenate([np.full(n_old, -1, np.int64), np.arange(n_new, dtype=np.int64)])
+        # Order by (clock, partition, offset); a retained entry sorts before a
+        # new copy of it, so the copy is the one dropped.
+        order = np.lexsort((is_new, off, part, t))
+        t, cents, part, off, is_new, src = t[order], cents[order], part[order], off[order], is_new[order], src[order]
+        dup = np.zeros(len(t), bool)
+        dup[1:] = (part[1:] == part[:-1]) & (off[1:] == off[:-1]) & (t[1:] == t[:-1])
+        keep = ~dup
+        t, cents, part, off, is_new, src = t[keep], cents[keep], part[keep], off[keep], is_new[keep], src[keep]
+        if not is_new.any():
             return
-        new = new.assign(_new=True)
-        merged = pd.concat([old.assign(_new=False), new], ignore_index=True)
-        merged = merged.sort_values(["clock_micros", "source_partition", "source_offset"], kind="mergesort")
-        t = merged["clock_micros"].to_numpy(np.int64)
-        cents = merged["amount_cents"].to_numpy(np.int64)
         cum = np.cumsum(cents)
-        pos = np.arange(1, len(t) + 1, dtype=np.int64)
         # Entries with clock <= t - window have expired for the row at t.
         first_live = np.searchsorted(t, t - window_micros, side="right")
         gone = np.where(first_live > 0, cum[np.maximum(first_live - 1, 0)], 0)
-        totals = cum - gone
-        counts = pos - first_live
-        is_new = merged["_new"].to_numpy(bool)
-        out = merged[is_new].copy()
-        out["total_cents"] = totals[is_new]
-        out["window_count"] = counts[is_new]
-        newest = int(t.max())
+        out = new.iloc[src[is_new]][OUTPUT_COLUMNS[:8]].reset_index(drop=True)
+        out["total_cents"] = (cum - gone)[is_new]
+        out["window_count"] = (np.arange(1, len(t) + 1, dtype=np.int64) - first_live)[is_new]
+        newest = int(t[-1])
         live = t > newest - retain_micros
-        state.update((
-            t[live].tolist(), cents[live].tolist(),
-            merged["source_partition"].to_numpy()[live].astype(int).tolist(),
-            merged["source_offset"].to_numpy()[live].astype(int).tolist(),
-        ))
+        state.update((t[live].tolist(), cents[live].tolist(), part[live].tolist(), off[live].tolist()))
         # Evict the user once the watermark passes the newest entry's retention.
         state.setTimeoutTimestamp(newest // 1000 + retain_micros // 1000 + 1)
-        yield out[OUTPUT_COLUMNS]
+        yield out
 
     return update
