@@ -343,3 +343,13 @@ ARCHIVE_HISTORY_ALERTS_SQL = f"""SELECT alertId, transactionId, userId, reason,
 
 ARCHIVE_SNAPSHOT_SQL = f"""SELECT id, userId, amount, merchantId, location, currency, category, timestamp
 FROM ({ARCHIVE_RECORDS_SQL})"""
+
+QUARANTINE_SUMMARY_SQL = f"""WITH {TXN_DECODE_CTES}
+SELECT reason, source_partition, date_trunc('hour', arrival_ts) AS hour, count(*) AS messages
+FROM decoded WHERE reason IS NOT NULL GROUP BY ALL"""
+
+ALERTS_FIRST_DELIVERY_SQL = f"""WITH {ALERT_DECODE_CTES}
+SELECT * EXCLUDE (rk) FROM (
+  SELECT *, row_number() OVER (PARTITION BY alertId ORDER BY arrival_ts, source_partition, source_offset) AS rk
+  FROM alerts WHERE alertId IS NOT NULL) WHERE rk = 1
+UNION ALL SELECT * FROM alerts WHERE alertId IS NULL"""

@@ -247,3 +247,18 @@ def tumbling_totals(txns: DataFrame, clock: str = "arrival_ts", size: str = "1 m
 
 def tumbling_window_totals(spark: SparkSession, base: str) -> DataFrame:
     return tumbling_totals(decode_topic(spark, topic_source(base)))
+
+
+def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantined transaction messages per reason, topic partition and arrival hour.
+
+    A monitoring view for producers sending bad messages; counts distinct
+    messages, with a partial aggregation so a noisy hour costs nothing extra.
+    """
+    ensure_utc(spark)
+    msgs = read_topic(spark, topic_source(base))
+    bad = decode_transactions(msgs.select(*POSITION, "arrival_ts", "msg_value")).where(F.col("reject_reason").isNotNull())
+    distinct = distinct_messages(bad.select(*POSITION, "arrival_ts", F.col("reject_reason").alias("reason")))
+    return distinct.groupBy(
+        "reason", "source_partition", F.date_trunc("hour", F.col("arrival_ts")).alias("hour")
+    ).agg(F.count(F.lit(1)).alias("messages"))

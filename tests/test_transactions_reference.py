@@ -45,3 +45,9 @@ def test_single_rules_are_slices_of_the_detector(spark, small_dir, severity):
     full = T.detector_alerts(spark, T.topic_source(small_dir)).where(f"severity = '{severity}'")
     single = fn(spark, small_dir)
     assert single.exceptAll(full).count() == 0 and full.exceptAll(single).count() == 0
+
+
+def test_quarantine_summary(spark, small_dir, duck):
+    got = T.quarantine_summary(spark, small_dir)
+    assert_same_rows(got, duck, RS.QUARANTINE_SUMMARY_SQL)
+    assert got.agg({"messages": "sum"}).collect()[0][0] == T.transactions_rejected(spark, small_dir).count()
