@@ -41,20 +41,38 @@ def training_frame(archive: DataFrame) -> DataFrame:
     return labelled.fillna(UNKNOWN_CATEGORY, CATEGORY_COLUMNS).fillna(0.0, ["amount"])
 
 
-def category_codes(frame: DataFrame) -> DataFrame:
+def category_codes(frame: DataFrame, work_dir: str) -> DataFrame:
     """Per column and value: frequency and code (descending frequency, ties by value).
 
-    Counts are partial aggregates; only the distinct values of each column
-    are ranked.
+    Counts are partial aggregates. Codes are a distributed rank: the distinct
+    values are globally sorted (range partitioned, so no column's values sit in
+    one task), each sorted partition numbers its rows, and per-partition
+    offsets (one row per partition) turn those into global positions. The
+    sorted values are written once so both passes see the same partitions.
     """
+    spark = frame.sparkSession
     stacked = frame.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CATEGORY_COLUMNS])
         ).alias("kv")
     ).select("kv.column_name", "kv.value")
     counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("frequency"))
-    rank = Window.partitionBy("column_name").orderBy(F.col("frequency").desc(), F.col("value").asc())
-    return counts.withColumn("code_index", (F.row_number().over(rank) - 1).cast("double"))
+    ordered = counts.orderBy("column_name", F.col("frequency").desc(), F.col("value").asc())
+    path = f"{work_dir}/ranked-values"
+    ordered.select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
+    ).write.mode("overwrite").parquet(path)
+    ranked = spark.read.parquet(path)
+    # Rows per (partition, column) and where each begins in the global order.
+    sizes = ranked.groupBy("_pid", "column_name").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("_first"))
+    before_pid = Window.partitionBy("column_name").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "_pid", "column_name", "_first", F.coalesce(F.sum("n").over(before_pid), F.lit(0)).alias("_offset")
+    )
+    return ranked.join(F.broadcast(offsets), ["_pid", "column_name"]).select(
+        "column_name", "value", "frequency",
+        (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("double").alias("code_index"),
+    )
 
 
 def indexer() -> StringIndexer:

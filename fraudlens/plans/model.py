@@ -52,7 +52,7 @@ def training_frame(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_indices(spark: SparkSession, base: str) -> DataFrame:
-    return M.category_codes(M.training_frame(_archive(spark, base)))
+    return M.category_codes(M.training_frame(_archive(spark, base)), run_dir(spark, "category-codes"))
 
 
 def feature_vectors(spark: SparkSession, base: str) -> DataFrame:
