@@ -11,6 +11,7 @@ from fraudlens.operators.encode import transaction_json
 from fraudlens.operators.intake import DEFAULTED_COLUMNS, decode_requests, fill_defaults, receipts, rejected_requests
 from fraudlens.operators.rules import ALERT_COLUMNS
 from fraudlens.plans.transactions import score_transactions
+from fraudlens.sources.sinks import write_messages
 from fraudlens.sources.tables import read_payment_requests, table_path, with_parallelism_floor
 
 PUBLISHED_COLUMNS = ["request_id", "msg_key", "msg_value"] + TXN_FIELDS
@@ -50,21 +51,24 @@ def published_messages(defaulted: DataFrame) -> DataFrame:
     )
 
 
-def run_intake(spark: SparkSession, requests: DataFrame, out_dir: str) -> dict[str, str]:
+def run_intake(spark: SparkSession, requests: DataFrame, out_dir: str, publish_to: str | None = None) -> dict[str, str]:
     """Decode once, then write quarantine, receipts and the published messages.
 
     Every output is written with overwrite to its own folder of this run, so a
-    retried run replaces rather than duplicates what it publishes.
+    retried run replaces rather than duplicates what it publishes. Messages go
+    to ``publish_to`` (a topic or folder) when given, else to ``out_dir/published``.
     """
     ensure_utc(spark)
     staging = f"{out_dir}/decoded"
     decode_requests(requests).write.mode("overwrite").parquet(staging)
     decoded = spark.read.parquet(staging)
     paths = {k: f"{out_dir}/{k}" for k in ("quarantine", "receipts", "published")}
+    if publish_to:
+        paths["published"] = publish_to
     rejected_requests(decoded).write.mode("overwrite").parquet(paths["quarantine"])
     defaulted = fill_defaults(decoded)
     receipts(defaulted).write.mode("overwrite").parquet(paths["receipts"])
-    published_messages(defaulted).write.mode("overwrite").parquet(paths["published"])
+    write_messages(published_messages(defaulted), paths["published"])
     return paths
 
 

@@ -17,6 +17,8 @@ import numpy as np
 import pandas as pd
 
 STATE_SCHEMA = "t ARRAY<BIGINT>, cents ARRAY<BIGINT>, part ARRAY<INT>, off ARRAY<BIGINT>"
+# Input rows carry ``context``: a context row joins the history but is not
+# scored (for callers that feed history kept elsewhere).
 OUTPUT_SCHEMA = (
     "source_partition INT, source_offset BIGINT, userId STRING, id STRING, merchantId STRING, "
     "location STRING, amount_cents BIGINT, clock_micros BIGINT, total_cents BIGINT, window_count BIGINT"
@@ -49,29 +51,33 @@ def make_history_function(window_micros: int, retain_micros: int):
         part = np.concatenate([np.asarray(p0, np.int64), new["source_partition"].to_numpy(np.int64)])
         off = np.concatenate([np.asarray(o0, np.int64), new["source_offset"].to_numpy(np.int64)])
         is_new = np.concatenate([np.zeros(n_old, bool), np.ones(n_new, bool)])
+        scored = np.concatenate([np.zeros(n_old, bool), ~new["context"].to_numpy(bool)])
         src = np.concatenate([np.full(n_old, -1, np.int64), np.arange(n_new, dtype=np.int64)])
         # Order by (clock, partition, offset); a retained entry sorts before a
         # new copy of it, so the copy is the one dropped.
         order = np.lexsort((is_new, off, part, t))
         t, cents, part, off, is_new, src = t[order], cents[order], part[order], off[order], is_new[order], src[order]
+        scored = scored[order]
         dup = np.zeros(len(t), bool)
         dup[1:] = (part[1:] == part[:-1]) & (off[1:] == off[:-1]) & (t[1:] == t[:-1])
         keep = ~dup
         t, cents, part, off, is_new, src = t[keep], cents[keep], part[keep], off[keep], is_new[keep], src[keep]
-        if not is_new.any():
+        scored = scored[keep]
+        if len(t) == 0:
             return
         cum = np.cumsum(cents)
         # Entries with clock <= t - window have expired for the row at t.
         first_live = np.searchsorted(t, t - window_micros, side="right")
         gone = np.where(first_live > 0, cum[np.maximum(first_live - 1, 0)], 0)
-        out = new.iloc[src[is_new]][OUTPUT_COLUMNS[:8]].reset_index(drop=True)
-        out["total_cents"] = (cum - gone)[is_new]
-        out["window_count"] = (np.arange(1, len(t) + 1, dtype=np.int64) - first_live)[is_new]
+        out = new.iloc[src[scored]][OUTPUT_COLUMNS[:8]].reset_index(drop=True)
+        out["total_cents"] = (cum - gone)[scored]
+        out["window_count"] = (np.arange(1, len(t) + 1, dtype=np.int64) - first_live)[scored]
         newest = int(t[-1])
         live = t > newest - retain_micros
         state.update((t[live].tolist(), cents[live].tolist(), part[live].tolist(), off[live].tolist()))
         # Evict the user once the watermark passes the newest entry's retention.
         state.setTimeoutTimestamp(newest // 1000 + retain_micros // 1000 + 1)
-        yield out
+        if len(out):
+            yield out
 
     return update

@@ -24,6 +24,7 @@ from fraudlens.operators.intake import decode_requests, fill_defaults, receipts,
 from fraudlens.operators.rules import ALERT_COLUMNS, apply_rules
 from fraudlens.plans.alerts import ALERT_ROW
 from fraudlens.plans.intake import published_messages
+from fraudlens.sources.sinks import write_messages
 from fraudlens.sources.tables import PAYMENT_REQUESTS_SCHEMA, read_table_stream, read_topic_stream
 from fraudlens.streaming import history_state
 
@@ -76,7 +77,11 @@ def scored_stream(messages: DataFrame, rules: RuleSet = DEFAULT_RULES, clock: st
         (F.col("amount") * F.lit(100)).cast("bigint").alias("amount_cents"),
         F.unix_micros(clock_col).alias("clock_micros"),
         clock_col.alias("clock_ts"),
+        F.lit(False).alias("context"),
     ).withWatermark("clock_ts", f"{int(window_s + lateness_seconds)} seconds")
+    # State is kept per user: one group per active account keeps the number
+    # of Python calls per micro-batch low. (Per-bucket state would spread a
+    # busy account over more tasks but multiplies the groups many times over.)
     retain = rules.window_micros + int(lateness_seconds * 1_000_000)
     fn = history_state.make_history_function(rules.window_micros, retain)
     feats = prepared.groupBy("userId").applyInPandasWithState(
@@ -95,12 +100,13 @@ def scored_stream(messages: DataFrame, rules: RuleSet = DEFAULT_RULES, clock: st
 def start_scoring(
     spark: SparkSession, topic: str, out_dir: str, checkpoint_dir: str, rules: RuleSet = DEFAULT_RULES,
     trigger: dict = DEFAULT_TRIGGER, clock: str = "arrival", lateness_seconds: float = 0.0,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, alert_topic: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the detector: a quarantine stream and the scoring stream.
 
-    Alerts go to an alert table and, as unkeyed JSON messages, to an alert
-    topic folder; both are written per batch id.
+    Alerts go to an alert table and, as unkeyed JSON messages, to
+    ``alert_topic`` (a Kafka topic, at least once, so alert ids are stable) or
+    else to an alert folder written per batch id.
     """
     ensure_utc(spark)
     messages = read_topic_stream(spark, topic, max_files_per_trigger)
@@ -118,9 +124,10 @@ def start_scoring(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
-        batch.select(F.lit(None).cast("string").alias("msg_key"), alert_json().alias("msg_value")).write.mode(
-            "overwrite"
-        ).parquet(f"{topic_path}/batch={batch_id}")
+        messages = spark.read.parquet(f"{alerts_path}/batch={batch_id}").select(
+            F.lit(None).cast("string").alias("msg_key"), alert_json().alias("msg_value")
+        )
+        write_messages(messages, alert_topic or f"{topic_path}/batch={batch_id}")
 
     q2 = _start(
         alerts.writeStream.foreachBatch(publish).option("checkpointLocation", f"{checkpoint_dir}/scoring"), trigger
@@ -139,12 +146,14 @@ def start_alert_ingest(spark: SparkSession, topic: str, out_dir: str, checkpoint
     decoded = decode_alerts(msgs.select(*POSITION, "arrival_ts", "msg_value"))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         batch.where(F.col("is_readable")).select(*ALERT_ROW).write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
         skipped = batch.where(~F.col("is_readable")).select(*POSITION, F.col("msg_value").alias("raw_value"))
         skipped.write.mode("overwrite").parquet(f"{out_dir}/skipped/batch={batch_id}")
         n = spark.read.parquet(f"{out_dir}/skipped/batch={batch_id}").count()
         if n:
             log.warning("batch %d: skipped %d unreadable alert messages", batch_id, n)
+        batch.unpersist()
 
     return _start(decoded.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{checkpoint_dir}/alert-ingest"), trigger)
 
@@ -193,10 +202,12 @@ def start_intake(spark: SparkSession, requests_path: str, out_dir: str, checkpoi
     decoded = decode_requests(requests)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         rejected_requests(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
         defaulted = fill_defaults(batch)
         receipts(defaulted).write.mode("overwrite").parquet(f"{out_dir}/receipts/batch={batch_id}")
-        published_messages(defaulted).write.mode("overwrite").parquet(f"{out_dir}/published/batch={batch_id}")
+        write_messages(published_messages(defaulted), f"{out_dir}/published/batch={batch_id}")
+        batch.unpersist()
 
     return _start(decoded.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint_dir}/intake"), trigger)
 
