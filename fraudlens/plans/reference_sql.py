@@ -80,15 +80,15 @@ def alerts_sql(feats_cte: str, keys: list[str], single: str = "5000", total: str
     tail = f"merchantId, location, {clock} AS detectedAt"
     return f"""
 WITH {feats_cte}
-SELECT {k}, {ids('HIGH')} AS alertId, {common}, 'Single transaction exceeds ${single} threshold' AS reason, 0.85 AS score,
+SELECT {k}, {ids('HIGH')} AS alertId, {common}, 'Single transaction exceeds ${single} threshold' AS reason, CAST(0.85 AS DOUBLE) AS score,
        amount AS transactionAmount, CAST(amount AS DECIMAL(28,2)) AS windowTotal, {tail}, 'HIGH' AS severity
 FROM feats WHERE amount > {single}
 UNION ALL
-SELECT {k}, {ids('CRITICAL')}, {common}, 'Window total $' || CAST(CAST(window_total AS DECIMAL(28,2)) AS VARCHAR) || ' exceeds ${total} in {phrase}', 0.95,
+SELECT {k}, {ids('CRITICAL')}, {common}, 'Window total $' || CAST(CAST(window_total AS DECIMAL(28,2)) AS VARCHAR) || ' exceeds ${total} in {phrase}', CAST(0.95 AS DOUBLE),
        amount, CAST(window_total AS DECIMAL(28,2)), {tail}, 'CRITICAL'
 FROM feats WHERE window_total > {total}
 UNION ALL
-SELECT {k}, {ids('MEDIUM')}, {common}, 'High velocity: ' || CAST(window_count AS VARCHAR) || ' transactions in {adjective} window', 0.60,
+SELECT {k}, {ids('MEDIUM')}, {common}, 'High velocity: ' || CAST(window_count AS VARCHAR) || ' transactions in {adjective} window', CAST(0.60 AS DOUBLE),
        amount, CAST(window_total AS DECIMAL(28,2)), {tail}, 'MEDIUM'
 FROM feats WHERE window_count > {count}
 """
@@ -289,7 +289,7 @@ ARCHIVE_DAY_SQL = "SELECT * FROM txn_archive WHERE date_partition = '2026-02-14'
 
 TRAINING_FRAME_SQL = """SELECT id, userId, coalesce(amount, 0.0) AS amount, coalesce(merchantId, 'UNKNOWN') AS merchantId,
   coalesce(location, 'UNKNOWN') AS location, coalesce(currency, 'UNKNOWN') AS currency, category, timestamp,
-  processing_time, date_partition, CASE WHEN amount > 5000 THEN 1.0 ELSE 0.0 END AS label
+  processing_time, date_partition, CAST(CASE WHEN amount > 5000 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS label
 FROM txn_archive"""
 
 CATEGORY_CODES_SQL = f"""WITH f AS ({TRAINING_FRAME_SQL}),
