@@ -126,11 +126,14 @@ def failfast_transactions(spark: SparkSession, topic: str, raise_on_malformed: b
     decoded = distinct_messages(decoded_messages(read_topic(spark, topic)))
     fatal = F.col("reject_reason").isin(MALFORMED, BAD_FIELD)
     if raise_on_malformed:
-        checked = decoded.withColumn(
-            "_check",
-            F.when(fatal, F.raise_error(F.concat(F.lit("malformed message at "), F.col("source_partition").cast("string"), F.lit(":"), F.col("source_offset").cast("string")))),
+        # The check sits in the filter so it runs on every row (an unused
+        # column holding it would be pruned away).
+        failure = F.raise_error(
+            F.concat(F.lit("malformed message at "), F.col("source_partition").cast("string"), F.lit(":"),
+                     F.col("source_offset").cast("string"))
         )
-        return checked.where(F.col("reject_reason").isNull()).select(*DECODED_COLUMNS)
+        passes = F.when(fatal, failure).isNull() & F.col("reject_reason").isNull()
+        return decoded.where(passes).select(*DECODED_COLUMNS)
     # One row per topic partition: the number of partitions bounds this side.
     stops = decoded.where(fatal).groupBy("source_partition").agg(F.min("source_offset").alias("_stop"))
     kept = decoded.join(F.broadcast(stops), "source_partition", "left")

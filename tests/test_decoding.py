@@ -64,3 +64,26 @@ def test_alert_decode(spark):
     assert got[1]["score"] == 0.5
     assert not got[2]["is_readable"] and not got[3]["is_readable"]
     assert got[4]["is_readable"] and got[4]["alertId"] is None
+
+
+def test_failfast_stops_each_partition_at_first_bad_message(spark, tmp_path):
+    import pytest
+
+    from fraudlens.plans.transactions import failfast_transactions
+
+    # Messages made up for the test: partition 0 breaks at offset 2, partition 1 never.
+    rows = [
+        (0, 0, '{"userId":"a","amount":1}'), (0, 1, '{"userId":"a","amount":2}'),
+        (0, 2, "{broken"), (0, 3, '{"userId":"a","amount":3}'),
+        (1, 0, '{"userId":"b","amount":1}'), (1, 1, '{"amount":1}'), (1, 2, '{"userId":"b","amount":2}'),
+    ]
+    df = spark.createDataFrame(
+        [(p, o, None, v, __import__("datetime").datetime(2026, 3, 1)) for p, o, v in rows],
+        "topic_partition INT, topic_offset BIGINT, msg_key STRING, msg_value STRING, broker_ts TIMESTAMP",
+    )
+    path = str(tmp_path / "topic")
+    df.write.parquet(path)
+    kept = sorted((r["source_partition"], r["source_offset"]) for r in failfast_transactions(spark, path).collect())
+    assert kept == [(0, 0), (0, 1), (1, 0), (1, 2)]
+    with pytest.raises(Exception):
+        failfast_transactions(spark, path, raise_on_malformed=True).collect()
