@@ -121,7 +121,17 @@ def prepared_split(spark: SparkSession, archive: DataFrame, work_dir: str) -> Da
     return spark.read.parquet(path)
 
 
-def fit(train: DataFrame) -> PipelineModel:
+# Rows per partition when fitting: each optimizer iteration is one job over
+# the partitions, so small inputs fit faster on few tasks.
+ROWS_PER_FIT_PARTITION = 1_000_000
+
+
+def fit(train: DataFrame, rows: int | None = None) -> PipelineModel:
+    """Fit the pipeline; with a known row count, partitions are sized to the data."""
+    if rows is not None:
+        wanted = max(1, -(-rows // ROWS_PER_FIT_PARTITION))
+        if train.rdd.getNumPartitions() > wanted:
+            train = train.coalesce(wanted)
     return pipeline().fit(train)
 
 
@@ -152,7 +162,7 @@ def train_and_evaluate(spark: SparkSession, archive: DataFrame, work_dir: str, m
     log.info("training input rows=%d train=%d test=%d", total, train_rows, test_rows)
     train = prepared.where(F.col("split") == "train")
     test = prepared.where(F.col("split") == "test")
-    model = fit(train)
+    model = fit(train, train_rows)
     scored = predictions(model, test)
     auc = area_under_roc(scored) if test_rows else float("nan")
     log.info("test AUC=%.6f", auc)

@@ -66,7 +66,8 @@ def split_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def _fitted(spark: SparkSession, base: str) -> tuple[PipelineModel, DataFrame]:
     prepared = M.prepared_split(spark, _archive(spark, base), run_dir(spark, "fit"))
-    model = M.fit(prepared.where(F.col("split") == "train"))
+    train = prepared.where(F.col("split") == "train")
+    model = M.fit(train, train.count())
     return model, prepared.where(F.col("split") == "test")
 
 
