@@ -58,11 +58,13 @@ def apply_rules(
     detected_at: str,
     transaction_id: str = "id",
     amount: str = "amount",
+    severities: tuple[str, ...] = (HIGH, CRITICAL, MEDIUM),
 ) -> DataFrame:
     """Alert rows for transactions carrying ``window_total`` and ``window_count``.
 
     ``keep`` columns are carried through (source position and the like);
-    ``alertId`` is a stable hash of ``id_parts`` and the severity.
+    ``alertId`` is a stable hash of ``id_parts`` and the severity;
+    ``severities`` selects which rules run.
     """
     amt = F.col(amount)
     total = F.col("window_total")
@@ -80,14 +82,12 @@ def apply_rules(
             ),
         )
 
-    fired = F.filter(
-        F.array(
-            alert(amt > F.lit(rules.single_limit), HIGH, HIGH_SCORE, amt, high_reason),
-            alert(total > F.lit(rules.total_limit), CRITICAL, CRITICAL_SCORE, total, critical_reason),
-            alert(count > F.lit(rules.count_limit), MEDIUM, MEDIUM_SCORE, total, medium_reason),
-        ),
-        lambda a: a.isNotNull(),
-    )
+    candidates = {
+        HIGH: lambda: alert(amt > F.lit(rules.single_limit), HIGH, HIGH_SCORE, amt, high_reason),
+        CRITICAL: lambda: alert(total > F.lit(rules.total_limit), CRITICAL, CRITICAL_SCORE, total, critical_reason),
+        MEDIUM: lambda: alert(count > F.lit(rules.count_limit), MEDIUM, MEDIUM_SCORE, total, medium_reason),
+    }
+    fired = F.filter(F.array(*[candidates[s]() for s in (HIGH, CRITICAL, MEDIUM) if s in severities]), lambda a: a.isNotNull())
     exploded = scored.select(
         *keep,
         F.col(transaction_id).alias("_transactionId"),

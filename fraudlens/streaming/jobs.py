@@ -52,15 +52,18 @@ def _per_batch_folder(path: str):
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written batch by batch, without the batch column."""
-    return spark.read.parquet(path).drop("batch")
+    """Read a table written batch by batch, without the batch and branch columns."""
+    return spark.read.parquet(path).drop("batch", "branch")
 
 
 # ---------------------------------------------------------------------------
 # Continuous scoring.
 
 
-def scored_stream(messages: DataFrame, rules: RuleSet = DEFAULT_RULES, clock: str = "arrival", lateness_seconds: float = 0.0) -> DataFrame:
+def scored_stream(
+    messages: DataFrame, rules: RuleSet = DEFAULT_RULES, clock: str = "arrival", lateness_seconds: float = 0.0,
+    severities: tuple[str, ...] = ("HIGH", "CRITICAL", "MEDIUM"),
+) -> DataFrame:
     """Alerts from a stream of topic messages, scored per user on arrival.
 
     ``clock='arrival'`` uses broker time (the live detector); ``'event'`` uses
@@ -94,7 +97,27 @@ def scored_stream(messages: DataFrame, rules: RuleSet = DEFAULT_RULES, clock: st
         (F.col("total_cents").cast("decimal(30,0)") / F.lit(100)).cast("decimal(28,2)").alias("window_total"),
         "window_count",
     )
-    return apply_rules(feats, rules, keep=POSITION, id_parts=POSITION, detected_at="clock_ts").select(*POSITION, *ALERT_COLUMNS)
+    return apply_rules(
+        feats, rules, keep=POSITION, id_parts=POSITION, detected_at="clock_ts", severities=severities
+    ).select(*POSITION, *ALERT_COLUMNS)
+
+
+def high_value_stream(messages: DataFrame, rules: RuleSet = DEFAULT_RULES, clock: str = "event") -> DataFrame:
+    """The high-value rule alone, stateless, so late payments still alert.
+
+    Copies of a message are dropped within an hour of arrival time.
+    """
+    decoded = decode_transactions(messages.select(*POSITION, "arrival_ts", "msg_value"))
+    valid = decoded.where(F.col("reject_reason").isNull())
+    valid = valid.withWatermark("arrival_ts", "1 hour").dropDuplicatesWithinWatermark(POSITION)
+    clock_col = F.col("arrival_ts") if clock == "arrival" else F.coalesce(F.col("timestamp"), F.col("arrival_ts"))
+    rows = valid.select(
+        *POSITION, "userId", "id", "merchantId", "location", "amount", clock_col.alias("clock_ts"),
+        F.col("amount").cast("decimal(28,2)").alias("window_total"), F.lit(1).cast("bigint").alias("window_count"),
+    )
+    return apply_rules(
+        rows, rules, keep=POSITION, id_parts=POSITION, detected_at="clock_ts", severities=("HIGH",)
+    ).select(*POSITION, *ALERT_COLUMNS)
 
 
 def start_scoring(
@@ -119,20 +142,37 @@ def start_scoring(
         .option("path", f"{out_dir}/quarantine").option("checkpointLocation", f"{checkpoint_dir}/quarantine"),
         trigger,
     )
-    alerts = scored_stream(read_topic_stream(spark, topic, max_files_per_trigger), rules, clock, lateness_seconds)
+    # With event time, rows behind the watermark never reach the stateful
+    # step; the high-value rule needs no history, so it runs on its own.
+    stateless_high = clock == "event"
+    window_rules = ("CRITICAL", "MEDIUM") if stateless_high else ("HIGH", "CRITICAL", "MEDIUM")
+    alerts = scored_stream(
+        read_topic_stream(spark, topic, max_files_per_trigger), rules, clock, lateness_seconds, window_rules
+    )
     alerts_path, topic_path = f"{out_dir}/alerts", f"{out_dir}/alert_topic"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
-        messages = spark.read.parquet(f"{alerts_path}/batch={batch_id}").select(
-            F.lit(None).cast("string").alias("msg_key"), alert_json().alias("msg_value")
-        )
-        write_messages(messages, alert_topic or f"{topic_path}/batch={batch_id}")
-
-    q2 = _start(
-        alerts.writeStream.foreachBatch(publish).option("checkpointLocation", f"{checkpoint_dir}/scoring"), trigger
-    )
-    return [q1, q2]
+    def publisher(branch: str):
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            target = f"{alerts_path}/branch={branch}/batch={batch_id}"
+            batch.write.mode("overwrite").parquet(target)
+            messages = spark.read.parquet(target).select(
+                F.lit(None).cast("string").alias("msg_key"), alert_json().alias("msg_value")
+            )
+            write_messages(messages, alert_topic or f"{topic_path}/branch={branch}/batch={batch_id}")
+
+        return publish
+
+    queries = [q1, _start(
+        alerts.writeStream.foreachBatch(publisher("window")).option("checkpointLocation", f"{checkpoint_dir}/scoring"),
+        trigger,
+    )]
+    if stateless_high:
+        high = high_value_stream(read_topic_stream(spark, topic, max_files_per_trigger), rules, clock)
+        queries.append(_start(
+            high.writeStream.foreachBatch(publisher("high")).option("checkpointLocation", f"{checkpoint_dir}/high-value"),
+            trigger,
+        ))
+    return queries
 
 
 # ---------------------------------------------------------------------------
@@ -227,6 +267,15 @@ def start_tumbling_totals(spark: SparkSession, topic: str, out_dir: str, checkpo
     return _start(writer, trigger)
 
 
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Input rows that stateful steps dropped as too late, over the recent progress."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            total += int(op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark)
+    return total
+
+
 def run_to_end(queries: list[StreamingQuery], timeout_seconds: float = 600.0) -> None:
     """Wait for backfill (availableNow) queries to finish; fail on error or timeout."""
     for q in queries:
@@ -236,3 +285,6 @@ def run_to_end(queries: list[StreamingQuery], timeout_seconds: float = 600.0) ->
             raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout_seconds}s")
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
+        dropped = rows_dropped_by_watermark(q)
+        if dropped:
+            log.warning("query %s dropped %d late rows behind the watermark", q.id, dropped)

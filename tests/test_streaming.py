@@ -56,3 +56,34 @@ def test_stream_equals_batch_across_restart(spark, small_dir):
     assert batch.exceptAll(stream).count() == 0
     quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
     assert quarantine.groupBy("source_partition", "source_offset").count().where("count > 1").count() == 0
+
+
+def test_late_high_value_payment_still_alerts(spark, tmp_path):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 1, 12, 0, 0)
+    schema = "topic_partition INT, topic_offset BIGINT, msg_key STRING, msg_value STRING, broker_ts TIMESTAMP"
+
+    def msg(offset, event, amount):
+        # A made-up payment message for the test.
+        value = '{"id":"t%d","userId":"u1","amount":%s,"timestamp":"%s"}' % (offset, amount, event.strftime("%Y-%m-%dT%H:%M:%SZ"))
+        return (0, offset, "u1", value, event)
+
+    live = tmp_path / "live"
+    first = [msg(i, t0 + dt.timedelta(minutes=30 * i), "10.00") for i in range(5)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(live / "a"))
+    late_event = t0 + dt.timedelta(minutes=1)
+    late = [(0, 5, "u1", '{"id":"late","userId":"u1","amount":9000.00,"timestamp":"%s"}' % late_event.strftime("%Y-%m-%dT%H:%M:%SZ"),
+             t0 + dt.timedelta(hours=3))]
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(str(live / "b"))
+    files = sorted(str(p) for p in live.rglob("*.parquet"))
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    for i, f in enumerate(files):
+        (flat / f"{i}.parquet").symlink_to(f)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    S.run_to_end(S.start_scoring(
+        spark, str(flat), out, ck, trigger=S.BACKFILL_TRIGGER, clock="event", lateness_seconds=600, max_files_per_trigger=1,
+    ))
+    alerts = S.read_batches(spark, out + "/alerts").collect()
+    assert [(a["transactionId"], a["severity"]) for a in alerts] == [("late", "HIGH")]
