@@ -87,3 +87,22 @@ def test_late_high_value_payment_still_alerts(spark, tmp_path):
     ))
     alerts = S.read_batches(spark, out + "/alerts").collect()
     assert [(a["transactionId"], a["severity"]) for a in alerts] == [("late", "HIGH")]
+
+
+def test_streaming_jobs_equal_their_batch_results(spark, small_dir):
+    from fraudlens.plans import alerts as AL
+    from fraudlens.plans import archive as AR
+    from fraudlens.plans import intake as IN
+    from fraudlens.plans import streams as ST
+
+    def same(a, b):
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+    same(ST.transaction_intake_stream(spark, small_dir), IN.transaction_intake(spark, small_dir))
+    same(ST.alert_service_ingest(spark, small_dir), AL.alerts_decode(spark, small_dir))
+    same(ST.alert_stats_stream(spark, small_dir), AL.alert_stats(spark, small_dir))
+    archived = ST.archive_streaming_job(spark, small_dir)
+    fields = ["id", "userId", "amount", "merchantId", "location", "currency", "category", "timestamp"]
+    same(archived.select(*fields), AR.archive_decode(spark, small_dir).select(*fields))
+    stamps = archived.selectExpr("count(*) AS n", "count_if(date_partition = date_format(processing_time, 'yyyy-MM-dd')) AS ok").collect()[0]
+    assert stamps["n"] == stamps["ok"]
