@@ -21,7 +21,7 @@ STATE_SCHEMA = "t ARRAY<BIGINT>, cents ARRAY<BIGINT>, part ARRAY<INT>, off ARRAY
 # scored (for callers that feed history kept elsewhere).
 OUTPUT_SCHEMA = (
     "source_partition INT, source_offset BIGINT, userId STRING, id STRING, merchantId STRING, "
-    "location STRING, amount_cents BIGINT, clock_micros BIGINT, total_cents BIGINT, window_count BIGINT"
+    "location STRING, amount_cents BIGINT, clock_micros BIGINT, total_cents STRING, window_count BIGINT"
 )
 OUTPUT_COLUMNS = [
     "source_partition", "source_offset", "userId", "id", "merchantId", "location",
@@ -65,12 +65,17 @@ def make_history_function(window_micros: int, retain_micros: int):
         scored = scored[keep]
         if len(t) == 0:
             return
-        cum = np.cumsum(cents)
+        # Cents fit in 64 bits, but sums of huge amounts might not: use exact
+        # Python integers when any amount is that large.
+        if len(cents) and int(np.abs(cents).max()) > 10**15:
+            cum = np.cumsum(cents.astype(object))
+        else:
+            cum = np.cumsum(cents)
         # Entries with clock <= t - window have expired for the row at t.
         first_live = np.searchsorted(t, t - window_micros, side="right")
         gone = np.where(first_live > 0, cum[np.maximum(first_live - 1, 0)], 0)
         out = new.iloc[src[scored]][OUTPUT_COLUMNS[:8]].reset_index(drop=True)
-        out["total_cents"] = (cum - gone)[scored]
+        out["total_cents"] = (cum - gone)[scored].astype(str)
         out["window_count"] = (np.arange(1, len(t) + 1, dtype=np.int64) - first_live)[scored]
         newest = int(t[-1])
         live = t > newest - retain_micros

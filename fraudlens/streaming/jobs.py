@@ -94,7 +94,7 @@ def scored_stream(
         *POSITION, "userId", "id", "merchantId", "location",
         (F.col("amount_cents").cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)").alias("amount"),
         F.timestamp_micros("clock_micros").alias("clock_ts"),
-        (F.col("total_cents").cast("decimal(30,0)") / F.lit(100)).cast("decimal(28,2)").alias("window_total"),
+        (F.col("total_cents").cast("decimal(38,0)") / F.lit(100)).cast("decimal(28,2)").alias("window_total"),
         "window_count",
     )
     return apply_rules(

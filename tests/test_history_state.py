@@ -1,0 +1,73 @@
+"""The streaming state function, driven directly with a stand-in state object."""
+
+from __future__ import annotations
+
+import pandas as pd
+
+from fraudlens.streaming.history_state import make_history_function
+
+
+class FakeState:
+    """Minimal stand-in for Spark's GroupState."""
+
+    def __init__(self):
+        self.value = None
+        self.hasTimedOut = False
+        self.timeout = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value = None
+
+    def setTimeoutTimestamp(self, ms):
+        self.timeout = ms
+
+
+def batch(rows):
+    return pd.DataFrame(
+        rows,
+        columns=["source_partition", "source_offset", "userId", "id", "merchantId", "location",
+                 "amount_cents", "clock_micros", "context"],
+    )
+
+
+def run(fn, state, rows):
+    out = list(fn(("u",), iter([batch(rows)]), state))
+    return pd.concat(out) if out else pd.DataFrame()
+
+
+def test_window_copies_and_expiry():
+    fn = make_history_function(60_000_000, 60_000_000)
+    st = FakeState()
+    first = run(fn, st, [(0, 1, "u", "a", "m", "l", 100, 0, False), (0, 2, "u", "b", "m", "l", 200, 30_000_000, False)])
+    assert first["total_cents"].tolist() == ["100", "300"] and first["window_count"].tolist() == [1, 2]
+    # A copy of offset 2 in a later batch is ignored; a row 60 s after the first no longer sees it.
+    second = run(fn, st, [(0, 2, "u", "b", "m", "l", 200, 30_000_000, False), (0, 3, "u", "c", "m", "l", 5, 60_000_000, False)])
+    assert second["source_offset"].tolist() == [3]
+    assert second["total_cents"].tolist() == ["205"] and second["window_count"].tolist() == [2]
+    assert st.timeout == 60_000 + 60_000 + 1
+
+
+def test_huge_amounts_sum_exactly():
+    fn = make_history_function(60_000_000, 60_000_000)
+    big = 999_999_999_999_999_999  # cents of the largest DECIMAL(18,2)
+    out = run(fn, FakeState(), [(0, i, "u", str(i), "m", "l", big, i, False) for i in range(20)])
+    assert out["total_cents"].tolist()[-1] == str(big * 20)
+
+
+def test_timeout_evicts_user():
+    fn = make_history_function(60_000_000, 60_000_000)
+    st = FakeState()
+    run(fn, st, [(0, 1, "u", "a", "m", "l", 100, 0, False)])
+    st.hasTimedOut = True
+    assert list(fn(("u",), iter([]), st)) == [] and not st.exists
