@@ -223,9 +223,9 @@ def live_history(txns: DataFrame, window_seconds: float = DEFAULT_RULES.window_s
     ``end`` is the latest arrival; a user keeps the entries that arrived within
     the window before it, and users with none are evicted.
     """
-    end = txns.agg(F.max("arrival_ts").alias("_end"))
-    recent = txns.crossJoin(F.broadcast(end)).where(
-        F.unix_micros(F.col("arrival_ts")) > F.unix_micros(F.col("_end")) - F.lit(int(window_seconds * 1_000_000))
+    end = txns.select(F.max("arrival_ts")).scalar()
+    recent = txns.where(
+        F.unix_micros(F.col("arrival_ts")) > F.unix_micros(end) - F.lit(int(window_seconds * 1_000_000))
     )
     return recent.groupBy("userId").agg(
         F.count(F.lit(1)).alias("entries"),
