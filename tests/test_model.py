@@ -55,3 +55,14 @@ def test_unseen_categories_take_the_extra_code(spark):
     unseen = spark.createDataFrame([("d", 3.0, "zzz", "x", "USD", 0.0)], frame.schema)
     got = fitted.transform(unseen).collect()[0]
     assert got["merchantIndex"] == 2.0 and got["locationIndex"] == 0.0
+
+
+def test_topic_scoring_follows_the_threshold(spark, small_dir):
+    scored = MO.model_score_topic(spark, small_dir)
+    row = scored.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(((F.col("prediction") == 1.0) == (F.col("amount") > 5000)).cast("double")).alias("agree"),
+        F.count_if((F.col("p1") < 0) | (F.col("p1") > 1)).alias("outside"),
+    ).collect()[0]
+    assert row["n"] == MO.decode_topic(spark, MO.topic_source(small_dir)).count()
+    assert row["agree"] >= 0.98 and row["outside"] == 0
