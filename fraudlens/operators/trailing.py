@@ -18,7 +18,7 @@ The plan is one hash exchange and one sort:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _T, _B, _CTX, _W = "_tw_t", "_tw_bucket", "_tw_context", "_tw_weight"
@@ -91,6 +91,3 @@ def trailing_window(
     )
     return out.where(~F.col(_CTX) & (F.col(_W) == 1)).drop(_T, _B, _CTX, _W, "_tw_amt")
 
-
-def clock_micros(col: Column) -> Column:
-    return F.unix_micros(col)

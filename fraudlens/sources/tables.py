@@ -16,13 +16,6 @@ TOPIC_SCHEMA = (
     "topic_partition INT, topic_offset BIGINT, msg_key STRING, msg_value STRING, broker_ts TIMESTAMP"
 )
 PAYMENT_REQUESTS_SCHEMA = "request_id BIGINT, received_at TIMESTAMP, source_app STRING, body STRING"
-DASHBOARD_REQUESTS_SCHEMA = (
-    "request_id BIGINT, requested_at TIMESTAMP, endpoint STRING, user_param STRING, severity_param STRING"
-)
-ARCHIVE_SCHEMA = (
-    "id STRING, userId STRING, amount DOUBLE, merchantId STRING, location STRING, currency STRING, "
-    "category STRING, timestamp STRING, processing_time TIMESTAMP, date_partition STRING"
-)
 
 
 def table_path(base: str, name: str) -> str:
@@ -30,10 +23,6 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base, name))
-
-
 def _kafka_parts(source: str) -> tuple[str, str]:
     rest = source[len("kafka://"):]
     bootstrap, _, topic = rest.partition("/")

@@ -42,15 +42,6 @@ def _start(writer, trigger: dict) -> StreamingQuery:
     return writer.trigger(**trigger).start()
 
 
-def _per_batch_folder(path: str):
-    """foreachBatch writer: each batch overwrites ``path/batch=<id>`` (idempotent on replay)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    return write
-
-
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """Read a table written batch by batch, without the batch and branch columns."""
     return spark.read.parquet(path).drop("batch", "branch")
