@@ -353,3 +353,13 @@ SELECT * EXCLUDE (rk) FROM (
   SELECT *, row_number() OVER (PARTITION BY alertId ORDER BY arrival_ts, source_partition, source_offset) AS rk
   FROM alerts WHERE alertId IS NOT NULL) WHERE rk = 1
 UNION ALL SELECT * FROM alerts WHERE alertId IS NULL"""
+
+MERCHANT_ALERT_RATES_SQL = f"""
+WITH {TXN_DECODE_CTES}, {trailing_features_sql(_VALID_FROM_DECODED, 'arrival_ts', ['source_partition', 'source_offset'], "'60 seconds'")},
+f AS (SELECT merchantId, CAST(arrival_ts AS DATE) AS day,
+        CAST(amount > 5000 AS INTEGER) + CAST(window_total > 10000 AS INTEGER) + CAST(window_count > 5 AS INTEGER) AS fired
+      FROM feats)
+SELECT merchantId, day, count(*) AS transactions, count(*) FILTER (WHERE fired > 0) AS alerted_transactions,
+       CAST(sum(fired) AS BIGINT) AS alerts, count(*) FILTER (WHERE fired > 0) / count(*) AS alert_rate
+FROM f GROUP BY ALL
+"""

@@ -265,3 +265,30 @@ def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     return distinct.groupBy(
         "reason", "source_partition", F.date_trunc("hour", F.col("arrival_ts")).alias("hour")
     ).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def merchant_alert_rates(spark: SparkSession, base: str, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
+    """Per merchant and arrival day (UTC): transactions, alerted transactions,
+    alerts and the share of transactions that alerted.
+
+    The number of rules a transaction fires follows from its own trailing
+    total and count, so no join back to the alert rows is needed: one window
+    pass, then a partial aggregation that absorbs heavily skewed merchants.
+    """
+    ensure_utc(spark)
+    txns = valid_transactions(read_topic(spark, topic_source(base)))
+    feats = trailing_window(
+        txns, user="userId", clock="arrival_ts", tie_break=POSITION, amount="amount",
+        window_micros=rules.window_micros, bucket_micros=rules.bucket_micros, collapse_copies_of=POSITION,
+    )
+    fired = (
+        (F.col("amount") > F.lit(rules.single_limit)).cast("int")
+        + (F.col("window_total") > F.lit(rules.total_limit)).cast("int")
+        + (F.col("window_count") > F.lit(rules.count_limit)).cast("int")
+    )
+    per_day = feats.select("merchantId", F.to_date("arrival_ts").alias("day"), fired.alias("fired"))
+    return per_day.groupBy("merchantId", "day").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(F.col("fired") > 0).alias("alerted_transactions"),
+        F.sum("fired").cast("bigint").alias("alerts"),
+    ).withColumn("alert_rate", F.col("alerted_transactions") / F.col("transactions"))

@@ -3,6 +3,7 @@ connection with the same tables registered as views."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 from decimal import Decimal
@@ -78,6 +79,8 @@ def _norm_value(v):
         return Decimal(repr(v)).normalize()
     if isinstance(v, Decimal):
         return v.normalize()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return (v - datetime.date(1970, 1, 1)).days * 86_400_000_000
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert(None)

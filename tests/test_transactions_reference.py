@@ -51,3 +51,10 @@ def test_quarantine_summary(spark, small_dir, duck):
     got = T.quarantine_summary(spark, small_dir)
     assert_same_rows(got, duck, RS.QUARANTINE_SUMMARY_SQL)
     assert got.agg({"messages": "sum"}).collect()[0][0] == T.transactions_rejected(spark, small_dir).count()
+
+
+def test_merchant_alert_rates(spark, small_dir, duck):
+    got = T.merchant_alert_rates(spark, small_dir)
+    assert_same_rows(got, duck, RS.MERCHANT_ALERT_RATES_SQL, float_cols=("alert_rate",))
+    total = got.agg({"alerts": "sum"}).collect()[0][0]
+    assert total == T.detector_alerts(spark, T.topic_source(small_dir)).count()
