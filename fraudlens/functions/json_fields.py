@@ -26,6 +26,8 @@ NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+# Whitespace JSON allows between tokens: space, tab, newline, carriage return.
+JSON_SPACE = " \t\n\r"
 
 # Field decoders: how a field's JSON value becomes a typed column.
 TEXT = "text"                  # JSON string, or a number as its text
@@ -110,10 +112,11 @@ def with_json_fields(df: DataFrame, text_col: str, spec: dict[str, str], prefix:
     staged = df.selectExpr("*", f"try_parse_json({text}) AS {v}")
     staged = staged.selectExpr(
         "*",
-        f"CASE WHEN {text} IS NOT NULL AND endswith(trim(TRAILING {_lit(' ' + chr(9) + chr(10) + chr(13))} FROM {text}), '}}') "
+        f"CASE WHEN {text} IS NOT NULL AND endswith(trim(TRAILING {_lit(JSON_SPACE)} FROM {text}), '}}') "
         f"AND startswith(schema_of_variant({v}), 'OBJECT<') THEN {v} END AS {obj}",
     ).drop(v)
-    staged = staged.selectExpr("*", *[f"variant_get({obj}, {_lit(chr(36) + '[' + repr(n) + ']')}, 'variant') AS {prefix}_f_{n}" for n in names])
+    paths = {n: _lit("$['" + n + "']") for n in names}
+    staged = staged.selectExpr("*", *[f"variant_get({obj}, {paths[n]}, 'variant') AS {prefix}_f_{n}" for n in names])
     staged = staged.selectExpr("*", *[f"{_kind_sql(f'schema_of_variant({prefix}_f_{n})')} AS {prefix}_kind_{n}" for n in names])
     exprs = []
     for n in names:
