@@ -60,10 +60,12 @@ def trailing_window(
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     expired = Window.partitionBy(*parts).orderBy(F.col(_T)).rangeBetween(Window.unboundedPreceding, -window_micros)
 
+    # The first row of a partition has no predecessor, whatever its values.
+    has_prev = F.lag(F.lit(1)).over(ordered).isNotNull()
     if collapse_copies_of:
         same = [F.lag(c).over(ordered).eqNullSafe(F.col(c)) for c in collapse_copies_of]
-        is_copy = same[0]
-        for s in same[1:]:
+        is_copy = has_prev
+        for s in same:
             is_copy = is_copy & s
         staged = staged.withColumn(_W, F.when(is_copy, F.lit(0)).otherwise(F.lit(1)))
     else:
@@ -72,8 +74,8 @@ def trailing_window(
     if copy_ordinal_over:
         rn = F.row_number().over(ordered)
         same_prev = [F.lag(c).over(ordered).eqNullSafe(F.col(c)) for c in copy_ordinal_over]
-        cond = same_prev[0]
-        for s in same_prev[1:]:
+        cond = has_prev
+        for s in same_prev:
             cond = cond & s
         staged = staged.withColumn("_tw_rn", rn).withColumn("_tw_start", F.when(F.coalesce(cond, F.lit(False)), None).otherwise(F.col("_tw_rn")))
         staged = staged.withColumn(
