@@ -30,6 +30,8 @@ _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 JSON_SPACE = " \t\n\r"
 
 # Field decoders: how a field's JSON value becomes a typed column.
+# A number in a text field keeps its spelling; one beyond DECIMAL(38,9) is
+# rendered in canonical form instead.
 TEXT = "text"                  # JSON string, or a number as its text
 DECIMAL_18_2 = "decimal18"     # number, or plain decimal text; half-up to cents
 DECIMAL_18_2_NUMERIC = "decimal18n"  # number or numeric text (exponent allowed)
@@ -63,11 +65,29 @@ def _kind_sql(schema: str) -> str:
     )
 
 
-def _typed_sql(v: str, k: str, decoder: str) -> tuple[str, str]:
+def number_literal_sql(text: str, name: str, v: str) -> str:
+    """The number of field ``name`` exactly as written in the raw ``text``.
+
+    A parsed number loses its spelling (``1.380`` becomes ``1.38``), so the
+    literal is taken from the text: among the numbers written after
+    ``"name":``, the first whose value equals the parsed one (a nested key of
+    the same name with another value is skipped). Null when none matches.
+    """
+    pattern = _lit('"' + name + r'"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)')
+    parsed = f"try_variant_get({v}, '$', 'decimal(38,9)')"
+    candidates = f"regexp_extract_all({text}, {pattern}, 1)"
+    return f"try_element_at(filter({candidates}, x -> try_cast(x AS decimal(38,9)) = {parsed}), 1)"
+
+
+def _typed_sql(v: str, k: str, decoder: str, text: str = "", name: str = "") -> tuple[str, str]:
     """(value, ok) SQL of one field from its VARIANT column ``v`` and kind column ``k``."""
     as_text = f"try_variant_get({v}, '$', 'string')"
     if decoder == TEXT:
-        value = f"CASE WHEN {k} IN ('{STRING}', '{NUMBER}') THEN {as_text} END"
+        literal = number_literal_sql(text, name, v) if text else as_text
+        value = (
+            f"CASE WHEN {k} = '{STRING}' THEN {as_text} "
+            f"WHEN {k} = '{NUMBER}' THEN coalesce({literal}, {as_text}) END"
+        )
     elif decoder in (DECIMAL_18_2, DECIMAL_18_2_NUMERIC, DECIMAL_28_2_NUMERIC):
         type_ = "decimal(28,2)" if decoder == DECIMAL_28_2_NUMERIC else "decimal(18,2)"
         pattern = PLAIN_DECIMAL if decoder == DECIMAL_18_2 else NUMERIC_TEXT
@@ -120,7 +140,7 @@ def with_json_fields(df: DataFrame, text_col: str, spec: dict[str, str], prefix:
     staged = staged.selectExpr("*", *[f"{_kind_sql(f'schema_of_variant({prefix}_f_{n})')} AS {prefix}_kind_{n}" for n in names])
     exprs = []
     for n in names:
-        value, ok = _typed_sql(f"{prefix}_f_{n}", f"{prefix}_kind_{n}", spec[n])
+        value, ok = _typed_sql(f"{prefix}_f_{n}", f"{prefix}_kind_{n}", spec[n], text, n)
         exprs += [f"{value} AS {prefix}_val_{n}", f"{ok} AS {prefix}_ok_{n}"]
     staged = staged.selectExpr("*", *exprs)
     return staged.drop(*[f"{prefix}_f_{n}" for n in names])

@@ -23,8 +23,18 @@ def extract(text: str, field: str) -> str:
     return f"json_extract_string({text}, '$.\"{field}\"')"
 
 
+def number_literal(text: str, field: str) -> str:
+    """A number exactly as written: the first literal after the key whose value matches."""
+    pattern = '"' + field + r'"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+    parsed = f"TRY_CAST({extract(text, field)} AS DECIMAL(38,9))"
+    return f"list_filter(regexp_extract_all({text}, '{pattern}', 1), lambda x: TRY_CAST(x AS DECIMAL(38,9)) = {parsed})[1]"
+
+
 def text_value(text: str, field: str) -> str:
-    return f"CASE WHEN k_{field} IN ('VARCHAR','BIGINT','UBIGINT','DOUBLE') THEN {extract(text, field)} END"
+    return (
+        f"CASE WHEN k_{field} = 'VARCHAR' THEN {extract(text, field)} "
+        f"WHEN k_{field} IN {NUMBER_KINDS} THEN coalesce({number_literal(text, field)}, {extract(text, field)}) END"
+    )
 
 
 def decimal_value(text: str, field: str, type_: str, pattern: str) -> str:
