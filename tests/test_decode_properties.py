@@ -117,8 +117,13 @@ def messages(draw):
     parts = []
     for name in TXN_FIELDS + ["note"]:
         if draw(st.booleans()) or name in ("userId", "amount"):
-            if name == "timestamp" and draw(st.booleans()):
-                value = draw(st.one_of(instants.map(json.dumps), ints))
+            if name == "timestamp":
+                epochs = st.integers(min_value=0, max_value=4_000_000_000).map(str)
+                fractional = st.decimals(min_value=0, max_value=4_000_000_000, places=3).map(str)
+                value = draw(st.one_of(
+                    instants.map(json.dumps), epochs, fractional, st.just("null"), st.just("true"),
+                    st.just('"yesterday"'), st.just("[1]"), words.map(json.dumps),
+                ))
             elif name == "amount" and draw(st.booleans()):
                 value = draw(st.one_of(decimals, decimals.map(json.dumps)))
             elif name in TEXT or name == "note":
