@@ -62,6 +62,8 @@ def parser() -> argparse.ArgumentParser:
     for name in ENV:
         p.add_argument(f"--{name}", help=f"env {ENV[name]}, default {DEFAULTS[name]}")
     p.add_argument("--backfill", action="store_true", help="process what is available, then exit")
+    p.add_argument("--max-offsets-per-trigger", type=int, default=None,
+                   help="bound each micro-batch of a Kafka source (score-stream)")
     return p
 
 
@@ -82,7 +84,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "archive-stream":
         queries = [S.start_archive(spark, source_of(args, "raw-transactions"), out, ck, trigger)]
     elif args.job == "score-stream":
-        queries = S.start_scoring(spark, source_of(args, "raw-transactions"), out, ck, trigger=trigger)
+        queries = S.start_scoring(
+            spark, source_of(args, "raw-transactions"), out, ck, trigger=trigger,
+            max_offsets_per_trigger=args.max_offsets_per_trigger,
+        )
     elif args.job == "alert-ingest":
         queries = [S.start_alert_ingest(spark, source_of(args, "fraud-alerts"), out, ck, trigger)]
     elif args.job == "archive-snapshot":

@@ -98,12 +98,17 @@ def read_table_stream(spark: SparkSession, path: str, schema: str, max_files_per
     return reader.parquet(stream_path(spark, path))
 
 
-def read_topic_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_topic_stream(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
     """Unbounded read of a topic from the earliest offset.
 
     Kafka offset ranges are split over at least as many tasks as cores
     (``minPartitions``, no shuffle); a folder of captured messages, which may
-    hold a few large files, is spread round-robin over the cores.
+    hold a few large files, is spread round-robin over the cores. Bounding a
+    micro-batch (``max_offsets_per_trigger`` or ``max_files_per_trigger``)
+    bounds the work one busy key brings to a stateful task per batch.
     """
     if source.startswith("kafka://"):
         bootstrap, topic = _kafka_parts(source)
@@ -114,9 +119,10 @@ def read_topic_stream(spark: SparkSession, source: str, max_files_per_trigger: i
             .option("startingOffsets", "earliest")
             .option("failOnDataLoss", "false")
             .option("minPartitions", spark.sparkContext.defaultParallelism)
-            .load()
         )
-        return _normalise_kafka(raw)
+        if max_offsets_per_trigger:
+            raw = raw.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        return _normalise_kafka(raw.load())
     raw = read_table_stream(spark, source, TOPIC_SCHEMA, max_files_per_trigger)
     return _normalise_topic(raw.repartition(spark.sparkContext.defaultParallelism))
 

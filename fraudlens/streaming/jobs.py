@@ -115,6 +115,7 @@ def start_scoring(
     spark: SparkSession, topic: str, out_dir: str, checkpoint_dir: str, rules: RuleSet = DEFAULT_RULES,
     trigger: dict = DEFAULT_TRIGGER, clock: str = "arrival", lateness_seconds: float = 0.0,
     max_files_per_trigger: int | None = None, alert_topic: str | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the detector: a quarantine stream and the scoring stream.
 
@@ -123,7 +124,7 @@ def start_scoring(
     else to an alert folder written per batch id.
     """
     ensure_utc(spark)
-    messages = read_topic_stream(spark, topic, max_files_per_trigger)
+    messages = read_topic_stream(spark, topic, max_files_per_trigger, max_offsets_per_trigger)
     rejected = decode_transactions(messages.select(*POSITION, "arrival_ts", "msg_value")).where(
         F.col("reject_reason").isNotNull()
     ).select(*POSITION, "arrival_ts", F.col("msg_value").alias("raw_value"), F.col("reject_reason").alias("reason"))
@@ -138,7 +139,7 @@ def start_scoring(
     stateless_high = clock == "event"
     window_rules = ("CRITICAL", "MEDIUM") if stateless_high else ("HIGH", "CRITICAL", "MEDIUM")
     alerts = scored_stream(
-        read_topic_stream(spark, topic, max_files_per_trigger), rules, clock, lateness_seconds, window_rules
+        read_topic_stream(spark, topic, max_files_per_trigger, max_offsets_per_trigger), rules, clock, lateness_seconds, window_rules
     )
     alerts_path, topic_path = f"{out_dir}/alerts", f"{out_dir}/alert_topic"
 
@@ -158,7 +159,7 @@ def start_scoring(
         trigger,
     )]
     if stateless_high:
-        high = high_value_stream(read_topic_stream(spark, topic, max_files_per_trigger), rules, clock)
+        high = high_value_stream(read_topic_stream(spark, topic, max_files_per_trigger, max_offsets_per_trigger), rules, clock)
         queries.append(_start(
             high.writeStream.foreachBatch(publisher("high")).option("checkpointLocation", f"{checkpoint_dir}/high-value"),
             trigger,
