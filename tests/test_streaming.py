@@ -11,10 +11,10 @@ from fraudlens.plans.transactions import detector_alerts
 from fraudlens.streaming import jobs as S
 
 
-def staged_topic(spark, small_dir, parts: int) -> tuple[str, list[str]]:
-    """Split the sample topic by arrival time into separate files, oldest first."""
+def staged_topic(spark, small_dir, parts: int, table: str = "txn_topic") -> tuple[str, list[str]]:
+    """Split a sample topic by arrival time into separate files, oldest first."""
     root = tempfile.mkdtemp(prefix="topic-")
-    topic = spark.read.parquet(os.path.join(small_dir, "txn_topic.parquet"))
+    topic = spark.read.parquet(os.path.join(small_dir, f"{table}.parquet"))
     ranked = topic.withColumn("_m", F.unix_micros("broker_ts"))
     cuts = ranked.approxQuantile("_m", [i / parts for i in range(1, parts)], 0.0)
     edges = [None] + cuts + [None]
@@ -106,3 +106,35 @@ def test_streaming_jobs_equal_their_batch_results(spark, small_dir):
     same(archived.select(*fields), AR.archive_decode(spark, small_dir).select(*fields))
     stamps = archived.selectExpr("count(*) AS n", "count_if(date_partition = date_format(processing_time, 'yyyy-MM-dd')) AS ok").collect()[0]
     assert stamps["n"] == stamps["ok"]
+
+
+def test_alert_ingest_and_stats_resume_without_double_counting(spark, small_dir):
+    from fraudlens.plans import alerts as AL
+
+    root, folders = staged_topic(spark, small_dir, 2, table="alert_topic")
+    live = os.path.join(root, "live")
+    os.makedirs(live)
+    work = tempfile.mkdtemp(prefix="alert-service-")
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+
+    def feed(i):
+        for name in os.listdir(folders[i]):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(folders[i], name), os.path.join(live, f"{i}-{name}"))
+
+    def run():
+        S.run_to_end([
+            S.start_alert_ingest(spark, live, out, ck, trigger=S.BACKFILL_TRIGGER),
+            S.start_alert_stats(spark, live, out, ck, trigger=S.BACKFILL_TRIGGER),
+        ])
+
+    feed(0)
+    run()
+    feed(1)
+    run()
+    run()
+    table = S.read_batches(spark, os.path.join(out, "alerts"))
+    expected = AL.alerts_decode(spark, small_dir)
+    assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
+    stats = spark.read.parquet(os.path.join(out, "stats")).collect()
+    assert [tuple(r) for r in stats] == [tuple(r) for r in AL.alert_stats(spark, small_dir).collect()]
