@@ -138,3 +138,50 @@ def test_alert_ingest_and_stats_resume_without_double_counting(spark, small_dir)
     assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
     stats = spark.read.parquet(os.path.join(out, "stats")).collect()
     assert [tuple(r) for r in stats] == [tuple(r) for r in AL.alert_stats(spark, small_dir).collect()]
+
+
+def test_intake_and_archive_streams_resume_without_duplicates(spark, small_dir):
+    from fraudlens.plans import archive as AR
+    from fraudlens.plans import intake as IN
+
+    def split_by(table, column, parts):
+        root = tempfile.mkdtemp(prefix=f"{table}-")
+        df = spark.read.parquet(os.path.join(small_dir, f"{table}.parquet")).withColumn("_m", F.unix_micros(column))
+        cuts = [None] + df.approxQuantile("_m", [i / parts for i in range(1, parts)], 0.0) + [None]
+        folders = []
+        for i in range(parts):
+            cond = F.lit(True)
+            if cuts[i] is not None:
+                cond = cond & (F.col("_m") > F.lit(int(cuts[i])))
+            if cuts[i + 1] is not None:
+                cond = cond & (F.col("_m") <= F.lit(int(cuts[i + 1])))
+            path = os.path.join(root, f"part-{i}")
+            df.where(cond).drop("_m").coalesce(1).write.parquet(path)
+            folders.append(path)
+        live = os.path.join(root, "live")
+        os.makedirs(live)
+        return live, folders
+
+    def feed(live, folder, i):
+        for name in os.listdir(folder):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(folder, name), os.path.join(live, f"{i}-{name}"))
+
+    work = tempfile.mkdtemp(prefix="resume-")
+    req_live, req_parts = split_by("payment_requests", "received_at", 2)
+    topic_live, topic_parts = split_by("txn_topic", "broker_ts", 2)
+    archive_out = os.path.join(work, "archive")
+    for i in range(2):
+        feed(req_live, req_parts[i], i)
+        feed(topic_live, topic_parts[i], i)
+        S.run_to_end([
+            S.start_intake(spark, req_live, os.path.join(work, "intake"), os.path.join(work, "ck"), trigger=S.BACKFILL_TRIGGER),
+            S.start_archive(spark, topic_live, archive_out, os.path.join(work, "ck"), trigger=S.BACKFILL_TRIGGER),
+        ])
+    published = S.read_batches(spark, os.path.join(work, "intake", "published"))
+    expected = IN.transaction_intake(spark, small_dir)
+    assert published.exceptAll(expected).count() == 0 and expected.exceptAll(published).count() == 0
+    fields = ["id", "userId", "amount", "merchantId", "location", "currency", "category", "timestamp"]
+    archived = spark.read.parquet(archive_out).select(*fields)
+    decoded = AR.archive_decode(spark, small_dir).select(*fields)
+    assert archived.exceptAll(decoded).count() == 0 and decoded.exceptAll(archived).count() == 0
