@@ -58,3 +58,16 @@ def test_odd_batch_tables(spark, odd_dir):
     assert_same_rows(IN.request_defaults(spark, odd_dir), con, RS.REQUEST_DEFAULTS_SQL)
     assert_same_rows(IN.intake_then_scoring(spark, odd_dir), con, RS.INTAKE_ALERTS_SQL)
     assert_same_rows(MO.category_indices(spark, odd_dir), con, RS.CATEGORY_CODES_SQL)
+
+
+def test_alert_ids_are_unique(spark, small_dir, odd_dir):
+    from fraudlens.plans import events as E
+
+    for folder in (small_dir, odd_dir):
+        for df in (
+            T.fraud_scoring_batch(spark, folder),
+            AR.archive_history_scoring(spark, folder),
+            IN.intake_then_scoring(spark, folder),
+            E.events_fraud_alerts_one_day(spark, folder),
+        ):
+            assert df.select("alertId").distinct().count() == df.count()
