@@ -114,3 +114,25 @@ def test_trailing_window_matches_brute_force(spark, seed):
     assert len(got) == len(data)
     for r in got:
         assert (r["window_total"], r["window_count"]) == expected[(r["source_partition"], r["source_offset"])]
+
+
+@pytest.mark.parametrize("window,factor", [(10, 1), (60, 3), (600, 16)])
+def test_trailing_window_across_windows_and_buckets(spark, window, factor):
+    rng = random.Random(window * 31 + factor)
+    data = []
+    step = max(1, window // 6)
+    for i in range(250):
+        user = rng.choice(["a", "a", "a", "b", "c"])  # one account holds most rows
+        offset = rng.choice(range(0, 3 * window * factor, step)) + rng.choice([0, 0, 0.000001, -0.000001])
+        data.append((rng.randint(0, 2), i, T0 + dt.timedelta(seconds=offset), f"x{i}", user,
+                     Decimal(rng.randint(-50000, 900000)) / 100, "m", "l"))
+    copies = data + [data[5], data[17]]
+    got = trailing_window(
+        spark.createDataFrame(copies, SCHEMA), user="userId", clock="arrival_ts",
+        tie_break=["source_partition", "source_offset"], amount="amount", window_micros=window * 1_000_000,
+        bucket_micros=window * factor * 1_000_000, collapse_copies_of=["source_partition", "source_offset"],
+    ).collect()
+    expected = brute_force(data, window)
+    assert len(got) == len(data)
+    for r in got:
+        assert (r["window_total"], r["window_count"]) == expected[(r["source_partition"], r["source_offset"])]
