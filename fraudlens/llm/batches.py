@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 # A batch is worked on in slices of about this size, so that long texts do not
 # pile up beside what is made of them.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

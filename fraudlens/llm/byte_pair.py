@@ -37,13 +37,23 @@ def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=4)
-def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, list[bytes]]:
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    words = [b""] * (max(table.values()) + 1)
+def _ranked(ranks: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
+@lru_cache(maxsize=2)
+def _encoding(ranks: bytes) -> tiktoken.Encoding:
+    return tiktoken.Encoding("byte_pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=_ranked(ranks), special_tokens={})
+
+
+@lru_cache(maxsize=2)
+def _token_bytes(ranks: bytes) -> list[bytes]:
+    """The bytes of every id, in order; those that a file leaves out are empty."""
+    table = _ranked(ranks)
+    found = [b""] * (max(table.values()) + 1)
     for token, rank in table.items():
-        words[rank] = token
-    return tiktoken.Encoding("byte_pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}), words
+        found[rank] = token
+    return found
 
 
 class Part(NamedTuple):
@@ -52,7 +62,7 @@ class Part(NamedTuple):
 
 
 def _ids(text: str, ranks: bytes) -> np.ndarray:
-    return np.array(_encoding(ranks)[0].encode_ordinary(text), dtype="<u4")
+    return np.array(_encoding(ranks).encode_ordinary(text), dtype="<u4")
 
 
 def _last_cut(text: str) -> int:
@@ -96,7 +106,7 @@ def encode(text: str, ranks: bytes, leaf_chars: int = LEAF_CHARS) -> Part:
 def decode(ids: np.ndarray, ranks: bytes, leaf_ids: int = LEAF_CHARS) -> bytes:
     """The bytes that the ids stand for; ids outside the vocabulary raise IndexError."""
     if len(ids) <= leaf_ids:
-        return b"".join(map(_encoding(ranks)[1].__getitem__, ids.tolist()))
+        return b"".join(map(_token_bytes(ranks).__getitem__, ids.tolist()))
     middle = len(ids) // 2
     return decode(ids[:middle], ranks, leaf_ids) + decode(ids[middle:], ranks, leaf_ids)
 

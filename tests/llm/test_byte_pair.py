@@ -14,7 +14,7 @@ RANKS = byte_pair.read_ranks()
 
 
 def plain(text: str) -> list[int]:
-    return byte_pair._encoding(RANKS)[0].encode_ordinary(text)
+    return byte_pair._encoding(RANKS).encode_ordinary(text)
 
 
 @settings(max_examples=400, deadline=None)
