@@ -117,7 +117,6 @@ def read_topic_stream(
             .option("kafka.bootstrap.servers", bootstrap)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
-            .option("failOnDataLoss", "false")
             .option("minPartitions", spark.sparkContext.defaultParallelism)
         )
         if max_offsets_per_trigger:

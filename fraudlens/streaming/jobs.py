@@ -9,9 +9,7 @@ id, so a batch replayed after a failure replaces its own output.
 from __future__ import annotations
 
 import logging
-import sys
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,17 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudlens.config import DEFAULT_RULES, RuleSet, ensure_utc
 from fraudlens.operators.alerts import severity_counts
 from fraudlens.operators.decode import decode_alerts, decode_archive_records, decode_transactions
-from fraudlens.operators.encode import alert_json
 from fraudlens.operators.intake import decode_requests, fill_defaults, receipts, rejected_requests
-from fraudlens.operators.rules import ALERT_COLUMNS, apply_rules
 from fraudlens.plans.alerts import ALERT_ROW
 from fraudlens.plans.intake import published_messages
 from fraudlens.sources.sinks import write_messages
 from fraudlens.sources.tables import PAYMENT_REQUESTS_SCHEMA, read_table_stream, read_topic_stream
-from fraudlens.streaming import history_state
-
-# Python workers need no copy of this package to run the state function.
-cloudpickle.register_pickle_by_value(sys.modules[history_state.__name__])
+from fraudlens.streaming.scoring import quarantine_batch, score_batch
 
 log = logging.getLogger(__name__)
 
@@ -42,129 +35,49 @@ def _start(writer, trigger: dict) -> StreamingQuery:
     return writer.trigger(**trigger).start()
 
 
+def one_per_message(messages: DataFrame, topic: str) -> DataFrame:
+    """A live topic delivers each position once. A captured one may hold a message
+    twice, however far apart, so its positions are remembered for as long as the replay lasts."""
+    return messages if topic.startswith("kafka://") else messages.dropDuplicates(POSITION)
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written batch by batch, without the batch and branch columns."""
-    return spark.read.parquet(path).drop("batch", "branch")
+    """Read a table written batch by batch, without the batch column."""
+    return spark.read.parquet(path).drop("batch")
 
 
 # ---------------------------------------------------------------------------
 # Continuous scoring.
 
 
-def scored_stream(
-    messages: DataFrame, rules: RuleSet = DEFAULT_RULES, clock: str = "arrival", lateness_seconds: float = 0.0,
-    severities: tuple[str, ...] = ("HIGH", "CRITICAL", "MEDIUM"),
-) -> DataFrame:
-    """Alerts from a stream of topic messages, scored per user on arrival.
-
-    ``clock='arrival'`` uses broker time (the live detector); ``'event'`` uses
-    the transaction time with ``lateness_seconds`` of allowed disorder. History
-    is kept for the window plus the lateness; users idle past the watermark
-    are evicted.
-    """
-    decoded = decode_transactions(messages.select(*POSITION, "arrival_ts", "msg_value"))
-    valid = decoded.where(F.col("reject_reason").isNull())
-    clock_col = F.col("arrival_ts") if clock == "arrival" else F.coalesce(F.col("timestamp"), F.col("arrival_ts"))
-    window_s = rules.window_seconds
-    prepared = valid.select(
-        *POSITION, "userId", "id", "merchantId", "location",
-        (F.col("amount") * F.lit(100)).cast("bigint").alias("amount_cents"),
-        F.unix_micros(clock_col).alias("clock_micros"),
-        clock_col.alias("clock_ts"),
-        F.lit(False).alias("context"),
-    ).withWatermark("clock_ts", f"{int(window_s + lateness_seconds)} seconds")
-    # State is kept per user: one group per active account keeps the number
-    # of Python calls per micro-batch low. (Per-bucket state would spread a
-    # busy account over more tasks but multiplies the groups many times over.)
-    retain = rules.window_micros + int(lateness_seconds * 1_000_000)
-    fn = history_state.make_history_function(rules.window_micros, retain)
-    feats = prepared.groupBy("userId").applyInPandasWithState(
-        fn, history_state.OUTPUT_SCHEMA, history_state.STATE_SCHEMA, "append", "EventTimeTimeout"
-    )
-    feats = feats.select(
-        *POSITION, "userId", "id", "merchantId", "location",
-        (F.col("amount_cents").cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)").alias("amount"),
-        F.timestamp_micros("clock_micros").alias("clock_ts"),
-        (F.col("total_cents").cast("decimal(38,0)") / F.lit(100)).cast("decimal(28,2)").alias("window_total"),
-        "window_count",
-    )
-    return apply_rules(
-        feats, rules, keep=POSITION, id_parts=POSITION, detected_at="clock_ts", severities=severities
-    ).select(*POSITION, *ALERT_COLUMNS)
-
-
-def high_value_stream(messages: DataFrame, rules: RuleSet = DEFAULT_RULES, clock: str = "event") -> DataFrame:
-    """The high-value rule alone, stateless, so late payments still alert.
-
-    Copies of a message are dropped within an hour of arrival time.
-    """
-    decoded = decode_transactions(messages.select(*POSITION, "arrival_ts", "msg_value"))
-    valid = decoded.where(F.col("reject_reason").isNull())
-    valid = valid.withWatermark("arrival_ts", "1 hour").dropDuplicatesWithinWatermark(POSITION)
-    clock_col = F.col("arrival_ts") if clock == "arrival" else F.coalesce(F.col("timestamp"), F.col("arrival_ts"))
-    rows = valid.select(
-        *POSITION, "userId", "id", "merchantId", "location", "amount", clock_col.alias("clock_ts"),
-        F.col("amount").cast("decimal(28,2)").alias("window_total"), F.lit(1).cast("bigint").alias("window_count"),
-    )
-    return apply_rules(
-        rows, rules, keep=POSITION, id_parts=POSITION, detected_at="clock_ts", severities=("HIGH",)
-    ).select(*POSITION, *ALERT_COLUMNS)
-
-
 def start_scoring(
     spark: SparkSession, topic: str, out_dir: str, checkpoint_dir: str, rules: RuleSet = DEFAULT_RULES,
-    trigger: dict = DEFAULT_TRIGGER, clock: str = "arrival", lateness_seconds: float = 0.0,
-    max_files_per_trigger: int | None = None, alert_topic: str | None = None,
-    max_offsets_per_trigger: int | None = None,
+    trigger: dict = DEFAULT_TRIGGER, clock: str = "arrival", max_files_per_trigger: int | None = None,
+    alert_topic: str | None = None, max_offsets_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
-    """Start the detector: a quarantine stream and the scoring stream.
+    """Start the detector: it scores payments and quarantines unusable messages.
 
-    Alerts go to an alert table and, as unkeyed JSON messages, to
-    ``alert_topic`` (a Kafka topic, at least once, so alert ids are stable) or
-    else to an alert folder written per batch id.
+    ``clock='arrival'`` uses broker time (the live detector), ``'event'`` the
+    payment's own time where it has one. :func:`fraudlens.streaming.scoring.read_alerts`
+    reads the alert table. New and corrected alerts also go out as unkeyed JSON
+    messages to ``alert_topic`` (a Kafka topic, at least once, so alert ids are
+    stable) or else to a folder per batch.
     """
     ensure_utc(spark)
     messages = read_topic_stream(spark, topic, max_files_per_trigger, max_offsets_per_trigger)
-    rejected = decode_transactions(messages.select(*POSITION, "arrival_ts", "msg_value")).where(
-        F.col("reject_reason").isNotNull()
-    ).select(*POSITION, "arrival_ts", F.col("msg_value").alias("raw_value"), F.col("reject_reason").alias("reason"))
-    rejected = rejected.withWatermark("arrival_ts", "1 hour").dropDuplicatesWithinWatermark(POSITION)
-    q1 = _start(
-        rejected.drop("arrival_ts").writeStream.format("parquet")
-        .option("path", f"{out_dir}/quarantine").option("checkpointLocation", f"{checkpoint_dir}/quarantine"),
-        trigger,
-    )
-    # With event time, rows behind the watermark never reach the stateful
-    # step; the high-value rule needs no history, so it runs on its own.
-    stateless_high = clock == "event"
-    window_rules = ("CRITICAL", "MEDIUM") if stateless_high else ("HIGH", "CRITICAL", "MEDIUM")
-    alerts = scored_stream(
-        read_topic_stream(spark, topic, max_files_per_trigger, max_offsets_per_trigger), rules, clock, lateness_seconds, window_rules
-    )
-    alerts_path, topic_path = f"{out_dir}/alerts", f"{out_dir}/alert_topic"
-
-    def publisher(branch: str):
-        def publish(batch: DataFrame, batch_id: int) -> None:
-            target = f"{alerts_path}/branch={branch}/batch={batch_id}"
-            batch.write.mode("overwrite").parquet(target)
-            messages = spark.read.parquet(target).select(
-                F.lit(None).cast("string").alias("msg_key"), alert_json().alias("msg_value")
-            )
-            write_messages(messages, alert_topic or f"{topic_path}/branch={branch}/batch={batch_id}")
+    decoded = decode_transactions(messages.select(*POSITION, "arrival_ts", "msg_value"))
+    clock_ts = F.col("arrival_ts") if clock == "arrival" else F.coalesce("timestamp", "arrival_ts")
 
-        return publish
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        quarantine_batch(
+            batch.where(F.col("reject_reason").isNotNull()).select(
+                *POSITION, F.col("msg_value").alias("raw_value"), F.col("reject_reason").alias("reason")),
+            batch_id, out_dir)
+        score_batch(batch.where(F.col("reject_reason").isNull()).withColumn("clock_ts", clock_ts), batch_id, out_dir, rules, alert_topic)
+        batch.unpersist()
 
-    queries = [q1, _start(
-        alerts.writeStream.foreachBatch(publisher("window")).option("checkpointLocation", f"{checkpoint_dir}/scoring"),
-        trigger,
-    )]
-    if stateless_high:
-        high = high_value_stream(read_topic_stream(spark, topic, max_files_per_trigger, max_offsets_per_trigger), rules, clock)
-        queries.append(_start(
-            high.writeStream.foreachBatch(publisher("high")).option("checkpointLocation", f"{checkpoint_dir}/high-value"),
-            trigger,
-        ))
-    return queries
+    return [_start(decoded.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint_dir}/scoring"), trigger)]
 
 
 # ---------------------------------------------------------------------------
@@ -174,7 +87,7 @@ def start_scoring(
 def start_alert_ingest(spark: SparkSession, topic: str, out_dir: str, checkpoint_dir: str, trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
     """Consume the alert topic into an alert table; skipped messages are logged and kept."""
     ensure_utc(spark)
-    msgs = read_topic_stream(spark, topic).withWatermark("arrival_ts", "1 hour").dropDuplicatesWithinWatermark(POSITION)
+    msgs = one_per_message(read_topic_stream(spark, topic), topic)
     decoded = decode_alerts(msgs.select(*POSITION, "arrival_ts", "msg_value"))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -193,7 +106,7 @@ def start_alert_ingest(spark: SparkSession, topic: str, out_dir: str, checkpoint
 def start_alert_stats(spark: SparkSession, topic: str, out_dir: str, checkpoint_dir: str, trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
     """Running dashboard statistics; the complete row is rewritten after every batch."""
     ensure_utc(spark)
-    msgs = read_topic_stream(spark, topic).withWatermark("arrival_ts", "1 hour").dropDuplicatesWithinWatermark(POSITION)
+    msgs = one_per_message(read_topic_stream(spark, topic), topic)
     readable = decode_alerts(msgs.select(*POSITION, "arrival_ts", "msg_value")).where(F.col("is_readable"))
     stats = readable.agg(*severity_counts())
 
@@ -213,7 +126,7 @@ def start_alert_stats(spark: SparkSession, topic: str, out_dir: str, checkpoint_
 def start_archive(spark: SparkSession, topic: str, out_dir: str, checkpoint_dir: str, trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
     """Archive the raw topic as Parquet partitioned by the ingestion date (UTC)."""
     ensure_utc(spark)
-    msgs = read_topic_stream(spark, topic).withWatermark("arrival_ts", "1 hour").dropDuplicatesWithinWatermark(POSITION)
+    msgs = one_per_message(read_topic_stream(spark, topic), topic)
     records = decode_archive_records(msgs.select(*POSITION, "arrival_ts", "msg_value"))
     now = F.current_timestamp()
     archived = records.select(
@@ -247,10 +160,9 @@ def start_intake(spark: SparkSession, requests_path: str, out_dir: str, checkpoi
 def start_tumbling_totals(spark: SparkSession, topic: str, out_dir: str, checkpoint_dir: str, trigger: dict = DEFAULT_TRIGGER, delay: str = "2 minutes") -> StreamingQuery:
     """One-minute per-user totals, each window emitted once the watermark passes it."""
     ensure_utc(spark)
-    msgs = read_topic_stream(spark, topic)
+    msgs = one_per_message(read_topic_stream(spark, topic), topic)
     valid = decode_transactions(msgs.select(*POSITION, "arrival_ts", "msg_value")).where(F.col("reject_reason").isNull())
-    deduped = valid.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(POSITION)
-    totals = deduped.groupBy("userId", F.window("arrival_ts", "1 minute").alias("w")).agg(
+    totals = valid.withWatermark("arrival_ts", delay).groupBy("userId", F.window("arrival_ts", "1 minute").alias("w")).agg(
         F.sum("amount").cast("decimal(28,2)").alias("window_total"), F.count(F.lit(1)).alias("txn_count")
     ).select("userId", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "window_total", "txn_count")
     writer = totals.writeStream.outputMode("append").format("parquet").option("path", out_dir).option(
@@ -259,24 +171,7 @@ def start_tumbling_totals(spark: SparkSession, topic: str, out_dir: str, checkpo
     return _start(writer, trigger)
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Input rows that stateful steps dropped as too late, over the recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            total += int(op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark)
-    return total
-
-
-def run_to_end(queries: list[StreamingQuery], timeout_seconds: float = 600.0) -> None:
-    """Wait for backfill (availableNow) queries to finish; fail on error or timeout."""
+def run_to_end(queries: list[StreamingQuery]) -> None:
+    """Wait for backfill (availableNow) queries to finish; an error of theirs is raised."""
     for q in queries:
-        finished = q.awaitTermination(timeout_seconds)
-        if not finished:
-            q.stop()
-            raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout_seconds}s")
-        if q.exception() is not None:
-            raise RuntimeError(str(q.exception()))
-        dropped = rows_dropped_by_watermark(q)
-        if dropped:
-            log.warning("query %s dropped %d late rows behind the watermark", q.id, dropped)
+        q.awaitTermination()

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from fraudlens.plans.transactions import detector_alerts
+from fraudlens.operators.rules import ALERT_COLUMNS
+from fraudlens.plans.transactions import POSITION, detector_alerts, rejected_messages
+from fraudlens.sources.tables import TOPIC_SCHEMA, read_topic
 from fraudlens.streaming import jobs as S
+from fraudlens.streaming.scoring import read_alerts
 
 
 def staged_topic(spark, small_dir, parts: int, table: str = "txn_topic") -> tuple[str, list[str]]:
@@ -31,62 +37,47 @@ def staged_topic(spark, small_dir, parts: int, table: str = "txn_topic") -> tupl
     return root, folders
 
 
-def test_stream_equals_batch_across_restart(spark, small_dir):
+def same(a, b):
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("clock", ["arrival", "event"])
+def test_scoring_equals_batch_whatever_the_order(spark, small_dir, clock):
+    """Parts of the topic arrive newest first, with a restart between."""
     root, folders = staged_topic(spark, small_dir, 3)
-    live = os.path.join(root, "live")
+    live, out, ck = (os.path.join(root, n) for n in ("live", "out", "ck"))
     os.makedirs(live)
-    work = tempfile.mkdtemp(prefix="scoring-")
-    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
-
-    def feed(i):
+    for i in (2, 0, 1):
         for name in os.listdir(folders[i]):
             if name.endswith(".parquet"):
                 os.link(os.path.join(folders[i], name), os.path.join(live, f"{i}-{name}"))
-
-    feed(0)
-    S.run_to_end(S.start_scoring(spark, live, out, ck, trigger=S.BACKFILL_TRIGGER, max_files_per_trigger=1))
-    first = S.read_batches(spark, os.path.join(out, "alerts")).count()
-    feed(1)
-    feed(2)
-    S.run_to_end(S.start_scoring(spark, live, out, ck, trigger=S.BACKFILL_TRIGGER, max_files_per_trigger=1))
-    stream = S.read_batches(spark, os.path.join(out, "alerts"))
-    batch = detector_alerts(spark, os.path.join(small_dir, "txn_topic.parquet"))
-    assert first > 0
-    assert stream.exceptAll(batch).count() == 0
-    assert batch.exceptAll(stream).count() == 0
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
-    assert quarantine.groupBy("source_partition", "source_offset").count().where("count > 1").count() == 0
-
-
-def test_late_high_value_payment_still_alerts(spark, tmp_path):
-    import datetime as dt
-
-    t0 = dt.datetime(2026, 3, 1, 12, 0, 0)
-    schema = "topic_partition INT, topic_offset BIGINT, msg_key STRING, msg_value STRING, broker_ts TIMESTAMP"
-
-    def msg(offset, event, amount):
-        # A made-up payment message for the test.
-        value = '{"id":"t%d","userId":"u1","amount":%s,"timestamp":"%s"}' % (offset, amount, event.strftime("%Y-%m-%dT%H:%M:%SZ"))
-        return (0, offset, "u1", value, event)
-
-    live = tmp_path / "live"
-    first = [msg(i, t0 + dt.timedelta(minutes=30 * i), "10.00") for i in range(5)]
-    spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(live / "a"))
-    late_event = t0 + dt.timedelta(minutes=1)
-    late = [(0, 5, "u1", '{"id":"late","userId":"u1","amount":9000.00,"timestamp":"%s"}' % late_event.strftime("%Y-%m-%dT%H:%M:%SZ"),
-             t0 + dt.timedelta(hours=3))]
-    spark.createDataFrame(late, schema).coalesce(1).write.parquet(str(live / "b"))
-    files = sorted(str(p) for p in live.rglob("*.parquet"))
-    flat = tmp_path / "flat"
-    flat.mkdir()
-    for i, f in enumerate(files):
-        (flat / f"{i}.parquet").symlink_to(f)
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    S.run_to_end(S.start_scoring(
-        spark, str(flat), out, ck, trigger=S.BACKFILL_TRIGGER, clock="event", lateness_seconds=600, max_files_per_trigger=1,
-    ))
-    alerts = S.read_batches(spark, out + "/alerts").collect()
-    assert [(a["transactionId"], a["severity"]) for a in alerts] == [("late", "HIGH")]
+        S.run_to_end(S.start_scoring(spark, live, out, ck, trigger=S.BACKFILL_TRIGGER, clock=clock))
+    topic = os.path.join(small_dir, "txn_topic.parquet")
+    same(read_alerts(spark, out).select(*POSITION, *ALERT_COLUMNS), detector_alerts(spark, topic, clock=clock))
+    same(S.read_batches(spark, os.path.join(out, "quarantine")), rejected_messages(read_topic(spark, topic)))
+
+
+@pytest.mark.parametrize("behind", [40, 7200])
+def test_lagging_partition_loses_nothing(spark, tmp_path, behind):
+    """Made-up payments: a second partition arrives later, its clock behind the first's."""
+    start = dt.datetime(2026, 3, 1, 12)
+
+    def part(partition, seconds, amount):
+        return [(partition, i, None, json.dumps({"id": f"p{partition}-{i}", "userId": "u1", "amount": amount}),
+                 start + dt.timedelta(seconds=seconds + 7 * i)) for i in range(10)]
+
+    rows = [part(0, behind, 4000), part(1, 0, -3000 if behind > 60 else 900), part(1, 0, 900)[:3]]
+    rows[2] = [(1, 10 + r[1], *r[2:]) for r in rows[2]]
+    live, out, ck = (str(tmp_path / n) for n in ("live", "out", "ck"))
+    for batch in rows:
+        spark.createDataFrame(batch, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(live)
+        S.run_to_end([
+            *S.start_scoring(spark, live, out, ck, trigger=S.BACKFILL_TRIGGER),
+            S.start_archive(spark, live, f"{out}/archive", ck, trigger=S.BACKFILL_TRIGGER)])
+    want = detector_alerts(spark, live)
+    assert want.count() > 3
+    same(read_alerts(spark, out).select(*POSITION, *ALERT_COLUMNS), want)
+    assert spark.read.parquet(f"{out}/archive").count() == 23
 
 
 def test_streaming_jobs_equal_their_batch_results(spark, small_dir):
@@ -95,9 +86,6 @@ def test_streaming_jobs_equal_their_batch_results(spark, small_dir):
     from fraudlens.plans import intake as IN
     from fraudlens.plans import streams as ST
 
-    def same(a, b):
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
     same(ST.transaction_intake_stream(spark, small_dir), IN.transaction_intake(spark, small_dir))
     same(ST.alert_service_ingest(spark, small_dir), AL.alerts_decode(spark, small_dir))
     same(ST.alert_stats_stream(spark, small_dir), AL.alert_stats(spark, small_dir))
