@@ -37,7 +37,7 @@ DEFAULTS = {
     "model": "data/model",
     "requests": "data/payment_requests",
 }
-JOBS = ["archive-stream", "archive-snapshot", "train", "score-stream", "alert-ingest", "intake"]
+JOBS = ["archive-stream", "archive-snapshot", "train", "score-stream", "alert-ingest", "intake", "intake-stream"]
 
 
 def resolve(args: argparse.Namespace, name: str) -> str | None:
@@ -62,6 +62,8 @@ def parser() -> argparse.ArgumentParser:
     for name in ENV:
         p.add_argument(f"--{name}", help=f"env {ENV[name]}, default {DEFAULTS[name]}")
     p.add_argument("--backfill", action="store_true", help="process what is available, then exit")
+    p.add_argument("--alert-target", help="where score-stream also sends alerts: kafka://<bootstrap>/<topic> or a folder")
+    p.add_argument("--publish-target", help="where intake sends accepted payments: kafka://<bootstrap>/<topic> or a folder")
     p.add_argument("--max-offsets-per-trigger", type=int, default=None,
                    help="bound each micro-batch of a Kafka source (score-stream)")
     return p
@@ -86,10 +88,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "score-stream":
         queries = S.start_scoring(
             spark, source_of(args, "raw-transactions"), out, ck, trigger=trigger,
-            max_offsets_per_trigger=args.max_offsets_per_trigger,
+            max_offsets_per_trigger=args.max_offsets_per_trigger, alert_topic=args.alert_target,
         )
     elif args.job == "alert-ingest":
         queries = [S.start_alert_ingest(spark, source_of(args, "fraud-alerts"), out, ck, trigger)]
+    elif args.job == "intake-stream":
+        queries = [S.start_intake(spark, resolve(args, "requests"), out, ck, trigger, publish_to=args.publish_target)]
     elif args.job == "archive-snapshot":
         write_snapshot(spark, source_of(args, "raw-transactions"), out)
         return 0
@@ -98,7 +102,7 @@ def main(argv: list[str] | None = None) -> int:
         logging.info("rows=%d train=%d test=%d auc=%.6f", result["total_rows"], result["train_rows"], result["test_rows"], result["auc"])
         return 0
     else:
-        run_intake(spark, read_payment_requests(spark, resolve(args, "requests")), out)
+        run_intake(spark, read_payment_requests(spark, resolve(args, "requests")), out, args.publish_target)
         return 0
     for q in queries:
         q.awaitTermination()

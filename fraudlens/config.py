@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -50,8 +49,10 @@ UNKNOWN_CATEGORY = "UNKNOWN"
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session clock to UTC; dates and JSON instants are rendered in UTC."""
+    """Set what every job relies on, for the whole session: dates and JSON instants
+    are rendered in UTC, and JSON objects may repeat a key."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -77,9 +78,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the shared folder."""
-    base = shared_dir(spark)
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A fresh folder for one run of a job, under the shared folder; what writes to it creates it."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -26,12 +26,9 @@ NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-# Whitespace JSON allows between tokens: space, tab, newline, carriage return.
-JSON_SPACE = " \t\n\r"
 
 # Field decoders: how a field's JSON value becomes a typed column.
-# A number in a text field keeps its spelling; one beyond DECIMAL(38,9) is
-# rendered in canonical form instead.
+# A number in a text field keeps its spelling.
 TEXT = "text"                  # JSON string, or a number as its text
 DECIMAL_18_2 = "decimal18"     # number, or plain decimal text; half-up to cents
 DECIMAL_18_2_NUMERIC = "decimal18n"  # number or numeric text (exponent allowed)
@@ -69,14 +66,14 @@ def number_literal_sql(text: str, name: str, v: str) -> str:
     """The number of field ``name`` exactly as written in the raw ``text``.
 
     A parsed number loses its spelling (``1.380`` becomes ``1.38``), so the
-    literal is taken from the text: among the numbers written after
-    ``"name":``, the first whose value equals the parsed one (a nested key of
-    the same name with another value is skipped). Null when none matches.
+    literal is taken from the text: of the numbers written after ``"name":``, the
+    last whose value equals the parsed one. Null when none matches.
     """
     pattern = _lit('"' + name + r'"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)')
-    parsed = f"try_variant_get({v}, '$', 'decimal(38,9)')"
-    candidates = f"regexp_extract_all({text}, {pattern}, 1)"
-    return f"try_element_at(filter({candidates}, x -> try_cast(x AS decimal(38,9)) = {parsed}), 1)"
+    value = lambda x: [f"try_cast({x} AS decimal(38,9))", f"try_cast({x} AS double)"]
+    parsed = [f"try_variant_get({v}, '$', '{t}')" for t in ("decimal(38,9)", "double")]
+    same = ", ".join(f"{a} = {b}" for a, b in zip(value("x"), parsed, strict=True))
+    return f"try_element_at(filter(regexp_extract_all({text}, {pattern}, 1), x -> coalesce({same})), -1)"
 
 
 def _typed_sql(v: str, k: str, decoder: str, text: str = "", name: str = "") -> tuple[str, str]:
@@ -105,7 +102,7 @@ def _typed_sql(v: str, k: str, decoder: str, text: str = "", name: str = "") ->
     elif decoder == INSTANT:
         iso = f"CASE WHEN {as_text} RLIKE {_lit(ISO_INSTANT)} THEN try_cast({as_text} AS timestamp) END"
         seconds = f"try_variant_get({v}, '$', 'decimal(38,9)')"
-        epoch = f"timestamp_micros(try_cast({seconds} * 1000000 AS bigint))"
+        epoch = f"timestamp_micros(try_cast(try_multiply({seconds}, 1000000) AS bigint))"
         value = f"CASE WHEN {k} = '{STRING}' THEN {iso} WHEN {k} = '{NUMBER}' THEN {epoch} END"
     else:
         raise ValueError(f"unknown decoder {decoder}")
@@ -122,18 +119,23 @@ def with_json_fields(df: DataFrame, text_col: str, spec: dict[str, str], prefix:
     standard JSON object).
 
     The object test rejects null, empty text, invalid JSON (single quotes, NaN,
-    duplicate keys, leading zeros), non-objects and text after the object.
+    leading zeros), non-objects and text after the object. The parser stops at
+    the end of a value, so the text is put into an array before its own hash:
+    the hash only comes second if nothing follows the object. Of repeated keys
+    the last counts.
     Stages are written as SQL expressions so a wide decode costs a handful of
     calls into the JVM to build.
     """
     text = f"`{text_col}`"
     v, obj = f"{prefix}_v", f"{prefix}_obj"
     names = list(spec)
-    staged = df.selectExpr("*", f"try_parse_json({text}) AS {v}")
+    mark = f"xxhash64({text})"
+    staged = df.selectExpr("*", f"try_parse_json(concat('[', {text}, ',', {mark}, ']')) AS {v}")
     staged = staged.selectExpr(
         "*",
-        f"CASE WHEN {text} IS NOT NULL AND endswith(trim(TRAILING {_lit(JSON_SPACE)} FROM {text}), '}}') "
-        f"AND startswith(schema_of_variant({v}), 'OBJECT<') THEN {v} END AS {obj}",
+        f"CASE WHEN try_variant_get({v}, '$[1]', 'bigint') = {mark} "
+        f"AND startswith(schema_of_variant(variant_get({v}, '$[0]', 'variant')), 'OBJECT<') "
+        f"THEN variant_get({v}, '$[0]', 'variant') END AS {obj}",
     ).drop(v)
     paths = {n: _lit("$['" + n + "']") for n in names}
     staged = staged.selectExpr("*", *[f"variant_get({obj}, {paths[n]}, 'variant') AS {prefix}_f_{n}" for n in names])

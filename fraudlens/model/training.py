@@ -25,9 +25,6 @@ log = logging.getLogger(__name__)
 CATEGORY_COLUMNS = ["merchantId", "location", "currency"]
 INDEX_COLUMNS = ["merchantIndex", "locationIndex", "currencyIndex"]
 FEATURE_NAMES = ["amount"] + INDEX_COLUMNS
-# The model sees the amount through a signed log, so one absurd amount (a
-# 1e30 in the topic) cannot flatten every other amount after scaling.
-MODEL_FEATURE_NAMES = ["logAmount"] + INDEX_COLUMNS
 LABEL_LIMIT = 5000.0
 SEED = 42
 TRAIN_FRACTION = 0.8
@@ -97,16 +94,25 @@ def amount_compressor() -> SQLTransformer:
     )
 
 
-def pipeline() -> Pipeline:
-    """Indexer, signed-log amount, assembler and elastic-net logistic regression."""
-    model_assembler = VectorAssembler(inputCols=MODEL_FEATURE_NAMES, outputCol="features")
-    return Pipeline(stages=[indexer(), amount_compressor(), model_assembler, classifier()])
+def pipeline(log_amount: bool = False) -> Pipeline:
+    """Indexer, assembler and elastic-net logistic regression.
+
+    With ``log_amount`` the model sees the amount through a signed log, so one
+    absurd amount cannot flatten all others when features are scaled.
+    """
+    if not log_amount:
+        return Pipeline(stages=[indexer(), assembler(), classifier()])
+    logged = VectorAssembler(inputCols=["logAmount", *INDEX_COLUMNS], outputCol="features")
+    return Pipeline(stages=[indexer(), amount_compressor(), logged, classifier()])
 
 
-def feature_vectors(frame: DataFrame) -> DataFrame:
-    """Four-number feature vectors with codes fitted on the same rows."""
-    indexed = indexer().fit(frame).transform(frame)
-    return assembler().transform(indexed).select("id", "label", vector_to_array("features").alias("features"))
+def feature_vectors(frame: DataFrame, work_dir: str) -> DataFrame:
+    """Four-number feature vectors with codes ranked over the same rows."""
+    codes = category_codes(frame, work_dir)
+    for column, index in zip(CATEGORY_COLUMNS, INDEX_COLUMNS, strict=True):
+        own = codes.where(F.col("column_name") == column).select(F.col("value").alias(column), F.col("code_index").alias(index))
+        frame = frame.join(own, column)
+    return frame.select("id", "label", F.array(*FEATURE_NAMES).alias("features"))
 
 
 def with_split(frame: DataFrame, seed: int = SEED, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
@@ -117,22 +123,13 @@ def with_split(frame: DataFrame, seed: int = SEED, train_fraction: float = TRAIN
 def prepared_split(spark: SparkSession, archive: DataFrame, work_dir: str) -> DataFrame:
     """Training frame with its split, written once so fit and evaluation see the same rows."""
     path = f"{work_dir}/prepared"
-    with_split(training_frame(archive)).write.mode("overwrite").parquet(path)
+    used = training_frame(archive).select("userId", "amount", *CATEGORY_COLUMNS, "label")
+    with_split(used).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-# Rows per partition when fitting: each optimizer iteration is one job over
-# the partitions, so small inputs fit faster on few tasks.
-ROWS_PER_FIT_PARTITION = 1_000_000
-
-
-def fit(train: DataFrame, rows: int | None = None) -> PipelineModel:
-    """Fit the pipeline; with a known row count, partitions are sized to the data."""
-    if rows is not None:
-        wanted = max(1, -(-rows // ROWS_PER_FIT_PARTITION))
-        if train.rdd.getNumPartitions() > wanted:
-            train = train.coalesce(wanted)
-    return pipeline().fit(train)
+def fit(train: DataFrame, log_amount: bool = False) -> PipelineModel:
+    return pipeline(log_amount).fit(train)
 
 
 def predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -154,7 +151,7 @@ def split_counts(prepared: DataFrame) -> DataFrame:
     return total.unionByName(by_split)
 
 
-def train_and_evaluate(spark: SparkSession, archive: DataFrame, work_dir: str, model_path: str | None = None) -> dict:
+def train_and_evaluate(spark: SparkSession, archive: DataFrame, work_dir: str, model_path: str | None = None, log_amount: bool = False) -> dict:
     """Fit on the training split, evaluate AUC on the test split, optionally save the model."""
     prepared = prepared_split(spark, archive, work_dir)
     counts = {r["split"]: r["row_count"] for r in split_counts(prepared).collect()}
@@ -162,7 +159,7 @@ def train_and_evaluate(spark: SparkSession, archive: DataFrame, work_dir: str, m
     log.info("training input rows=%d train=%d test=%d", total, train_rows, test_rows)
     train = prepared.where(F.col("split") == "train")
     test = prepared.where(F.col("split") == "test")
-    model = fit(train, train_rows)
+    model = fit(train, log_amount)
     scored = predictions(model, test)
     auc = area_under_roc(scored) if test_rows else float("nan")
     log.info("test AUC=%.6f", auc)
@@ -178,7 +175,7 @@ def train_and_evaluate(spark: SparkSession, archive: DataFrame, work_dir: str, m
 
 def model_coefficients(model: PipelineModel) -> list[tuple[str, float]]:
     lr = model.stages[-1]
-    terms = [(name, float(v)) for name, v in zip(MODEL_FEATURE_NAMES, lr.coefficients.toArray())]
+    terms = [(name, float(v)) for name, v in zip(model.stages[-2].getInputCols(), lr.coefficients.toArray(), strict=True)]
     return terms + [("intercept", float(lr.intercept))]
 
 

@@ -37,12 +37,12 @@ def search_condition(user: Column, severity: Column) -> Column:
 
 
 def severity_counts() -> list[Column]:
-    sev = F.upper(F.col("severity"))
+    is_ = lambda severity: equals_ignore_case(F.col("severity"), F.lit(severity))
     return [
         F.count(F.lit(1)).alias("totalAlerts"),
-        F.count_if(sev == "CRITICAL").alias("critical"),
-        F.count_if(sev == "HIGH").alias("high"),
-        F.count_if(sev == "MEDIUM").alias("medium"),
+        F.count_if(is_("CRITICAL")).alias("critical"),
+        F.count_if(is_("HIGH")).alias("high"),
+        F.count_if(is_("MEDIUM")).alias("medium"),
     ]
 
 

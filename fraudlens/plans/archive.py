@@ -18,18 +18,18 @@ ARCHIVE_FIELDS = TXN_FIELDS
 def archive_records(messages: DataFrame) -> DataFrame:
     """One row per distinct message in the archive's flat record, malformed ones as nulls."""
     decoded = decode_archive_records(messages.select(*POSITION, "msg_value"))
-    return distinct_messages(decoded.select(*POSITION, *ARCHIVE_FIELDS, "is_corrupt", "msg_value"))
+    return distinct_messages(decoded.select(*POSITION, *ARCHIVE_FIELDS))
 
 
 def archive_decode(spark: SparkSession, base: str) -> DataFrame:
     ensure_utc(spark)
-    return archive_records(read_topic(spark, topic_source(base))).select(*POSITION, *ARCHIVE_FIELDS)
+    return archive_records(read_topic(spark, topic_source(base)))
 
 
 def archive_corrupt_rows(spark: SparkSession, base: str) -> DataFrame:
     ensure_utc(spark)
-    recs = archive_records(read_topic(spark, topic_source(base)))
-    return recs.where(F.col("is_corrupt")).select(*POSITION, F.col("msg_value").alias("raw_value"))
+    decoded = decode_archive_records(read_topic(spark, topic_source(base)).select(*POSITION, "msg_value"))
+    return distinct_messages(decoded.where(F.col("is_corrupt")).select(*POSITION, F.col("msg_value").alias("raw_value")))
 
 
 def topic_replay(spark: SparkSession, base: str) -> DataFrame:
@@ -72,7 +72,7 @@ def history_alerts(archive: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     """
     cols = ["id", "userId", "amount", "merchantId", "location", "currency", "category", "timestamp", "date_partition"]
     txns = archive.where(F.col("userId").isNotNull() & F.col("amount").isNotNull()).withColumn(
-        "amount", F.col("amount").cast("decimal(18,2)")
+        "amount", F.col("amount").try_cast("decimal(18,2)")
     ).where(F.col("amount").isNotNull()).withColumn("clock_micros", F.unix_micros(F.col("processing_time")))
     alerts = score_transactions(
         txns, rules, clock="processing_time", tie_break=cols, keep=[],

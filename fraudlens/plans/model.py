@@ -27,10 +27,10 @@ def _summary(spark: SparkSession, result: dict) -> DataFrame:
     )
 
 
-def run_training_job(spark: SparkSession, archive_path: str, model_path: str, work_dir: str) -> dict:
+def run_training_job(spark: SparkSession, archive_path: str, model_path: str, work_dir: str, log_amount: bool = False) -> dict:
     """The training job: read the archive, fit, evaluate, log and save the model."""
     ensure_utc(spark)
-    return M.train_and_evaluate(spark, read_archive(spark, archive_path), work_dir, model_path)
+    return M.train_and_evaluate(spark, read_archive(spark, archive_path), work_dir, model_path, log_amount)
 
 
 def fraud_model_training_job(spark: SparkSession, base: str) -> DataFrame:
@@ -40,10 +40,11 @@ def fraud_model_training_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def topic_to_model(spark: SparkSession, base: str) -> DataFrame:
-    """Snapshot the topic to Parquet, then train and evaluate on the snapshot."""
+    """Snapshot the topic to Parquet, then train and evaluate on the snapshot. The raw
+    topic may hold absurd amounts, so the model sees their logarithm."""
     work = run_dir(spark, "topic-model")
     snapshot = write_snapshot(spark, topic_source(base), f"{work}/snapshot")
-    result = run_training_job(spark, snapshot, f"{work}/model", work)
+    result = run_training_job(spark, snapshot, f"{work}/model", work, log_amount=True)
     return _summary(spark, result)
 
 
@@ -56,7 +57,7 @@ def category_indices(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_vectors(spark: SparkSession, base: str) -> DataFrame:
-    return M.feature_vectors(M.training_frame(_archive(spark, base)))
+    return M.feature_vectors(M.training_frame(_archive(spark, base)), run_dir(spark, "feature-codes"))
 
 
 def split_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -67,7 +68,7 @@ def split_counts(spark: SparkSession, base: str) -> DataFrame:
 def _fitted(spark: SparkSession, base: str) -> tuple[PipelineModel, DataFrame]:
     prepared = M.prepared_split(spark, _archive(spark, base), run_dir(spark, "fit"))
     train = prepared.where(F.col("split") == "train")
-    model = M.fit(train, train.count())
+    model = M.fit(train)
     return model, prepared.where(F.col("split") == "test")
 
 

@@ -209,7 +209,7 @@ def _events_alerts(window: str, phrase: str, adjective: str) -> str:
     feats = trailing_features_sql(valid, "clock", _EVENT_ORDER + ["copy_ordinal"], window)
     return alerts_sql(
         feats, ["tie_break"], phrase=phrase, adjective=adjective, clock="clock",
-        id_parts=["tie_break", "epoch_us(clock)", "copy_ordinal"],
+        id_parts=[*_EVENT_ORDER, "userId", "epoch_us(clock)", "copy_ordinal"],
     )
 
 

@@ -123,7 +123,7 @@ def failfast_transactions(spark: SparkSession, topic: str, raise_on_malformed: b
     that offset. With ``raise_on_malformed`` the job fails instead.
     """
     ensure_utc(spark)
-    decoded = distinct_messages(decoded_messages(read_topic(spark, topic)))
+    decoded = distinct_messages(decoded_messages(read_topic(spark, topic)).select(*DECODED_COLUMNS, "reject_reason"))
     fatal = F.col("reject_reason").isin(MALFORMED, BAD_FIELD)
     if raise_on_malformed:
         # The check sits in the filter so it runs on every row (an unused
@@ -185,7 +185,13 @@ def _single_rule(spark: SparkSession, base: str, severity: str) -> DataFrame:
 
 
 def rule_high_value(spark: SparkSession, base: str) -> DataFrame:
-    return _single_rule(spark, base, "HIGH")
+    """This rule looks at single payments: only those over the limit are kept, before copies are removed."""
+    ensure_utc(spark)
+    large = valid_transactions(read_topic(spark, topic_source(base))).where(F.col("amount") > F.lit(DEFAULT_RULES.single_limit))
+    alone = distinct_messages(large).withColumns({"window_total": F.col("amount").cast("decimal(28,2)"), "window_count": F.lit(1).cast("bigint")})
+    return apply_rules(
+        alone, DEFAULT_RULES, keep=POSITION, id_parts=POSITION, detected_at="arrival_ts", severities=("HIGH",)
+    ).select(*POSITION, *ALERT_COLUMNS)
 
 
 def rule_window_total(spark: SparkSession, base: str) -> DataFrame:

@@ -153,5 +153,9 @@ def read_dashboard_requests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet transaction archive; a partitioned folder or a single table."""
-    return spark.read.parquet(path)
+    """The Parquet transaction archive; a partitioned folder or a single table.
+    Spark takes the days of a partitioned folder for dates; they are text."""
+    archive = spark.read.parquet(path)
+    if "date_partition" not in archive.columns:  # a snapshot has no days
+        return archive
+    return archive.withColumn("date_partition", F.col("date_partition").cast("string"))

@@ -35,6 +35,11 @@ def _start(writer, trigger: dict) -> StreamingQuery:
     return writer.trigger(**trigger).start()
 
 
+def batch_target(target: str, batch_id: int) -> str:
+    """Where a batch's messages go: a topic as it is, or the batch's own folder, so that a rerun replaces it."""
+    return target if target.startswith("kafka://") else f"{target}/batch={batch_id}"
+
+
 def one_per_message(messages: DataFrame, topic: str) -> DataFrame:
     """A live topic delivers each position once. A captured one may hold a message
     twice, however far apart, so its positions are remembered for as long as the replay lasts."""
@@ -61,7 +66,7 @@ def start_scoring(
     payment's own time where it has one. :func:`fraudlens.streaming.scoring.read_alerts`
     reads the alert table. New and corrected alerts also go out as unkeyed JSON
     messages to ``alert_topic`` (a Kafka topic, at least once, so alert ids are
-    stable) or else to a folder per batch.
+    stable) or to a folder that gets one folder for each batch.
     """
     ensure_utc(spark)
     messages = read_topic_stream(spark, topic, max_files_per_trigger, max_offsets_per_trigger)
@@ -74,7 +79,9 @@ def start_scoring(
             batch.where(F.col("reject_reason").isNotNull()).select(
                 *POSITION, F.col("msg_value").alias("raw_value"), F.col("reject_reason").alias("reason")),
             batch_id, out_dir)
-        score_batch(batch.where(F.col("reject_reason").isNull()).withColumn("clock_ts", clock_ts), batch_id, out_dir, rules, alert_topic)
+        score_batch(
+            batch.where(F.col("reject_reason").isNull()).withColumn("clock_ts", clock_ts), batch_id, out_dir, rules,
+            batch_target(alert_topic or f"{out_dir}/alert_topic", batch_id))
         batch.unpersist()
 
     return [_start(decoded.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint_dir}/scoring"), trigger)]
@@ -140,8 +147,9 @@ def start_archive(spark: SparkSession, topic: str, out_dir: str, checkpoint_dir:
     return _start(writer, trigger)
 
 
-def start_intake(spark: SparkSession, requests_path: str, out_dir: str, checkpoint_dir: str, trigger: dict = DEFAULT_TRIGGER, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Continuous intake: quarantine, receipts and published messages per batch."""
+def start_intake(spark: SparkSession, requests_path: str, out_dir: str, checkpoint_dir: str, trigger: dict = DEFAULT_TRIGGER, max_files_per_trigger: int | None = None, publish_to: str | None = None) -> StreamingQuery:
+    """Continuous intake: quarantine, receipts and published messages per batch.
+    ``publish_to`` is a Kafka topic or a folder that gets one folder for each batch."""
     ensure_utc(spark)
     requests = read_table_stream(spark, requests_path, PAYMENT_REQUESTS_SCHEMA, max_files_per_trigger)
     decoded = decode_requests(requests)
@@ -151,7 +159,7 @@ def start_intake(spark: SparkSession, requests_path: str, out_dir: str, checkpoi
         rejected_requests(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
         defaulted = fill_defaults(batch)
         receipts(defaulted).write.mode("overwrite").parquet(f"{out_dir}/receipts/batch={batch_id}")
-        write_messages(published_messages(defaulted), f"{out_dir}/published/batch={batch_id}")
+        write_messages(published_messages(defaulted), batch_target(publish_to or f"{out_dir}/published", batch_id))
         batch.unpersist()
 
     return _start(decoded.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint_dir}/intake"), trigger)

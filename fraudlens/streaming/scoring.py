@@ -41,9 +41,9 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/alerts").join(newest, [*UNIT, "batch"], "left_semi").drop("batch", "stretch")
 
 
-def score_batch(payments: DataFrame, batch_id: int, out_dir: str, rules: RuleSet, alert_topic: str | None) -> None:
-    """Score one micro-batch of valid payments, copies included. Running it again
-    for the same batch replaces what it wrote."""
+def score_batch(payments: DataFrame, batch_id: int, out_dir: str, rules: RuleSet, alert_target: str) -> None:
+    """Score one micro-batch of valid payments, copies included, and send new and
+    corrected alerts to ``alert_target``. Running it again for the same batch replaces what it wrote."""
     spark = payments.sparkSession
     micros = F.unix_micros("clock_ts")
     placed = payments.withColumn("stretch", _stretch(micros, rules)).select(
@@ -71,9 +71,7 @@ def score_batch(payments: DataFrame, batch_id: int, out_dir: str, rules: RuleSet
     fresh = spark.read.parquet(f"{out_dir}/alerts").where(F.col("batch") <= batch_id)
     said = fresh.where(F.col("batch") < batch_id).select("alertId", "reason").distinct()
     news = fresh.where(F.col("batch") == batch_id).join(said, ["alertId", "reason"], "left_anti")
-    write_messages(
-        news.select(F.lit(None).cast("string").alias("msg_key"), alert_json().alias("msg_value")),
-        alert_topic or f"{out_dir}/alert_topic/batch={batch_id}")
+    write_messages(news.select(F.lit(None).cast("string").alias("msg_key"), alert_json().alias("msg_value")), alert_target)
 
 
 def quarantine_batch(rejected: DataFrame, batch_id: int, out_dir: str) -> None:

@@ -30,7 +30,7 @@ def test_holdout_predictions_and_auc(spark, small_dir):
     archive = spark.read.parquet(f"{small_dir}/txn_archive.parquet")
     prepared = M.prepared_split(spark, archive, str(spark.sparkContext.getCheckpointDir()) + "/model-test")
     train = prepared.where("split = 'train'")
-    model = M.fit(train, train.count())
+    model = M.fit(train)
     scored = M.predictions(model, prepared.where("split = 'test'"))
     pdf = scored.select("amount", "label", "prediction", "p1", F.col("rawPrediction")).toPandas()
     assert ((pdf["amount"] > 5000) == (pdf["label"] == 1.0)).all()
@@ -66,3 +66,19 @@ def test_topic_scoring_follows_the_threshold(spark, small_dir):
     ).collect()[0]
     assert row["n"] == MO.decode_topic(spark, MO.topic_source(small_dir)).count()
     assert row["agree"] >= 0.98 and row["outside"] == 0
+
+
+def test_training_jobs_and_coefficients(spark, small_dir):
+    for job in (MO.fraud_model_training_job, MO.topic_to_model):
+        row = job(spark, small_dir).first()
+        assert row["total_rows"] == row["train_rows"] + row["test_rows"] and row["auc"] >= 0.99
+    assert [r["term"] for r in MO.logistic_model_fit(spark, small_dir).collect()] == [*M.FEATURE_NAMES, "intercept"]
+    preview = MO.prediction_preview(spark, small_dir).collect()
+    assert len(preview) == 10 and all(0 <= r["p1"] <= 1 for r in preview)
+
+
+def test_feature_vectors_hold_amount_and_codes(spark, small_dir):
+    frame = MO.training_frame(spark, small_dir)
+    want = M.assembler().transform(M.indexer().fit(frame).transform(frame)).select("id", "label", M.vector_to_array("features").alias("features"))
+    got = MO.feature_vectors(spark, small_dir)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
