@@ -102,7 +102,7 @@ def label_model(votes: np.ndarray, lexicons: int, rounds: int = 20) -> np.ndarra
     return likely
 
 
-def fit_linear(held: np.ndarray, target: np.ndarray, penalty: float = 2e-4, rounds: int = 400) -> tuple[np.ndarray, float]:
+def fit_linear(held: np.ndarray, target: np.ndarray, penalty: float = 5e-4, rounds: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels with an L1 penalty, by accelerated proximal steps."""
     x = np.hstack([held, np.ones((len(held), 1), np.float32)])
     along = np.ones(x.shape[1], np.float32)
