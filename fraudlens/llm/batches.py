@@ -31,10 +31,10 @@ def add_columns(
 
     ``compute`` takes one list of values per input and returns one sequence per
     field. ``keep`` names the columns of ``df`` to carry along (all by default);
-    one that has the name of a new column gives way to it.
+    one that has the name of a new column, in any case, gives way to it.
     """
-    made = {f.name for f in fields}
-    kept = [c for c in (df.columns if keep is None else keep) if c not in made]
+    made = {f.name.lower() for f in fields}
+    kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in made]
     given = [f"__input_{i}" for i in range(len(inputs))]
     data = df.select(*(df[f"`{c}`"] for c in kept), *(c.alias(n) for c, n in zip(inputs, given, strict=True)))
     schema = T.StructType([f for f in data.schema.fields if f.name not in given] + list(fields))

@@ -25,6 +25,8 @@ SAMPLE_PER_CLASS = 3000
 STEM_LENGTHS = (4, 5, 6)
 MAX_VOTERS = 64
 MAX_TERMS = 1500
+# Toxic texts that an entry of the lexicon must find for each clean text it is in.
+CLEAN_COST = 5
 # Correlations up to this are put down to chance.
 CHANCE = 0.2
 _WORD = re.compile(r"[^\W\d_]+")
@@ -41,9 +43,12 @@ PATTERNS = (
 
 
 def terms(text: str) -> set[str]:
-    """Words of a text and their stems, the first letters of longer words."""
+    """Words of a text and their stems, the first letters of longer words. A stem of
+    several words counts once more: where words are compounds, one alone may
+    begin like an insult by chance."""
     words = set(_WORD.findall(text.lower()))
-    return words.union(*({w[:n] + "-" for w in words if len(w) > n} for n in STEM_LENGTHS))
+    stems = Counter(w[:n] for n in STEM_LENGTHS for w in words if len(w) > n)
+    return words.union((s + "-" for s in stems), (s + "--" for s, n in stems.items() if n > 1))
 
 
 def find_terms(texts: list[str], labels: np.ndarray) -> tuple[list[str], np.ndarray]:
@@ -64,9 +69,9 @@ def find_terms(texts: list[str], labels: np.ndarray) -> tuple[list[str], np.ndar
 
 def lexicon_votes(held: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Votes of a small lexicon: again and again the term that is in most toxic
-    texts without one yet, less the clean texts it is in."""
+    texts without one yet, less ``CLEAN_COST`` for each clean text it is in."""
     open_, voters = labels.astype(np.float32), []
-    clean = held.T @ (1 - labels).astype(np.float32)
+    clean = CLEAN_COST * (held.T @ (1 - labels).astype(np.float32))
     while len(voters) < MAX_VOTERS and held.shape[1]:
         gain = held.T @ open_ - clean
         best = int(gain.argmax())
@@ -103,18 +108,20 @@ def label_model(votes: np.ndarray, lexicons: int, rounds: int = 20) -> np.ndarra
 
 
 def fit_linear(held: np.ndarray, target: np.ndarray, penalty: float = 5e-4, rounds: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels with an L1 penalty, by accelerated proximal steps."""
+    """Logistic regression on soft labels with an L1 penalty, by accelerated proximal
+    steps. Both classes weigh the same in total, however rare one is."""
     x = np.hstack([held, np.ones((len(held), 1), np.float32)])
+    toxic = (target / (2 * target.sum())).astype(np.float32)
+    weight = toxic + ((1 - target) / (2 * (1 - target).sum())).astype(np.float32)
     along = np.ones(x.shape[1], np.float32)
     for _ in range(20):  # towards the direction in which the loss bends most
-        along = x.T @ (x @ along)
+        along = x.T @ (weight * (x @ along))
         bend = np.linalg.norm(along)
         along /= bend
-    step = 3.6 * len(x) / bend
+    step = 3.6 / bend
     now = ahead = np.zeros(x.shape[1], np.float32)
-    target = target.astype(np.float32)
     for k in range(rounds):
-        slope = x.T @ (1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - target) / len(x)
+        slope = x.T @ (weight / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - toxic)
         new = ahead - np.float32(step) * slope
         new[:-1] = np.sign(new[:-1]) * np.maximum(np.abs(new[:-1]) - np.float32(step * penalty), 0)
         now, ahead = new, new + np.float32(k / (k + 3)) * (new - now)
@@ -130,10 +137,7 @@ class ToxicityModel:
     bias: float = -30.0
 
     def score(self, text: str | None) -> float:
-        words = set(_WORD.findall((text or "").lower()))
-        total = self.bias + sum(self.weights[w] for w in words & self.weights.keys())
-        for n in STEM_LENGTHS:
-            total += sum(self.weights.get(stem + "-", 0.0) for stem in {w[:n] for w in words if len(w) > n})
+        total = self.bias + sum(self.weights[t] for t in sorted(terms(text or "") & self.weights.keys()))
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
