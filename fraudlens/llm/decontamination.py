@@ -11,17 +11,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fraudlens.config import shared_dir
 from fraudlens.llm.batches import add_columns
 
 WINDOW_WORDS = 10
 # Benchmark bytes that one pass over the documents carries to every task. A
-# larger benchmark takes more passes.
+# larger benchmark takes more passes, each written to the checkpoint folder, so
+# that a task never holds the windows of two.
 PASS_BYTES = 32 << 20
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # Every byte as it is compared: A-Z in lower case, and a space for what parts words.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
 
+def _factors(size: int) -> np.ndarray:
+    """Factors of a window's words in its hash, the powers of an odd number."""
+    return np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(size)], np.uint64).view(np.int64)
+
+
+def _rows(windows: np.ndarray) -> np.ndarray:
+    """Each row as one value that can be sorted."""
+    return np.ascontiguousarray(windows).view(np.dtype((np.void, windows.shape[1] * windows.itemsize))).ravel()
+
+
 def split_words(text: bytes | None) -> list[bytes]:
     """Words of the lower-cased text: runs of digits, letters and non-ASCII characters."""
     return (text or b"").translate(_PLAIN).split()
@@ -29,38 +41,57 @@ def split_words(text: bytes | None) -> list[bytes]:
 
 class WindowSet:
     """The windows of benchmark items: each run of ``window_words`` words, or a
-    shorter item as a whole. Items without words have none."""
+    shorter item as a whole. Items without words have none.
+
+    A window is kept as its hash, its place in the joined items and its item,
+    sorted by hash: with the joined items 24 bytes for each word of the benchmark.
+    """
 
     def __init__(self, items: list[tuple[str | None, bytes | None]], window_words: int = WINDOW_WORDS):
         self.words: dict[bytes, int] = {}
-        found: dict[int, dict[bytes, set]] = defaultdict(lambda: defaultdict(set))
-        for item, text in items:
-            ids = np.array([self.words.setdefault(w, len(self.words) + 1) for w in split_words(text)], np.int64)
+        self.items = [item for item, _ in items]
+        texts, found, start = [np.empty(0, np.int32)], defaultdict(list), 0
+        for number, (_, text) in enumerate(items):
+            ids = np.array([self.words.setdefault(w, len(self.words) + 1) for w in split_words(text)], np.int32)
             if size := min(window_words, len(ids)):
-                for window in np.lib.stride_tricks.sliding_window_view(ids, size):
-                    found[size][window.tobytes()].add(item)
-        self.windows = {size: dict(w) for size, w in found.items()}
-        self.factors = {n: np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(n)], np.uint64).view(np.int64) for n in found}
-        self.hashes = {
-            n: np.sort(np.frombuffer(b"".join(w), np.int64).reshape(-1, n) @ self.factors[n]) for n, w in self.windows.items()}
+                windows = np.lib.stride_tricks.sliding_window_view(ids, size)
+                first = np.unique(_rows(windows), return_index=True)[1]  # one of each that the item repeats
+                found[size].append((windows[first] @ _factors(size), (first + start).astype(np.int64), np.full(len(first), number, np.int32)))
+            texts.append(ids)
+            start += len(ids)
+        self.text = np.concatenate(texts)
+        self.windows = {}
+        for size, parts in found.items():
+            hashes, places, numbers = map(np.concatenate, zip(*parts, strict=True))
+            order = np.argsort(hashes)
+            self.windows[size] = hashes[order], places[order], numbers[order]
 
     def search(self, words: list[bytes]) -> tuple[np.ndarray, set]:
         """Places of the words that lie in any window found, and its items."""
-        ids = np.fromiter(map(self.words.get, words, repeat(0)), np.int64, len(words))
+        ids = np.fromiter(map(self.words.get, words, repeat(0)), np.int32, len(words))
         hit, items = np.zeros(len(ids), bool), set()
         unknown = np.concatenate([[0], np.cumsum(ids == 0)])
-        for size, windows in self.windows.items():
+        for size, (table, places, numbers) in self.windows.items():
             # A window can only match where every word occurs in the benchmark.
             at = np.flatnonzero(unknown[size:] == unknown[:-size]) if len(ids) >= size else ()
             if not len(at):
                 continue
-            runs = np.lib.stride_tricks.sliding_window_view(ids, size)[at]
-            hashes, table = runs @ self.factors[size], self.hashes[size]
+            hashes = np.lib.stride_tricks.sliding_window_view(ids, size)[at] @ _factors(size)
             same = table[np.minimum(np.searchsorted(table, hashes), len(table) - 1)] == hashes
-            for start, run in zip(at[same].tolist(), runs[same], strict=True):
-                if (of := windows.get(run.tobytes())) is not None:  # equal hashes may differ in words
-                    hit[start:start + size] = True
-                    items |= of
+            if not same.any():
+                continue
+            at = at[same]
+            runs = np.lib.stride_tricks.sliding_window_view(ids, size)[at]
+            first, back = np.unique(_rows(runs), return_index=True, return_inverse=True)[1:]
+            known = np.lib.stride_tricks.sliding_window_view(self.text, size)
+            real = np.zeros(len(first), bool)
+            for i, (run, value) in enumerate(zip(runs[first], hashes[same][first], strict=True)):
+                alike = slice(np.searchsorted(table, value), np.searchsorted(table, value, "right"))
+                equal = (known[places[alike]] == run).all(axis=1)  # equal hashes may differ in words
+                real[i] = equal.any()
+                items.update(self.items[n] for n in numbers[alike][equal].tolist())
+            for start in at[real[back]].tolist():
+                hit[start:start + size] = True
         return np.flatnonzero(hit), items
 
 
@@ -96,6 +127,9 @@ def find_benchmark_words(
 
         inputs = [F.col("text").cast("binary"), F.col("hit_words"), F.col("item_ids")]
         found = add_columns(found, inputs, search, fields, keep if i == passes - 1 else None)
+        if i < passes - 1:
+            shared_dir(docs.sparkSession)
+            found = found.checkpoint()
     return found
 
 
