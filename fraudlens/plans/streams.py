@@ -74,4 +74,4 @@ def tumbling_window_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     out, ck = _dirs(spark, "tumbling-stream")
     ensure_utc(spark)
     S.run_to_end([S.start_tumbling_totals(spark, topic_source(base), out, ck, trigger=S.BACKFILL_TRIGGER)])
-    return spark.read.parquet(out)
+    return S.read_tumbling_totals(spark, out)

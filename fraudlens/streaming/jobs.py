@@ -20,6 +20,7 @@ from fraudlens.operators.decode import decode_alerts, decode_archive_records, de
 from fraudlens.operators.intake import decode_requests, fill_defaults, receipts, rejected_requests
 from fraudlens.plans.alerts import ALERT_ROW
 from fraudlens.plans.intake import published_messages
+from fraudlens.plans.transactions import tumbling_totals
 from fraudlens.sources.sinks import write_messages
 from fraudlens.sources.tables import PAYMENT_REQUESTS_SCHEMA, read_table_stream, read_topic_stream
 from fraudlens.streaming.scoring import quarantine_batch, score_batch
@@ -165,18 +166,23 @@ def start_intake(spark: SparkSession, requests_path: str, out_dir: str, checkpoi
     return _start(decoded.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint_dir}/intake"), trigger)
 
 
-def start_tumbling_totals(spark: SparkSession, topic: str, out_dir: str, checkpoint_dir: str, trigger: dict = DEFAULT_TRIGGER, delay: str = "2 minutes") -> StreamingQuery:
-    """One-minute per-user totals, each window emitted once the watermark passes it."""
+def start_tumbling_totals(spark: SparkSession, topic: str, out_dir: str, checkpoint_dir: str, trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
+    """One-minute per-user totals, whatever the order of arrival: each batch adds
+    the sums of its own payments, and :func:`read_tumbling_totals` adds them up."""
     ensure_utc(spark)
     msgs = one_per_message(read_topic_stream(spark, topic), topic)
     valid = decode_transactions(msgs.select(*POSITION, "arrival_ts", "msg_value")).where(F.col("reject_reason").isNull())
-    totals = valid.withWatermark("arrival_ts", delay).groupBy("userId", F.window("arrival_ts", "1 minute").alias("w")).agg(
-        F.sum("amount").cast("decimal(28,2)").alias("window_total"), F.count(F.lit(1)).alias("txn_count")
-    ).select("userId", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "window_total", "txn_count")
-    writer = totals.writeStream.outputMode("append").format("parquet").option("path", out_dir).option(
-        "checkpointLocation", f"{checkpoint_dir}/tumbling"
-    )
-    return _start(writer, trigger)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        tumbling_totals(batch).write.mode("overwrite").parquet(f"{out_dir}/sums/batch={batch_id}")
+
+    return _start(valid.writeStream.foreachBatch(add).option("checkpointLocation", f"{checkpoint_dir}/tumbling-sums"), trigger)
+
+
+def read_tumbling_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The totals as they stand; late payments still raise those of earlier minutes."""
+    return read_batches(spark, f"{out_dir}/sums").groupBy("userId", "window_start", "window_end").agg(
+        F.sum("window_total").cast("decimal(28,2)").alias("window_total"), F.sum("txn_count").alias("txn_count"))
 
 
 def run_to_end(queries: list[StreamingQuery]) -> None:

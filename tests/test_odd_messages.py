@@ -82,5 +82,5 @@ def test_tumbling_stream_totals(spark, tmp_path):
     topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
     spark.createDataFrame(rows + rows[:2], TOPIC_SCHEMA).write.parquet(topic)
     jobs.run_to_end([jobs.start_tumbling_totals(spark, topic, out, str(tmp_path / "ck"), jobs.BACKFILL_TRIGGER)])
-    got = sorted((r["window_start"], float(r["window_total"]), r["txn_count"]) for r in spark.read.parquet(out).collect())
-    assert got == [(at, 7.5, 3), (at + dt.timedelta(minutes=1), 7.5, 3)]
+    got = sorted((r["window_start"], float(r["window_total"]), r["txn_count"]) for r in jobs.read_tumbling_totals(spark, out).collect())
+    assert got == [(at, 7.5, 3), (at + dt.timedelta(minutes=1), 7.5, 3), (at + dt.timedelta(hours=1), 1.0, 1)]

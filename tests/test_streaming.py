@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.operators.rules import ALERT_COLUMNS
-from fraudlens.plans.transactions import POSITION, detector_alerts, rejected_messages
+from fraudlens.plans.transactions import POSITION, decode_topic, detector_alerts, rejected_messages, tumbling_totals
 from fraudlens.sources.tables import TOPIC_SCHEMA, read_topic
 from fraudlens.streaming import jobs as S
 from fraudlens.streaming.scoring import read_alerts
@@ -73,11 +73,15 @@ def test_lagging_partition_loses_nothing(spark, tmp_path, behind):
         spark.createDataFrame(batch, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(live)
         S.run_to_end([
             *S.start_scoring(spark, live, out, ck, trigger=S.BACKFILL_TRIGGER),
-            S.start_archive(spark, live, f"{out}/archive", ck, trigger=S.BACKFILL_TRIGGER)])
+            S.start_archive(spark, live, f"{out}/archive", ck, trigger=S.BACKFILL_TRIGGER),
+            S.start_tumbling_totals(spark, live, f"{out}/totals", ck, trigger=S.BACKFILL_TRIGGER)])
     want = detector_alerts(spark, live)
     assert want.count() > 3
     same(read_alerts(spark, out).select(*POSITION, *ALERT_COLUMNS), want)
     assert spark.read.parquet(f"{out}/archive").count() == 23
+    totals = S.read_tumbling_totals(spark, f"{out}/totals")
+    same(totals, tumbling_totals(decode_topic(spark, live)))
+    assert totals.agg(F.sum("txn_count")).first()[0] == 23
 
 
 def test_streaming_jobs_equal_their_batch_results(spark, small_dir):
