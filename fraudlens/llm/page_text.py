@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -29,13 +30,23 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr input meta link".split())
 _SECTIONS = frozenset("article aside body dialog div fieldset footer form header main menu nav ol section table ul".split())
-_BESIDE = frozenset("nav footer aside form dialog menu fieldset".split())
+_BESIDE = frozenset("nav footer aside dialog menu fieldset".split())
+_ATTRIBUTE = re.compile(r"""(?<![^\s"'])([^\s"'=]++)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"']++)""")
 _MAIN = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:main|article|post-body|entry-content)\b""", re.I)
-_BESIDE_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*(?:"[^"]*|'[^']*|\S*)(?<![a-z])(?:nav|navigation|navbar|menu|footer|sidebar|aside|ads?|advert\w*|banner|"""
-    r"promo\w*|sponsor\w*|cookies?|consent|notice|popup|modal|comments?|replies|related|share|sharing|social|newsletter|"
-    r"subscribe|signup|breadcrumbs?|widget|toolbar|login|search|copyright|complementary|contentinfo)(?![a-z])", re.I)
-_HEADER_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:header|masthead)\b""", re.I)
+# A name counts when it consists of these words and of words for any box: site-footer does, has-sidebar does not.
+_PAGE_PARTS = frozenset("nav navigation navbar menu sidebar aside complementary".split())
+_COMMENT = frozenset(["comment", "reply"])  # readers' comments are often marked as articles
+_BESIDE_WORDS = _PAGE_PARTS | _COMMENT | frozenset(
+    "comments replies footer ad ads banner cookie cookies consent notice popup modal related share sharing social newsletter subscribe signup "
+    "breadcrumb breadcrumbs widget widgets toolbar login search copyright contentinfo".split())
+_BESIDE_STEMS = ("advert", "promo", "sponsor")
+_HEADER_WORDS = frozenset("header masthead".split())
+_BOX_WORDS = frozenset(
+    "site page post posts entry blog user top bottom left right main primary secondary global mobile desktop list item items box bar "
+    "area wrap wrapper container section block inner outer body text title link links button buttons icon icons form panel group "
+    "row col column slot unit div this google articles stories news".split())
+# What shows that a form holds the page and is not one to fill in.
+_IN_PAGE_FORMS = frozenset("main article nav aside h1 part".split())
 
 ORDINARY, MAIN, BESIDE = 0, 1, 2
 
@@ -46,19 +57,28 @@ class Block(NamedTuple):
     place: int
 
 
+class _Section(NamedTuple):
+    tag: str
+    attributes: str
+    around: int
+    holds: set[str]
+
+
 def page_blocks(page: str | None) -> list[Block]:
     """The page's text between block-level tags, in order, white space made single:
     each with its number of linked words and its place (inside the main
-    part, inside something beside it, or neither). Broken markup is read as far
-    as it goes: what is never closed reaches to the end of what holds it."""
+    part, inside something beside it, or neither). What holds the main part is not
+    beside it, whatever its name. Broken markup is read as far as it goes: what is
+    never closed reaches to the end of what holds it."""
     page = page or ""
     blocks, pieces, linked, links, at = [], [], 0, 0, 0
-    open_: list[tuple[str, int]] = [("", ORDINARY)]
+    sections = [_Section("", "", 0, set())]
+    open_ = [0]
 
     def close_block() -> None:
         nonlocal pieces, linked
         if text := " ".join("".join(pieces).split()):
-            blocks.append(Block(text, linked, open_[-1][1]))
+            blocks.append(Block(text, linked, open_[-1]))
         pieces, linked = [], 0
 
     for markup in _MARKUP.finditer(page):
@@ -76,25 +96,73 @@ def page_blocks(page: str | None) -> list[Block]:
         close_block()
         links = 0
         if tag not in _SECTIONS:
+            if tag == "h1":
+                sections[open_[-1]].holds.add(tag)
             continue
         if markup["end"]:
-            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag), None)
+            depth = next((i for i in range(len(open_) - 1, 0, -1) if sections[open_[i]].tag == tag), None)
             if depth:
                 del open_[depth:]
         else:
-            open_.append((tag, _place(tag, markup["attributes"], open_[-1][1])))
+            sections.append(_Section(tag, markup["attributes"] or "", open_[-1], set()))
+            open_.append(len(sections) - 1)
     if at < len(page):
         pieces.append(html.unescape(page[at:]))
     close_block()
-    return blocks
-
-
-def _place(tag: str, attributes: str, around: int) -> int:
-    if around == BESIDE or tag in _BESIDE or attributes and _BESIDE_NAMES.search(attributes):
+    for section in reversed(sections[1:]):
+        around = sections[section.around].holds
+        around |= section.holds
+        around.add("comment" if section.tag == "article" and _names(section.attributes) & _COMMENT else section.tag)
+        if _names(section.attributes) & _PAGE_PARTS:
+            around.add("part")
+    places = _places(sections, frozenset(["main"]))
+    if all(places[b.place] == BESIDE or 2 * b.linked >= len(b.text.split()) for b in blocks):
+        # Nothing but links is left: a name has set the whole page aside.
+        places = _places(sections, frozenset(["main", "article"]))
+    return [b._replace(place=places[b.place]) for b in blocks]
+
+
+@lru_cache(4096)
+def _names(attributes: str) -> frozenset[str]:
+    """The telling words of the class names, id and role."""
+    found = set()
+    for key, value in _ATTRIBUTE.findall(attributes):
+        if key.lower() not in ("class", "id", "role"):
+            continue
+        for name in value.strip("\"'").lower().split():
+            words = re.findall(r"[^\W\d_]{2,}", name.removesuffix("-content"))
+            telling = {w for w in words if w not in _BOX_WORDS}
+            # A search-page is a page.
+            if words[-1:] != ["page"] and all(w in _BESIDE_WORDS or w in _HEADER_WORDS or w.startswith(_BESIDE_STEMS) for w in telling):
+                found |= telling
+    return frozenset(found)
+
+
+def _places(sections: list[_Section], lifting: frozenset[str]) -> list[int]:
+    """The place of each section. One that holds a tag of ``lifting`` is not set aside for its name."""
+    places = [ORDINARY]
+    for section in sections[1:]:
+        places.append(_place(section, places[section.around], lifting))
+    return places
+
+
+def _place(section: _Section, around: int, lifting: frozenset[str]) -> int:
+    tag, attributes, _, holds = section
+    if tag == "main":
+        return MAIN
+    names = _names(attributes)
+    if around == BESIDE or tag == "article" and names & _COMMENT:
         return BESIDE
-    if around == ORDINARY and (tag == "header" or attributes and _HEADER_NAMES.search(attributes)):
-        return BESIDE  # inside an article a header holds its heading
-    return MAIN if around == MAIN or tag in ("article", "main") or attributes and _MAIN.search(attributes) else ORDINARY
+    if tag == "article":
+        return MAIN
+    if tag != "body" and "main" not in holds:
+        if tag in _BESIDE or tag == "form" and not holds & _IN_PAGE_FORMS:
+            return BESIDE
+        if names - _HEADER_WORDS and not holds & lifting:
+            return BESIDE
+        if around == ORDINARY and (tag == "header" or names & _HEADER_WORDS) and not holds & lifting:
+            return BESIDE  # inside an article a header holds its heading
+    return MAIN if around == MAIN or _MAIN.search(attributes) else ORDINARY
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:

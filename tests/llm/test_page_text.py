@@ -33,6 +33,27 @@ def test_unclosed_article_and_cut_page():
     assert main_text(ARTICLE.split("<b>")[0], TREE) == "Café & bar\n\nOne"
 
 
+TEXT = "The bridge was closed for repairs on Monday and will open again in the spring, the town said."
+LAYOUTS = [
+    "<body class='has-sidebar'>{}</body>", "<body class='search'>{}</body>", "<div class='page with-comments no-ads has-header'>{}</div>",
+    "<form id='form1'>{}</form>", "<div class='login-page'>{}</div>"]
+PARTS = ["<article class='post has-comments'>{}</article>", "<article id='cookies'>{}</article>", "<main class='search'>{}</main>"]
+
+
+@pytest.mark.parametrize(("wrapper", "part"), [
+    *((w, p) for w in [*LAYOUTS, "<div class='sidebar'>{}</div>", "<div id='search'>{}</div>"] for p in PARTS), *((w, "<div>{}</div>") for w in LAYOUTS)])
+def test_names_of_wrappers_do_not_hide_the_page(wrapper, part):
+    page = wrapper.format(f"<nav><a href='/'>Home</a></nav>{part.format(f'<h1>Bridge closed</h1><p>{TEXT}</p>')}<footer>The town</footer>")
+    assert main_text(page, TREE) == f"Bridge closed\n\n{TEXT}"
+
+
+@pytest.mark.parametrize("name", ["comments", "comment-list", "site-footer", "c-sidebar", "related-content", "ad-300x250", "promobox"])
+def test_articles_beside_the_text_stay_out(name):
+    beside = f"<div class='{name}'><article class='comment'><p>{TEXT} I doubt it.</p></article><article><p>{TEXT} So do I.</p></article></div>"
+    assert main_text(f"<div><p>{TEXT}</p></div>{beside}", TREE) == TEXT
+    assert main_text(f"<article><p>{TEXT}</p></article>{beside}", TREE) == TEXT
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None, "old"), (None, None, "", None), (3, "u", ARTICLE, None), (3, "u", ARTICLE, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
