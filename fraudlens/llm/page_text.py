@@ -23,12 +23,17 @@ from fraudlens.llm.labelled_pages import LABELLED_PAGES
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     # Elements whose content is never shown as text.
-    r"|<(script|style|title|noscript|template|iframe|object|svg|math|select|textarea|button)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<(script|style|title|noscript|template|iframe|object|select|textarea|button)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    # These can also close themselves. An annotation repeats a formula in another notation.
+    r"|<(svg|annotation-xml|annotation)\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>(?:(?<=/>)|.*?(?:</\2\s*+>|\Z))"
     r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[a-z/!?][^>]*+(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr input meta link".split())
+    "strike strong sub sup time tt u var wbr input meta link math".split())
+_FORMULA = frozenset(
+    "maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt "
+    "mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 _SECTIONS = frozenset("article aside body dialog div fieldset footer form header main menu nav ol section table ul".split())
 _BESIDE = frozenset("nav footer aside dialog menu fieldset".split())
 _ATTRIBUTE = re.compile(r"""(?<![^\s"'])([^\s"'=]++)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"']++)""")
@@ -89,9 +94,9 @@ def page_blocks(page: str | None) -> list[Block]:
         tag = (markup["tag"] or "").lower()
         if tag == "a":
             links = 0 if markup["end"] else 1
-        elif tag == "br":
+        elif tag == "br" or tag in _FORMULA and not markup["end"]:
             pieces.append(" ")
-        if not tag or tag in _INLINE:
+        if not tag or tag in _INLINE or tag in _FORMULA:
             continue
         close_block()
         links = 0

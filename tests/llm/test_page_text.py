@@ -54,6 +54,14 @@ def test_articles_beside_the_text_stay_out(name):
     assert main_text(f"<article><p>{TEXT}</p></article>{beside}", TREE) == TEXT
 
 
+@pytest.mark.parametrize(("markup", "text"), [
+    ("<svg class='i' title='a > b'/>", ""), ("<svg><text>no</text></svg>", ""), ("<math/>", ""),
+    ("<math display='block'><semantics><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation encoding='tex'>\\frac12</annotation></semantics></math>", "1 2 ")])
+def test_drawings_and_formulas(markup, text):
+    page = f"<nav><a href='/'>Home</a></nav><article><p>{TEXT} Half is {markup} here.</p><p>{TEXT}</p></article><footer>The town</footer>"
+    assert main_text(page, TREE) == f"{TEXT} Half is {text}here.\n\n{TEXT}"
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None, "old"), (None, None, "", None), (3, "u", ARTICLE, None), (3, "u", ARTICLE, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
