@@ -52,10 +52,11 @@ def terms(text: str) -> set[str]:
 
 
 def find_terms(texts: list[str], labels: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """Terms far commoner in toxic texts, and which texts hold them (a row per text)."""
+    """Terms far commoner in toxic texts, and which texts hold them (a row per text).
+    They occur in more than one toxic text; how many it takes follows from the
+    smoothed share alone, whatever the size of the sample."""
     toxic = Counter(t for text, y in zip(texts, labels, strict=True) if y for t in terms(text))
-    least = 2 if labels.sum() < 500 else 4
-    toxic = {t: n for t, n in toxic.items() if n >= least}
+    toxic = {t: n for t, n in toxic.items() if n > 1}
     clean = Counter(t for text, y in zip(texts, labels, strict=True) if not y for t in terms(text) if t in toxic)
     odds = len(labels) / max(1, labels.sum()) - 1
     share = {t: n / (n + (clean[t] + 0.5) / odds) for t, n in toxic.items()}
