@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import byte_pair, decontamination, embedding_links, page_text, quality, sharding, simhash, toxicity
+from fraudlens.llm import (
+    byte_pair, decontamination, embedding_links, hard_negatives, page_text, quality, quality_rules, sharding, simhash,
+    source_divergence, toxicity)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -80,3 +82,23 @@ def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = page_text.extract_main_text(_table(spark, sf_dir, "pages"), keep=["page_id", "url"])
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rule statistics of every document and whether they let it stay."""
+    judged = quality_rules.judge_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"), keep=["doc_id"])
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def source_term_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return source_divergence.source_divergence(_table(spark, sf_dir, "documents"))
+
+
+def hard_negatives_of_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for one vector in a hundred. One vector in seven has its label moved on by
+    one, so that near vectors of other labels exist to be found."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
