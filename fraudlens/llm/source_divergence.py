@@ -53,31 +53,38 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from counted()
 
 
-def _share(uses: str, total: str) -> Column:
+def _share(uses: str, total: str) -> str:
     """A term's share of all uses in billionths, smoothed by one; exact for counts of any size."""
-    return F.expr(f"1 + (cast({uses} + 1 AS decimal(20,0)) * {UNIT}) div cast({total} AS decimal(20,0))")
+    return f"(1 + (cast({uses} + 1 AS decimal(20,0)) * {UNIT}) div cast({total} AS decimal(20,0)))"
 
 
 def _distance(p: str, q: str) -> str:
-    return f"(({p}) - ({q})) * (({p}) - ({q})) div ({q})"
+    return f"(({p} - {q}) * ({p} - {q}) div {q})"
 
 
 def _kept_terms(counted: DataFrame, min_docs: int) -> DataFrame:
-    """Uses of the kept terms of each language, for each source that has them. Terms are named by
-    their digest; where several share one, ``spelling`` tells them apart."""
-    terms = counted.where("term is not null")
-    sums = [F.sum("docs").alias("docs"), F.sum("uses").alias("uses")]
-    by_digest = terms.groupBy("lang", "source", "digest").agg(*sums)
-    # A digest has at least the documents of each of its terms, so none is lost here.
-    common = by_digest.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).select("lang", "digest")
-    spelled = terms.join(common, ["lang", "digest"], "left_semi").groupBy("lang", "digest").agg(
-        (F.min("term") != F.max("term")).alias("shared")).checkpoint()
-    alone = by_digest.join(spelled.where("not shared"), ["lang", "digest"], "left_semi").withColumn("spelling", F.lit(""))
-    split = terms.join(spelled.where("shared"), ["lang", "digest"], "left_semi").groupBy(
-        "lang", "source", "digest", F.col("term").alias("spelling")).agg(*sums)
-    return alone.unionByName(split).withColumn("all_docs", F.sum("docs").over(Window.partitionBy("lang", "digest", "spelling"))).where(
-        F.col("all_docs") >= min_docs).withColumn(
-        "lang_uses", F.sum("uses").over(Window.partitionBy("lang", "digest", "spelling"))).drop("docs", "all_docs")
+    """One row for each kept term of a language, with its uses by source. A term is named by its digest;
+    where several share one, ``spelling`` tells them apart."""
+
+    def by_source(terms: DataFrame, *key: str) -> DataFrame:
+        # One exchange serves both sums. A task sends one row at most for a term and source.
+        used = terms.select(*key, "source", "docs", "uses").repartition(*key[:2]).groupBy(*key, "source").agg(
+            F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
+        return used.groupBy(*key).agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "uses")).alias("used")).where(
+            F.col("docs") >= min_docs).drop("docs")
+
+    # A digest is in at least the documents of each of its terms, so none is lost here.
+    common = by_source(counted, "lang", "digest")
+    spelled = _spellings(counted).where("first_term <> last_term").select("lang", "digest").checkpoint()
+    alone = common.join(spelled, ["lang", "digest"], "left_anti").withColumn("spelling", F.lit(""))
+    apart = by_source(counted.join(spelled, ["lang", "digest"], "left_semi").withColumn("spelling", F.col("term")), "lang", "digest", "spelling")
+    return alone.unionByName(apart)
+
+
+def _spellings(counted: DataFrame) -> DataFrame:
+    """The first and last term of each digest; they differ where terms share it."""
+    return counted.select("lang", "digest", "term").distinct().groupBy("lang", "digest").agg(
+        F.min("term").alias("first_term"), F.max("term").alias("last_term"))
 
 
 def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TOP_TERMS, digest: Column | None = None) -> DataFrame:
@@ -98,57 +105,64 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     spark = docs.sparkSession
     folder = run_dir(spark, "terms")
     read = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counted = read.mapInArrow(count_terms, "lang string, source string, term string, docs long, uses long")
-    counted.withColumn("digest", F.xxhash64("term") if digest is None else digest).write.parquet(folder)
-    counted = spark.read.parquet(folder)
-    kept = _kept_terms(counted, min_docs).checkpoint()
-
-    key = ["lang", "digest", "spelling"]
-    vocabulary = kept.select(*key, "lang_uses").distinct().groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_uses").alias("lang_total"))
-    totals = kept.groupBy("lang", "source").agg(F.sum("uses").alias("total"))
-    groups = counted.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(vocabulary, "lang", "left").select(
-        "lang", "source", F.coalesce("terms", F.lit(0)).alias("terms"), (F.coalesce("total", F.lit(0)) + F.col("terms")).alias("total"),
-        (F.col("lang_total") + F.col("terms")).alias("lang_total"),
-    ).withColumn("unused", F.when(F.col("terms") > 0, _share("0", "total"))).checkpoint()
-    shares = kept.join(groups, ["lang", "source"]).select(
-        "source", *key, "unused", _share("uses", "total").alias("p"), _share("lang_uses", "lang_total").alias("q"))
-
-    return _pairs(groups, shares, key).union(_leading_terms(counted, shares, top_terms))
-
-
-def _pairs(groups: DataFrame, shares: DataFrame, key: list[str]) -> DataFrame:
+    read.mapInArrow(count_terms, "lang string, source string, term string, docs long, uses long").write.parquet(f"{folder}/counted")
+    counted = spark.read.parquet(f"{folder}/counted")
+    sources = counted.select("lang", "source").distinct()
+    counted = counted.where("term is not null").withColumn("digest", F.xxhash64("term") if digest is None else digest)
+    _kept_terms(counted, min_docs).write.parquet(f"{folder}/kept")
+    kept = spark.read.parquet(f"{folder}/kept")
+
+    # How often each number of uses occurs: few rows, on which all that follows is reckoned.
+    levels = kept.select("lang", F.inline("used")).groupBy("lang", "source", "uses").agg(F.count("*").alias("n"))
+    totals = levels.groupBy("lang", "source").agg(F.sum(F.col("n") * F.col("uses")).alias("uses"))
+    vocabulary = kept.groupBy("lang").agg(F.count("*").alias("terms"))
+    sources = sources.join(totals, ["lang", "source"], "left").join(vocabulary, "lang", "left").select(
+        "lang", "source", F.coalesce("terms", F.lit(0)).alias("terms"), (F.coalesce("uses", F.lit(0)) + F.col("terms")).alias("total")).checkpoint()
+    return _pairs(sources, kept, levels).union(_leading_terms(sources, kept, counted, top_terms))
+
+
+def _pairs(sources: DataFrame, kept: DataFrame, levels: DataFrame) -> DataFrame:
     """Distances between all sources of a language, which are as many as the result has rows.
 
-    Most terms are missing in most sources. So every term first counts as unused by both; what it adds when one source
-    uses it comes from how often each share occurs there, and only terms that both use are matched."""
-    other = groups.select("lang", F.col("source").alias("item"), F.col("unused").alias("item_unused"))
-    pairs = groups.join(other, "lang").where("source <> item")
-    nothing = _distance("unused", "item_unused")
-    base = pairs.select("lang", "source", "item", F.expr(f"coalesce(terms * ({nothing}), 0)").alias("value"))
-
-    levels = shares.groupBy("lang", "source", "p").agg(F.count("*").alias("n"))
-    ends = pairs.select("lang", "source", "item", "unused", "item_unused")
-    here = ends.join(levels, ["lang", "source"]).selectExpr(
-        "lang", "source", "item", f"n * ({_distance('p', 'item_unused')} - {nothing}) AS value")
-    there = ends.join(levels.withColumnRenamed("source", "item"), ["lang", "item"]).selectExpr(
-        "lang", "source", "item", f"n * ({_distance('unused', 'p')} - {nothing}) AS value")
-    theirs = shares.select(*key, F.col("source").alias("item"), F.col("unused").alias("item_unused"), F.col("p").alias("item_p"))
-    both = shares.join(theirs, key).where("source <> item").selectExpr(
-        "lang", "source", "item",
-        f"{_distance('p', 'item_p')} - {_distance('p', 'item_unused')} - {_distance('unused', 'item_p')} + {nothing} AS value")
+    Every term first counts as unused by both sources. What it adds when one of them uses it comes from ``levels``;
+    what it adds when both do, from how often each two numbers of uses meet."""
+    others = sources.select("lang", F.col("source").alias("item"), F.col("total").alias("item_total"))
+    pairs = sources.join(others, "lang").where("source <> item")
+
+    def added(rows: DataFrame, value: str) -> DataFrame:
+        shares = {"p": _share("uses", "total"), "q": _share("item_uses", "item_total"), "p0": _share("0", "total"), "q0": _share("0", "item_total")}
+        return rows.select("*", *(F.expr(e).alias(n) for n, e in shares.items())).select(
+            "lang", "source", "item", F.expr(f"n * ({value})").alias("value"))
+
+    unused = _distance("p0", "q0")
+    base = added(pairs.where("terms > 0").selectExpr("*", "terms AS n", "0 AS uses", "0 AS item_uses"), unused)
+    here = added(pairs.join(levels, ["lang", "source"]).withColumn("item_uses", F.lit(0)), f"{_distance('p', 'q0')} - {unused}")
+    there = added(
+        pairs.join(levels.select("lang", F.col("source").alias("item"), F.col("uses").alias("item_uses"), "n"), ["lang", "item"]).withColumn(
+            "uses", F.lit(0)), f"{_distance('p0', 'q')} - {unused}")
+    met = kept.select("lang", "used", F.posexplode("used").alias("at", "one")).select(
+        "lang", F.col("one.source").alias("source"), F.col("one.uses").alias("uses"),
+        F.explode(F.expr("slice(used, at + 2, size(used))")).alias("two")).groupBy(
+        "lang", "source", "uses", F.col("two.source").alias("item"), F.col("two.uses").alias("item_uses")).agg(F.count("*").alias("n"))
+    met = met.union(met.select("lang", "item", "item_uses", "source", "uses", "n"))
+    both = added(
+        pairs.join(met, ["lang", "source", "item"]), f"{_distance('p', 'q')} - {_distance('p', 'q0')} - {_distance('p0', 'q')} + {unused}")
     summed = base.union(here).union(there).union(both).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    return summed.select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(order).alias("rank"))
+    return pairs.join(summed, ["lang", "source", "item"], "left").withColumn("value", F.coalesce("value", F.lit(0))).select(
+        "lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(order).alias("rank"))
 
 
-def _leading_terms(counted: DataFrame, shares: DataFrame, top_terms: int) -> DataFrame:
+def _leading_terms(sources: DataFrame, kept: DataFrame, counted: DataFrame, top_terms: int) -> DataFrame:
     """The terms that lead each source. Only those that can be among the first get their text back."""
     group = Window.partitionBy("lang", "source")
-    above = shares.where("p > q").select("lang", "source", "digest", "spelling", F.expr(_distance("p", "q")).alias("value"))
+    lang_totals = sources.groupBy("lang").agg((F.sum(F.col("total") - F.col("terms")) + F.first("terms")).alias("lang_total"))
+    shares = kept.withColumn("lang_uses", F.expr("aggregate(used, 0L, (sum, u) -> sum + u.uses)")).join(lang_totals, "lang").select(
+        "lang", "digest", "spelling", F.expr(_share("lang_uses", "lang_total")).alias("q"), F.inline("used"))
+    above = shares.join(sources, ["lang", "source"]).withColumn("p", F.expr(_share("uses", "total"))).where("p > q").select(
+        "lang", "source", "digest", "spelling", F.expr(_distance("p", "q")).alias("value"))
     leading = above.withColumn("place", F.rank().over(group.orderBy(F.desc("value")))).where(F.col("place") <= top_terms)
-    texts = counted.join(leading.where("spelling = ''").select("lang", "digest"), ["lang", "digest"], "left_semi").groupBy(
-        "lang", "digest").agg(F.min("term").alias("term"))
-    named = leading.join(texts, ["lang", "digest"], "left").withColumn(
-        "item", F.when(F.col("spelling") == "", F.col("term")).otherwise(F.col("spelling")))
+    named = leading.join(_spellings(counted), ["lang", "digest"]).withColumn(
+        "item", F.when(F.col("spelling") == "", F.col("first_term")).otherwise(F.col("spelling")))
     ranked = named.withColumn("rank", F.row_number().over(group.orderBy(F.desc("value"), "item"))).where(F.col("rank") <= top_terms)
     return ranked.select("lang", "source", F.lit("term").alias("part"), "item", "value", "rank")
