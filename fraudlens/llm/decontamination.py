@@ -142,9 +142,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.size("hit_words") > 0).alias("contaminated"))
 
 
+def _own_names(docs: DataFrame) -> list[str]:
+    """Names for the columns of ``docs`` that do not clash with those of :func:`find_benchmark_words`."""
+    return [f"__own_{i}" if c.lower() in ("n_words", "hit_words", "item_ids") else c for i, c in enumerate(docs.columns)]
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold any benchmark window."""
-    return find_benchmark_words(docs, benchmark).where(F.size("hit_words") == 0).select(docs.columns)
+    """``docs``, all its columns as they are, without the documents that hold any benchmark window."""
+    own = _own_names(docs)
+    clean = find_benchmark_words(docs.toDF(*own), benchmark).where(F.size("hit_words") == 0)
+    return clean.select(*(F.col(f"`{c}`") for c in own)).toDF(*docs.columns)
 
 
 def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -155,9 +162,10 @@ def remove_benchmark_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return ([_without(text, places) if places else text.decode() if text is not None else None
                  for text, places in zip(texts, hits, strict=True)],)
 
-    found = find_benchmark_words(docs, benchmark)
+    own = _own_names(docs)
+    found = find_benchmark_words(docs.toDF(*own), benchmark)
     clean = add_columns(found, [F.col("text").cast("binary"), F.col("hit_words")], cut, [T.StructField("text", T.StringType())])
-    return clean.select(docs.columns)
+    return clean.select(*(F.col(f"`{c}`") for c in own)).toDF(*docs.columns)
 
 
 def _without(text: bytes, places: list[int]) -> str:

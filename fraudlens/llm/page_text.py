@@ -20,13 +20,15 @@ from pyspark.sql import types as T
 from fraudlens.llm.batches import add_columns
 from fraudlens.llm.labelled_pages import LABELLED_PAGES
 
+# Quotes hold a value together only right after an equals sign; elsewhere they are plain characters.
+_INSIDE = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     # Elements whose content is never shown as text.
     r"|<(script|style|title|noscript|template|iframe|object|select|textarea|button)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     # These can also close themselves. An annotation repeats a formula in another notation.
-    r"|<(svg|annotation-xml|annotation)\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>(?:(?<=/>)|.*?(?:</\2\s*+>|\Z))"
-    r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<(svg|annotation-xml|annotation)\b" + _INSIDE + r">(?:(?<=/>)|.*?(?:</\2\s*+>|\Z))"
+    r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*+)(?P<attributes>" + _INSIDE + r")>"
     r"|<[a-z/!?][^>]*+(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
@@ -171,13 +173,13 @@ def _place(section: _Section, around: int, lifting: frozenset[str]) -> int:
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
-    """Per block: words and link density of the one before, itself and the one after,
+    """Per block: words and link density of the one before, itself and the one after (-1 where there is none),
     whether it stands beside the main part or inside it, and whether the page marks a main part."""
     words = np.array([len(b.text.split()) for b in blocks], float)
     density = np.array([b.linked for b in blocks]) / np.maximum(words, 1)
     place = np.array([b.place for b in blocks])
     own = np.column_stack([words, density])
-    edge = np.zeros((1, 2))
+    edge = np.full((1, 2), -1.0)
     return np.hstack([
         np.vstack([edge, own[:-1]]), own, np.vstack([own[1:], edge]),
         np.column_stack([place == BESIDE, place == MAIN, np.full(len(blocks), (place == MAIN).any())])])
@@ -210,10 +212,17 @@ def is_main(tree: tuple | float, row: np.ndarray) -> bool:
 
 
 def train_tree(pages: list[tuple[str, list[int]]] = LABELLED_PAGES) -> tuple | float:
-    blocks = [page_blocks(page) for page, _ in pages]
-    return grow_tree(
-        np.vstack([block_features(b) for b in blocks]),
-        np.concatenate([np.isin(np.arange(len(b)), main) for b, (_, main) in zip(blocks, pages, strict=True)]).astype(float))
+    """Each page also counts with nothing before its main blocks, with nothing after them, and with neither,
+    so that the tree does not take the ends of a page for the ends of its main part."""
+    x, y = [], []
+    for page, main in pages:
+        blocks = page_blocks(page)
+        is_main = np.isin(np.arange(len(blocks)), main).astype(float)
+        start, end = (main[0], main[-1] + 1) if main else (0, len(blocks))
+        for part in {(0, len(blocks)), (0, end), (start, len(blocks)), (start, end)}:
+            x.append(block_features(blocks[slice(*part)]))
+            y.append(is_main[slice(*part)])
+    return grow_tree(np.vstack(x), np.concatenate(y))
 
 
 def main_text(page: str | None, tree: tuple | float) -> str:

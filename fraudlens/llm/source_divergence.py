@@ -177,7 +177,7 @@ def _leading_terms(sources: DataFrame, kept: DataFrame, top_terms: int) -> DataF
 
 def _named(leading: DataFrame, counted: DataFrame, top_terms: int) -> DataFrame:
     """Only leading terms get their text back; ties in value are put in its order."""
-    texts = counted.join(leading.select("lang", "digest").distinct(), ["lang", "digest"], "left_semi").groupBy("lang", "digest").agg(
+    texts = counted.join(leading.select("lang", "digest"), ["lang", "digest"], "left_semi").groupBy("lang", "digest").agg(
         F.min("term").alias("term"))
     named = leading.join(texts, ["lang", "digest"]).withColumn(
         "item", F.when(F.col("spelling") == "", F.col("term")).otherwise(F.col("spelling")))

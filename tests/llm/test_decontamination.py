@@ -66,3 +66,12 @@ def test_odd_rows(spark, tables, odd_docs, no_docs):
     assert drop_contaminated(odd_docs, item_table).columns == odd_docs.columns
     assert contamination(no_docs, item_table).count() == 0
     assert not any(r["contaminated"] for r in contamination(odd_docs, item_table.where("false")).collect())
+
+
+@pytest.mark.parametrize("clean", [drop_contaminated, remove_benchmark_spans])
+def test_columns_of_the_caller_stay(spark, tables, clean):
+    """Columns named like results keep their values."""
+    rows = [(1, "nothing of note", "mine", [7], "x"), (2, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, N_WORDS string, hit_words array<int>, item_ids string")
+    kept = clean(docs, tables[3])
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows

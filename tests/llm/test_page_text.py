@@ -68,3 +68,19 @@ def test_odd_rows(spark):
     got = [r["text"] for r in extract_main_text(pages).collect()]
     assert got[:2] == ["", ""] and got[2] == got[3] != ""
     assert extract_main_text(pages.where("false")).count() == 0
+
+
+def test_ends_of_a_page_are_not_ends_of_its_text(spark, small_dir):
+    """Whole pages, pages cut to their article and pages cut on either side of it have the same text."""
+    pages = [r["html"] for r in spark.read.parquet(f"{small_dir}/pages.parquet").where("html like '%<article%</article>%'").collect()]
+    assert pages
+    for page in pages:
+        start, end = page.index("<article"), page.rindex("</article>") + len("</article>")
+        assert {main_text(p, TREE) for p in (page, page[start:end], page[start:], page[:end])} == {main_text(page, TREE)}
+    assert main_text("<article><h1>Bridge closed</h1><p>A</p><p>B</p></article>", TREE) == "Bridge closed\n\nA\n\nB"
+
+
+@pytest.mark.parametrize("attribute", ["title='It's nice'", 'title="5" wide"', "title=it's", "a=\"x > y\" b='>'", "title = 'a > b'"])
+def test_stray_quotes_swallow_nothing(attribute):
+    page = f"<article><p {attribute}>One's text</p><p title='b'>Two's</p><svg {attribute}/><p>End</p></article>"
+    assert main_text(page, TREE) == "One's text\n\nTwo's\n\nEnd"
