@@ -105,10 +105,8 @@ def read_topic_stream(
     """Unbounded read of a topic from the earliest offset.
 
     Kafka offset ranges are split over at least as many tasks as cores
-    (``minPartitions``, no shuffle); a folder of captured messages, which may
-    hold a few large files, is spread round-robin over the cores. Bounding a
-    micro-batch (``max_offsets_per_trigger`` or ``max_files_per_trigger``)
-    bounds the work one busy key brings to a stateful task per batch.
+    (``minPartitions``, no shuffle); captured files are split as Spark reads them. ``max_offsets_per_trigger``
+    or ``max_files_per_trigger`` bounds a micro-batch.
     """
     if source.startswith("kafka://"):
         bootstrap, topic = _kafka_parts(source)
@@ -123,7 +121,7 @@ def read_topic_stream(
             raw = raw.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return _normalise_kafka(raw.load())
     raw = read_table_stream(spark, source, TOPIC_SCHEMA, max_files_per_trigger)
-    return _normalise_topic(raw.repartition(spark.sparkContext.defaultParallelism))
+    return _normalise_topic(raw)
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -156,6 +154,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet transaction archive; a partitioned folder or a single table.
     Spark takes the days of a partitioned folder for dates; they are text."""
     archive = spark.read.parquet(path)
+    archive = archive.drop("batch")  # the streaming archive keeps the days of each batch apart
     if "date_partition" not in archive.columns:  # a snapshot has no days
         return archive
     return archive.withColumn("date_partition", F.col("date_partition").cast("string"))

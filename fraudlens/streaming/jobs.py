@@ -1,8 +1,7 @@
 """Structured Streaming jobs.
 
 Every job reads its source from the earliest position, keeps its checkpoint
-in a folder apart from its output, and writes with exactly-once sinks: file
-sinks, or ``foreachBatch`` writes that overwrite a folder named by the batch
+in a folder apart from its output, and writes each batch to a folder named by the batch
 id, so a batch replayed after a failure replaces its own output.
 """
 
@@ -16,20 +15,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens.config import DEFAULT_RULES, RuleSet, ensure_utc
 from fraudlens.operators.alerts import severity_counts
-from fraudlens.operators.decode import decode_alerts, decode_archive_records, decode_transactions
+from fraudlens.operators.decode import TXN_FIELDS, decode_alerts, decode_archive_records, decode_transactions
 from fraudlens.operators.intake import decode_requests, fill_defaults, receipts, rejected_requests
 from fraudlens.plans.alerts import ALERT_ROW
 from fraudlens.plans.intake import published_messages
 from fraudlens.plans.transactions import tumbling_totals
 from fraudlens.sources.sinks import write_messages
-from fraudlens.sources.tables import PAYMENT_REQUESTS_SCHEMA, read_table_stream, read_topic_stream
-from fraudlens.streaming.scoring import quarantine_batch, score_batch
+from fraudlens.sources.tables import (
+    PAYMENT_REQUESTS_SCHEMA, distinct_messages, read_table_stream, read_topic_stream, with_parallelism_floor)
+from fraudlens.streaming.progress import earlier_ranges, low_water, save_ranges, slot, unseen
+from fraudlens.streaming.scoring import score_arrivals, score_events
 
 log = logging.getLogger(__name__)
 
 POSITION = ["source_partition", "source_offset"]
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 BACKFILL_TRIGGER = {"availableNow": True}
+# Partitions of the transaction topic.
+TOPIC_PARTITIONS = 3
 
 
 def _start(writer, trigger: dict) -> StreamingQuery:
@@ -41,10 +44,15 @@ def batch_target(target: str, batch_id: int) -> str:
     return target if target.startswith("kafka://") else f"{target}/batch={batch_id}"
 
 
-def one_per_message(messages: DataFrame, topic: str) -> DataFrame:
-    """A live topic delivers each position once. A captured one may hold a message
-    twice, however far apart, so its positions are remembered for as long as the replay lasts."""
-    return messages if topic.startswith("kafka://") else messages.dropDuplicates(POSITION)
+def one_per_message(batch: DataFrame, batch_id: int, topic: str, state_dir: str) -> DataFrame:
+    """The messages of a batch that no earlier one had, spread over the cores. A live topic delivers each position once. A captured one
+    may hold a message twice, however far apart: the offsets read so far are kept as ranges.
+    Copies within the batch are left to the decoded rows, which are smaller."""
+    if topic.startswith("kafka://"):
+        return batch
+    ranges = earlier_ranges(batch.sparkSession, state_dir, batch_id)
+    save_ranges(batch, ranges, state_dir, batch_id)
+    return with_parallelism_floor(unseen(batch, ranges))
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
@@ -59,33 +67,38 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 def start_scoring(
     spark: SparkSession, topic: str, out_dir: str, checkpoint_dir: str, rules: RuleSet = DEFAULT_RULES,
     trigger: dict = DEFAULT_TRIGGER, clock: str = "arrival", max_files_per_trigger: int | None = None,
-    alert_topic: str | None = None, max_offsets_per_trigger: int | None = None,
+    alert_topic: str | None = None, max_offsets_per_trigger: int | None = None, topic_partitions: int = TOPIC_PARTITIONS,
 ) -> list[StreamingQuery]:
     """Start the detector: it scores payments and quarantines unusable messages.
 
     ``clock='arrival'`` uses broker time (the live detector), ``'event'`` the
-    payment's own time where it has one. :func:`fraudlens.streaming.scoring.read_alerts`
-    reads the alert table. New and corrected alerts also go out as unkeyed JSON
-    messages to ``alert_topic`` (a Kafka topic, at least once, so alert ids are
+    payment's own time where it has one. By arrival, history expires one window after all
+    ``topic_partitions`` have passed it; while one of them has not been heard of, nothing expires.
+    :func:`fraudlens.streaming.scoring.read_alerts` reads the alert table. New and corrected alerts also go out as unkeyed
+    JSON messages to ``alert_topic`` (a Kafka topic, at least once, so alert ids are
     stable) or to a folder that gets one folder for each batch.
     """
     ensure_utc(spark)
+    live = topic.startswith("kafka://")
     messages = read_topic_stream(spark, topic, max_files_per_trigger, max_offsets_per_trigger)
-    decoded = decode_transactions(messages.select(*POSITION, "arrival_ts", "msg_value"))
-    clock_ts = F.col("arrival_ts") if clock == "arrival" else F.coalesce("timestamp", "arrival_ts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        quarantine_batch(
-            batch.where(F.col("reject_reason").isNotNull()).select(
-                *POSITION, F.col("msg_value").alias("raw_value"), F.col("reject_reason").alias("reason")),
-            batch_id, out_dir)
-        score_batch(
-            batch.where(F.col("reject_reason").isNull()).withColumn("clock_ts", clock_ts), batch_id, out_dir, rules,
-            batch_target(alert_topic or f"{out_dir}/alert_topic", batch_id))
-        batch.unpersist()
-
-    return [_start(decoded.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint_dir}/scoring"), trigger)]
+        ranges = earlier_ranges(spark, f"{out_dir}/offsets", batch_id)
+        before = low_water(ranges, topic_partitions, live)
+        new = batch if live else unseen(batch, ranges)
+        decoded = decode_transactions(with_parallelism_floor(new).select(*POSITION, "arrival_ts", "msg_value")).persist()
+        rejected = decoded.where(F.col("reject_reason").isNotNull()).select(
+            *POSITION, F.col("msg_value").alias("raw_value"), F.col("reject_reason").alias("reason"))
+        rejected.dropDuplicates(POSITION).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+        after = low_water(save_ranges(decoded, ranges, f"{out_dir}/offsets", batch_id), topic_partitions, live)
+        valid, target = decoded.where(F.col("reject_reason").isNull()), batch_target(alert_topic or f"{out_dir}/alert_topic", batch_id)
+        if clock == "arrival":
+            score_arrivals(valid.withColumn("clock_ts", F.col("arrival_ts")), batch_id, out_dir, rules, target, before, after)
+        else:
+            score_events(valid.withColumn("clock_ts", F.coalesce("timestamp", "arrival_ts")), batch_id, out_dir, rules, target)
+        decoded.unpersist()
+
+    return [_start(messages.writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint_dir}/scoring"), trigger)]
 
 
 # ---------------------------------------------------------------------------
@@ -95,11 +108,9 @@ def start_scoring(
 def start_alert_ingest(spark: SparkSession, topic: str, out_dir: str, checkpoint_dir: str, trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
     """Consume the alert topic into an alert table; skipped messages are logged and kept."""
     ensure_utc(spark)
-    msgs = one_per_message(read_topic_stream(spark, topic), topic)
-    decoded = decode_alerts(msgs.select(*POSITION, "arrival_ts", "msg_value"))
-
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def ingest(messages: DataFrame, batch_id: int) -> None:
+        new = one_per_message(messages, batch_id, topic, f"{out_dir}/offsets")
+        batch = distinct_messages(decode_alerts(new.select(*POSITION, "arrival_ts", "msg_value"))).persist()
         batch.where(F.col("is_readable")).select(*ALERT_ROW).write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
         skipped = batch.where(~F.col("is_readable")).select(*POSITION, F.col("msg_value").alias("raw_value"))
         skipped.write.mode("overwrite").parquet(f"{out_dir}/skipped/batch={batch_id}")
@@ -108,23 +119,26 @@ def start_alert_ingest(spark: SparkSession, topic: str, out_dir: str, checkpoint
             log.warning("batch %d: skipped %d unreadable alert messages", batch_id, n)
         batch.unpersist()
 
-    return _start(decoded.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{checkpoint_dir}/alert-ingest"), trigger)
+    messages = read_topic_stream(spark, topic)
+    return _start(messages.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{checkpoint_dir}/alert-ingest"), trigger)
 
 
 def start_alert_stats(spark: SparkSession, topic: str, out_dir: str, checkpoint_dir: str, trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Running dashboard statistics; the complete row is rewritten after every batch."""
+    """Running dashboard statistics; each batch adds its counts, and the complete row is rewritten."""
     ensure_utc(spark)
-    msgs = one_per_message(read_topic_stream(spark, topic), topic)
-    readable = decode_alerts(msgs.select(*POSITION, "arrival_ts", "msg_value")).where(F.col("is_readable"))
-    stats = readable.agg(*severity_counts())
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/stats")
+    def count(messages: DataFrame, batch_id: int) -> None:
+        new = one_per_message(messages, batch_id, topic, f"{out_dir}/stats_offsets")
+        readable = decode_alerts(new.select(*POSITION, "arrival_ts", "msg_value")).where(F.col("is_readable"))
+        stats = distinct_messages(readable.select(*POSITION, "severity")).agg(*severity_counts())
+        if batch_id:
+            stats = stats.unionByName(spark.read.parquet(slot(f"{out_dir}/stats_so_far", batch_id - 1)))
+        total = stats.agg(*(F.sum(c).alias(c) for c in stats.columns))
+        total.write.mode("overwrite").parquet(slot(f"{out_dir}/stats_so_far", batch_id))
+        spark.read.parquet(slot(f"{out_dir}/stats_so_far", batch_id)).write.mode("overwrite").parquet(f"{out_dir}/stats")
 
-    return _start(
-        stats.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", f"{checkpoint_dir}/alert-stats"),
-        trigger,
-    )
+    messages = read_topic_stream(spark, topic)
+    return _start(messages.writeStream.foreachBatch(count).option("checkpointLocation", f"{checkpoint_dir}/alert-stats"), trigger)
 
 
 # ---------------------------------------------------------------------------
@@ -132,20 +146,19 @@ def start_alert_stats(spark: SparkSession, topic: str, out_dir: str, checkpoint_
 
 
 def start_archive(spark: SparkSession, topic: str, out_dir: str, checkpoint_dir: str, trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Archive the raw topic as Parquet partitioned by the ingestion date (UTC)."""
+    """Archive the raw topic as Parquet partitioned by the ingestion date (UTC), and within it by batch."""
     ensure_utc(spark)
-    msgs = one_per_message(read_topic_stream(spark, topic), topic)
-    records = decode_archive_records(msgs.select(*POSITION, "arrival_ts", "msg_value"))
-    now = F.current_timestamp()
-    archived = records.select(
-        "id", "userId", "amount", "merchantId", "location", "currency", "category", "timestamp",
-        now.alias("processing_time"), F.date_format(now, "yyyy-MM-dd").alias("date_partition"),
-    )
-    writer = (
-        archived.writeStream.format("parquet").partitionBy("date_partition")
-        .option("path", out_dir).option("checkpointLocation", f"{checkpoint_dir}/archive")
-    )
-    return _start(writer, trigger)
+    # Taken in the stream's own plan, the clock gives a repeated batch the time of its first run.
+    messages = read_topic_stream(spark, topic).withColumn("processing_time", F.current_timestamp())
+
+    def archive(batch: DataFrame, batch_id: int) -> None:
+        new = one_per_message(batch, batch_id, topic, f"{checkpoint_dir}/archive-offsets")
+        records = decode_archive_records(new.select(*POSITION, "processing_time", "msg_value"))
+        records = distinct_messages(records.select(*POSITION, *TXN_FIELDS, "processing_time")).drop(*POSITION)
+        dated = records.withColumns({"date_partition": F.date_format("processing_time", "yyyy-MM-dd"), "batch": F.lit(batch_id).cast("bigint")})
+        dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_partition", "batch").parquet(out_dir)
+
+    return _start(messages.writeStream.foreachBatch(archive).option("checkpointLocation", f"{checkpoint_dir}/archive"), trigger)
 
 
 def start_intake(spark: SparkSession, requests_path: str, out_dir: str, checkpoint_dir: str, trigger: dict = DEFAULT_TRIGGER, max_files_per_trigger: int | None = None, publish_to: str | None = None) -> StreamingQuery:
@@ -170,13 +183,14 @@ def start_tumbling_totals(spark: SparkSession, topic: str, out_dir: str, checkpo
     """One-minute per-user totals, whatever the order of arrival: each batch adds
     the sums of its own payments, and :func:`read_tumbling_totals` adds them up."""
     ensure_utc(spark)
-    msgs = one_per_message(read_topic_stream(spark, topic), topic)
-    valid = decode_transactions(msgs.select(*POSITION, "arrival_ts", "msg_value")).where(F.col("reject_reason").isNull())
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        tumbling_totals(batch).write.mode("overwrite").parquet(f"{out_dir}/sums/batch={batch_id}")
+        new = one_per_message(batch, batch_id, topic, f"{out_dir}/offsets")
+        valid = decode_transactions(new.select(*POSITION, "arrival_ts", "msg_value")).where(F.col("reject_reason").isNull())
+        payments = distinct_messages(valid.select(*POSITION, "arrival_ts", "userId", "amount"))
+        tumbling_totals(payments).write.mode("overwrite").parquet(f"{out_dir}/sums/batch={batch_id}")
 
-    return _start(valid.writeStream.foreachBatch(add).option("checkpointLocation", f"{checkpoint_dir}/tumbling-sums"), trigger)
+    return _start(read_topic_stream(spark, topic).writeStream.foreachBatch(add).option("checkpointLocation", f"{checkpoint_dir}/tumbling-sums"), trigger)
 
 
 def read_tumbling_totals(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Continuous fraud scoring that stays right when payments arrive late.
 
-Every micro-batch adds its payments to a history table and scores again the
-stretches of each user's history that they touch. A stretch covers a fixed span of
-the clock, so a busy account is spread over many tasks and a late payment
-costs one or two stretches. The newest scoring of a stretch replaces earlier ones: alerts
-of later payments are added, corrected or withdrawn as late ones come in.
-Nothing is dropped for being late, and no order of arrival is assumed.
+Both ways of scoring write the same alert table: each micro-batch adds the alerts that are new
+or corrected, and marks those that no longer hold. The newest entry of an alert counts.
+
+By arrival time, no payment can arrive before the point that every topic partition has passed.
+Only payments from one window before that point on can still matter; a batch reads and
+replaces just these, however long the stream has been running.
+
+By event time, a payment may come days late, so the whole history is kept, by day. A batch scores again
+the stretches of each user's history that its payments touch and reads only the days of these. A stretch
+covers a fixed span of the clock, so a busy account is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -18,12 +22,20 @@ from fraudlens.operators.encode import alert_json
 from fraudlens.operators.rules import ALERT_COLUMNS
 from fraudlens.plans.transactions import POSITION, score_transactions
 from fraudlens.sources.sinks import write_messages
+from fraudlens.streaming.progress import slot
 
+PAYMENT_COLUMNS = [*POSITION, "arrival_ts", "clock_ts", "userId", "id", "merchantId", "location", "amount"]
 PAYMENT_SCHEMA = (
     "source_partition INT, source_offset BIGINT, arrival_ts TIMESTAMP, clock_ts TIMESTAMP, userId STRING, id STRING, "
-    "merchantId STRING, location STRING, amount DECIMAL(18,2), stretch BIGINT, day STRING, batch BIGINT"
+    "merchantId STRING, location STRING, amount DECIMAL(18,2)"
 )
-ALERT_TABLE = [*POSITION, "arrival_ts", "clock_ts", *ALERT_COLUMNS, "stretch"]
+OPEN_SCHEMA = f"{PAYMENT_SCHEMA}, said ARRAY<STRUCT<alertId: STRING, reason: STRING, clock_ts: TIMESTAMP>>"
+ALERT_SCHEMA = (
+    "source_partition INT, source_offset BIGINT, arrival_ts TIMESTAMP, clock_ts TIMESTAMP, alertId STRING, transactionId STRING, "
+    "userId STRING, reason STRING, score DOUBLE, transactionAmount DECIMAL(18,2), windowTotal DECIMAL(28,2), merchantId STRING, "
+    "location STRING, detectedAt TIMESTAMP, severity STRING, withdrawn BOOLEAN, day STRING, batch BIGINT"
+)
+ALERT_TABLE = [*POSITION, "arrival_ts", "clock_ts", *ALERT_COLUMNS]
 UNIT = ["userId", "stretch"]
 
 
@@ -31,54 +43,103 @@ def _stretch(micros: Column, rules: RuleSet) -> Column:
     return F.floor(micros / F.lit(rules.bucket_micros)).cast("bigint")
 
 
-def _day(stretch: Column, rules: RuleSet) -> Column:
-    return F.date_format(F.timestamp_micros(stretch * F.lit(rules.bucket_micros)), "yyyy-MM-dd")
+def _day(clock: Column) -> Column:
+    return F.date_format(clock, "yyyy-MM-dd")
+
+
+def _stretch_day(stretch: Column, rules: RuleSet) -> Column:
+    return _day(F.timestamp_micros(stretch * F.lit(rules.bucket_micros)))
+
+
+def _read_days(spark: SparkSession, path: str, days: list[str], schema: str) -> DataFrame:
+    """Those of ``days`` that a table partitioned by day has; no other folder is listed."""
+    folders = f"{path}/day={{{','.join(days)}}}"
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folders)
+    if not days or not pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(folders)
+
+
+def _add(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add a batch's rows to a table by day; running the batch again replaces them."""
+    placed = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path)
+
+
+def _newest(alerts: DataFrame) -> DataFrame:
+    """The alerts that hold, each as last written."""
+    last = alerts.groupBy("alertId").agg(F.max_by(F.struct("*"), "batch").alias("last"))
+    return last.select("last.*").where("not withdrawn")
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The alert table as it stands: the alerts of each stretch's newest scoring."""
-    newest = spark.read.parquet(f"{out_dir}/scored").groupBy(*UNIT).agg(F.max("batch").alias("batch"))
-    return spark.read.parquet(f"{out_dir}/alerts").join(newest, [*UNIT, "batch"], "left_semi").drop("batch", "stretch")
-
-
-def score_batch(payments: DataFrame, batch_id: int, out_dir: str, rules: RuleSet, alert_target: str) -> None:
-    """Score one micro-batch of valid payments, copies included, and send new and
-    corrected alerts to ``alert_target``. Running it again for the same batch replaces what it wrote."""
-    spark = payments.sparkSession
-    micros = F.unix_micros("clock_ts")
-    placed = payments.withColumn("stretch", _stretch(micros, rules)).select(
-        *POSITION, "arrival_ts", "clock_ts", "userId", "id", "merchantId", "location", "amount", "stretch",
-        _day(F.col("stretch"), rules).alias("day"), F.lit(batch_id).cast("bigint").alias("batch"))
-    history = f"{out_dir}/payments"
-    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(history)
-    known = spark.read.schema(PAYMENT_SCHEMA).parquet(history).where(F.col("batch") <= batch_id)
+    """The alert table as it stands."""
+    return _newest(spark.read.schema(ALERT_SCHEMA).parquet(f"{out_dir}/alerts")).select(*ALERT_TABLE)
+
+
+def _record_changes(scored: DataFrame, earlier: DataFrame, batch_id: int, out_dir: str, alert_target: str) -> None:
+    """Write what differs between the alerts of a new scoring and the ``earlier`` ones (alertId, reason,
+    clock_ts) of the same payments, and send new and corrected alerts to ``alert_target``."""
+    news = scored.join(earlier, ["alertId", "reason"], "left_anti").select(*ALERT_TABLE, F.lit(False).alias("withdrawn"))
+    gone = earlier.join(scored, "alertId", "left_anti").select("alertId", "clock_ts", F.lit(True).alias("withdrawn"))
+    changes = news.unionByName(gone, allowMissingColumns=True).withColumn("day", _day(F.col("clock_ts"))).persist()
+    _add(changes, f"{out_dir}/alerts", batch_id)
+    messages = changes.where("not withdrawn").select(F.lit(None).cast("string").alias("msg_key"), alert_json().alias("msg_value"))
+    write_messages(messages, alert_target)
+    changes.unpersist()
+
+
+def score_arrivals(
+    payments: DataFrame, batch_id: int, out_dir: str, rules: RuleSet, alert_target: str, before: int | None, after: int | None,
+) -> None:
+    """Score one micro-batch of valid payments by arrival time (``clock_ts``).
+
+    ``before`` and ``after`` are the points, in microseconds, that all topic partitions had passed before this
+    batch and with it; None if one has not been heard of. Alerts of payments older than ``before`` are final.
+    """
+    spark, path = payments.sparkSession, f"{out_dir}/open_payments"
+    open_ = spark.read.schema(OPEN_SCHEMA).parquet(slot(path, batch_id - 1)) if batch_id else spark.createDataFrame([], OPEN_SCHEMA)
+    new = payments.select(*PAYMENT_COLUMNS).dropDuplicates(POSITION)
+    users = new.select("userId").distinct()
+    touched = open_.join(users, "userId", "left_semi").unionByName(new, allowMissingColumns=True).persist()
+
+    clock = F.unix_micros("clock_ts")
+    undecided = F.lit(True) if before is None else clock >= before
+    scored = score_transactions(touched, rules, clock="clock_ts", keep=[*POSITION, "arrival_ts", "clock_ts"]).where(undecided).persist()
+    _record_changes(scored, touched.where(undecided).select(F.inline("said")), batch_id, out_dir, alert_target)
+
+    said = scored.groupBy(*POSITION).agg(F.collect_list(F.struct("alertId", "reason", "clock_ts")).alias("says"))
+    rest = open_.join(users, "userId", "left_anti")
+    kept = rest.unionByName(
+        touched.join(said, POSITION, "left").withColumn("said", F.when(undecided, F.col("says")).otherwise(F.col("said"))).drop("says"))
+    if after is not None:
+        kept = kept.where(clock > after - rules.window_micros)
+    kept.write.mode("overwrite").parquet(slot(path, batch_id))
+    touched.unpersist()
+    scored.unpersist()
+
+
+def score_events(payments: DataFrame, batch_id: int, out_dir: str, rules: RuleSet, alert_target: str) -> None:
+    """Score one micro-batch of valid payments, copies included, by the time in ``clock_ts``, however late they come."""
+    spark, history, micros = payments.sparkSession, f"{out_dir}/payments", F.unix_micros("clock_ts")
+    stretch = _stretch(micros, rules)
+    _add(payments.select(*PAYMENT_COLUMNS, _stretch_day(stretch, rules).alias("day")), history, batch_id)
 
     # A payment counts for its own stretch and, near the end, for the next one.
     until = _stretch(micros + F.lit(rules.window_micros - 1), rules)
-    touched = known.where(F.col("batch") == batch_id).select(
-        "userId", F.explode(F.array_distinct(F.array(F.col("stretch"), until))).alias("stretch")).distinct()
-    target = f"{out_dir}/scored/batch={batch_id}"
-    touched.write.mode("overwrite").parquet(target)
-    touched = spark.read.schema("userId STRING, stretch BIGINT").parquet(target)
+    touched = payments.select("userId", F.explode(F.array_distinct(F.array(stretch, until))).alias("stretch")).distinct().persist()
     # Each stretch also needs the payments just before it.
     needed = touched.select("userId", F.explode(F.array(F.col("stretch"), F.col("stretch") - 1)).alias("stretch")).distinct()
-    days = [r[0] for r in needed.select(_day(F.col("stretch"), rules)).distinct().collect()]  # one row for each day touched
-    relevant = known.where(F.col("day").isin(days)).join(needed, UNIT, "left_semi")
+    days = [r[0] for r in needed.select(_stretch_day(F.col("stretch"), rules)).distinct().collect()]  # one row for each day touched
+
+    def of_days(path: str, schema: str) -> DataFrame:
+        known = _read_days(spark, path, days, schema).where(F.col("batch") <= batch_id)
+        return known.withColumn("stretch", stretch)
+
+    relevant = of_days(history, f"{PAYMENT_SCHEMA}, day STRING, batch BIGINT").join(needed, UNIT, "left_semi")
     scored = score_transactions(relevant, rules, clock="clock_ts", keep=[*POSITION, "arrival_ts", "clock_ts", "stretch"])
-    alerts = scored.join(touched, UNIT, "left_semi").select(*ALERT_TABLE)
-    alerts.write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
-
-    fresh = spark.read.parquet(f"{out_dir}/alerts").where(F.col("batch") <= batch_id)
-    said = fresh.where(F.col("batch") < batch_id).select("alertId", "reason").distinct()
-    news = fresh.where(F.col("batch") == batch_id).join(said, ["alertId", "reason"], "left_anti")
-    write_messages(news.select(F.lit(None).cast("string").alias("msg_key"), alert_json().alias("msg_value")), alert_target)
-
-
-def quarantine_batch(rejected: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Add unusable messages to the quarantine table, each position once."""
-    spark, path = rejected.sparkSession, f"{out_dir}/quarantine"
-    new = rejected.dropDuplicates(POSITION)
-    if batch_id:
-        earlier = spark.read.parquet(path).where(F.col("batch") < batch_id)
-        new = new.join(earlier, POSITION, "left_anti")
-    new.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    scored = scored.join(touched, UNIT, "left_semi").drop("stretch").persist()
+    earlier = _newest(of_days(f"{out_dir}/alerts", ALERT_SCHEMA).where(F.col("batch") < batch_id)).join(touched, UNIT, "left_semi")
+    _record_changes(scored, earlier.select("alertId", "reason", "clock_ts"), batch_id, out_dir, alert_target)
+    scored.unpersist()
+    touched.unpersist()

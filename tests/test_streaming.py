@@ -84,6 +84,36 @@ def test_lagging_partition_loses_nothing(spark, tmp_path, behind):
     assert totals.agg(F.sum("txn_count")).first()[0] == 23
 
 
+def stored(path: str) -> int:
+    return sum(name.endswith(".parquet") for _, _, names in os.walk(path) for name in names)
+
+
+def test_history_stays_bounded_over_many_batches(spark, tmp_path):
+    """Made-up payments, an hour between batches; one partition is always two hours behind, and old messages come again."""
+    start, live, out, ck = dt.datetime(2026, 3, 1), *(str(tmp_path / n) for n in ("live", "out", "ck"))
+    rows, kept, files = [], [], []
+    for hour in range(9):
+        batch = []
+        for partition, lag in ((0, 0), (1, 0), (2, 2)):
+            if hour < lag:
+                continue
+            for i in range(8):
+                offset, at = (hour - lag) * 8 + i, start + dt.timedelta(hours=hour - lag, seconds=5 * i + partition)
+                payment = {"id": f"p{partition}-{offset}", "userId": f"u{i % 2}", "amount": 1900 + 1000 * (i == 7)}
+                batch.append((partition, offset, None, json.dumps(payment), at))
+        spark.createDataFrame(batch + rows[:5], TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(live)
+        rows += batch
+        S.run_to_end(S.start_scoring(spark, live, out, ck, trigger=S.BACKFILL_TRIGGER))
+        newest = f"{out}/open_payments/slot={hour % 2}"
+        kept.append(spark.read.parquet(newest).count())
+        files.append(stored(f"{out}/open_payments") + stored(f"{out}/offsets"))
+    assert kept[-1] == kept[-2] == kept[4] < 60 and max(files[4:]) <= max(files[1:4]) + 4
+    assert spark.read.parquet(f"{out}/offsets/slot=0").count() == 3
+    want = detector_alerts(spark, live)
+    assert want.count() > 20
+    same(read_alerts(spark, out).select(*POSITION, *ALERT_COLUMNS), want)
+
+
 def test_streaming_jobs_equal_their_batch_results(spark, small_dir):
     from fraudlens.plans import alerts as AL
     from fraudlens.plans import archive as AR
