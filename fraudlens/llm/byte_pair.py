@@ -25,7 +25,7 @@ from fraudlens.llm.batches import add_columns
 # The split pattern that belongs to the rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-LEAF_CHARS = 32_768
+LEAF_CHARS = 512
 FIRST_WINDOW = 64
 _SEAM = re.compile(r"(?<=\S)(?= )")
 
