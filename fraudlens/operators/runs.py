@@ -38,6 +38,6 @@ def find_runs(
     if bucket <= gap:
         raise ValueError("bucket must be longer than gap")
     pieces = bucket_runs(rows, keys, at, gap, bucket, sums)
-    open_ = (F.col("first") - F.col("bucket") * bucket < gap) | ((F.col("bucket") + 1) * bucket - F.col("last") < gap)
+    open_ = F.expr(f"pmod(first, {bucket}L) < {gap}L OR {bucket}L - pmod(last, {bucket}L) < {gap}L")
     whole = pieces.where(~open_).drop("bucket")
     return whole.unionByName(merge_runs(pieces.where(open_).drop("bucket"), keys, gap, merged))

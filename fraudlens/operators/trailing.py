@@ -48,7 +48,7 @@ def trailing_window(
         raise ValueError("bucket_micros must be at least window_micros")
     t = F.unix_micros(F.col(clock))
     bucket = F.expr(f"({_T} - pmod({_T}, {bucket_micros}L)) div {bucket_micros}L")
-    in_tail = F.col(_T) >= (F.col(_B) + 1) * F.lit(bucket_micros) - F.lit(window_micros)
+    in_tail = F.expr(f"pmod({_T}, {bucket_micros}L)") >= bucket_micros - window_micros
     staged = (
         df.withColumn(_T, t)
         .withColumn(_B, bucket)

@@ -3,15 +3,20 @@ archive, day reads and scoring of the archived history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.config import DEFAULT_RULES, ensure_utc, run_dir
+from fraudlens.functions.json_fields import ISO_INSTANT, PLAIN_DECIMAL
 from fraudlens.operators.decode import TXN_FIELDS, decode_archive_records
 from fraudlens.operators.rules import ALERT_COLUMNS
 from fraudlens.plans.transactions import POSITION, score_transactions, topic_source
 from fraudlens.sources.tables import distinct_messages, read_archive, read_topic, table_path
 
+log = logging.getLogger(__name__)
+
 ARCHIVE_FIELDS = TXN_FIELDS
 
 
@@ -84,3 +89,39 @@ def history_alerts(archive: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
 def archive_history_scoring(spark: SparkSession, base: str) -> DataFrame:
     ensure_utc(spark)
     return history_alerts(read_archive(spark, table_path(base, "txn_archive")))
+
+
+def event_time(text: Column) -> Column:
+    """The instant that a producer's timestamp names: ISO-8601 with a zone, or epoch seconds; null for anything else."""
+    seconds = F.when(text.rlike(PLAIN_DECIMAL), F.expr("try_multiply(try_cast(_text AS decimal(38,9)), 1000000)"))
+    iso = F.when(text.rlike(ISO_INSTANT), F.expr("try_cast(_text AS timestamp)"))
+    return F.coalesce(iso, F.timestamp_micros(seconds.try_cast("bigint")))
+
+
+def compact_archive(spark: SparkSession, archive: DataFrame, out_dir: str, work_dir: str) -> dict[str, int]:
+    """Rewrite the archive as one typed history by event day, in few files a day.
+
+    Rows without any field are unreadable messages and are left out, and so are exact repeats; the counts of both
+    are returned. The whole result is worked out in ``work_dir`` before it replaces the earlier one in ``out_dir``,
+    so a job that fails leaves that as it was. Days are split or joined to files of even size.
+    """
+    ensure_utc(spark)
+    readable = F.coalesce(*(F.col(c).cast("string") for c in ARCHIVE_FIELDS)).isNotNull()
+    columns = [*ARCHIVE_FIELDS, "processing_time", "date_partition"]
+    total, unreadable = archive.agg(F.count("*"), F.count_if(~readable)).first()
+    timed = archive.where(readable).select(*columns).distinct().withColumn("_text", F.col("timestamp"))
+    timed = timed.withColumn("event_time", event_time(F.col("_text"))).drop("_text")
+    dated = timed.withColumn("event_date", F.to_date(F.coalesce("event_time", "processing_time")))
+    dated.write.mode("overwrite").parquet(f"{work_dir}/history")
+    staged = spark.read.parquet(f"{work_dir}/history")
+    staged.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(out_dir)
+    left_out = {"unreadable": unreadable, "repeats": total - unreadable - staged.count()}
+    log.info("archive history: left out %(unreadable)d unreadable rows and %(repeats)d repeats", left_out)
+    return left_out
+
+
+def archive_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """The archive's many small files as one history by event day, written and read back."""
+    work = run_dir(spark, "compaction")
+    compact_archive(spark, read_archive(spark, table_path(base, "txn_archive")), f"{work}/by-day", work)
+    return spark.read.parquet(f"{work}/by-day")

@@ -66,3 +66,11 @@ def test_intake_defaults(spark):
     rec = {r["request_id"]: r for r in receipts(fill_defaults(decoded)).collect()}
     assert rec[1]["status"] == "ACCEPTED" and rec[1]["transactionId"] == got[1]["id"]
     assert rec[0]["message"] == "Transaction submitted for fraud detection processing"
+
+
+def test_severity_equals_its_upper_case_form(spark):
+    """Small letters that share a capital: dotless i, long s and the micro sign are made up as severities."""
+    df = spark.createDataFrame([("a", "HIGH"), ("b", "hıgh"), ("c", "ſtrong"), ("d", "STRONG"), ("e", "µ"), ("f", "Μ"), ("g", "straße")], ALERT_SCHEMA)
+    for severity in ("hıgh", "ſtrong", "µ"):
+        assert users(A.by_severity(df, severity)) == users(A.by_severity(df, severity.upper()))
+    assert users(A.by_severity(df, "high")) == ["a", "b"] and users(A.by_severity(df, "STRASSE")) == []

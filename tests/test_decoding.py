@@ -87,3 +87,11 @@ def test_failfast_stops_each_partition_at_first_bad_message(spark, tmp_path):
     assert kept == [(0, 0), (0, 1), (1, 0), (1, 2)]
     with pytest.raises(Exception):
         failfast_transactions(spark, path, raise_on_malformed=True).collect()
+
+
+def test_text_that_ends_in_a_newline_is_no_number_and_no_instant(spark):
+    values = ['{' + U + '"amount":"12.50\\n"}', '{' + U + '"amount":1,"timestamp":"2026-03-01T00:00:00Z\\n"}', '{' + U + '"amount":"12.50"}']
+    got = decode(spark, values)
+    assert [got[i]["reject_reason"] for i in range(3)] == ["bad_field", "bad_field", None]
+    alerts = decode(spark, ['{"score":"0.5\\n"}', '{"detectedAt":"2026-03-01T00:00:00Z\\n"}', '{"score":"5e-1"}'], decode_alerts)
+    assert [alerts[i]["is_readable"] for i in range(3)] == [False, False, True]

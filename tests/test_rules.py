@@ -138,3 +138,12 @@ def test_trailing_window_across_windows_and_buckets(spark, window, factor):
     assert len(got) == len(data)
     for r in got:
         assert (r["window_total"], r["window_count"]) == expected[(r["source_partition"], r["source_offset"])]
+
+
+def test_latest_possible_payment_time(spark):
+    """A payment in the last minutes that a timestamp can hold is scored like any other."""
+    last = (1 << 63) - 1
+    rows = [(0, i, f"t{i}", "u", Decimal(6000), "m", "l", last - i * 1_000_000) for i in range(2)]
+    df = spark.createDataFrame(rows, "source_partition INT, source_offset BIGINT, id STRING, userId STRING, amount DECIMAL(18,2), merchantId STRING, location STRING, t BIGINT")
+    alerts = score_transactions(df.selectExpr("*", "timestamp_micros(t) AS arrival_ts"))
+    assert sorted(r["severity"] for r in alerts.select("severity").collect()) == ["CRITICAL", "HIGH", "HIGH"]
