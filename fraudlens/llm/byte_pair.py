@@ -61,8 +61,8 @@ class Part(NamedTuple):
     ids: np.ndarray
 
 
-def _ids(text: str, ranks: bytes) -> np.ndarray:
-    return np.array(_encoding(ranks).encode_ordinary(text), dtype="<u4")
+def _ids(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
+    return np.array(encoding.encode_ordinary(text), dtype="<u4")
 
 
 def _last_cut(text: str) -> int:
@@ -84,31 +84,39 @@ def _first_cut(text: str) -> int:
     return len(text)
 
 
-def join(left: Part, right: Part, ranks: bytes) -> Part:
+def join(left: Part, right: Part, encoding: tiktoken.Encoding) -> Part:
     """The tokens of both texts in one. Associative, with the empty text as unit."""
     if not left.text or not right.text:
         return left if left.text else right
     a, b = _last_cut(left.text), _first_cut(right.text)
-    before = len(left.ids) - len(_ids(left.text[a:], ranks))
-    after = len(_ids(right.text[:b], ranks))
-    seam = _ids(left.text[a:] + right.text[:b], ranks)
+    before = len(left.ids) - len(_ids(left.text[a:], encoding))
+    after = len(_ids(right.text[:b], encoding))
+    seam = _ids(left.text[a:] + right.text[:b], encoding)
     return Part(left.text + right.text, np.concatenate([left.ids[:before], seam, right.ids[after:]]))
 
 
-def encode(text: str, ranks: bytes, leaf_chars: int = LEAF_CHARS) -> Part:
-    """The text with its token ids, as one pass over the whole text gives them."""
+def _encode(text: str, encoding: tiktoken.Encoding, leaf_chars: int) -> Part:
     if len(text) <= leaf_chars:
-        return Part(text, _ids(text, ranks))
+        return Part(text, _ids(text, encoding))
     middle = len(text) // 2
-    return join(encode(text[:middle], ranks, leaf_chars), encode(text[middle:], ranks, leaf_chars), ranks)
+    return join(_encode(text[:middle], encoding, leaf_chars), _encode(text[middle:], encoding, leaf_chars), encoding)
 
 
-def decode(ids: np.ndarray, ranks: bytes, leaf_ids: int = LEAF_CHARS) -> bytes:
-    """The bytes that the ids stand for; ids outside the vocabulary raise IndexError."""
+def encode(text: str, ranks: bytes, leaf_chars: int = LEAF_CHARS) -> Part:
+    """The text with its token ids, as one pass over the whole text gives them."""
+    return _encode(text, _encoding(ranks), leaf_chars)
+
+
+def _decode(ids: np.ndarray, table: list[bytes], leaf_ids: int) -> bytes:
     if len(ids) <= leaf_ids:
-        return b"".join(map(_token_bytes(ranks).__getitem__, ids.tolist()))
+        return b"".join(map(table.__getitem__, ids.tolist()))
     middle = len(ids) // 2
-    return decode(ids[:middle], ranks, leaf_ids) + decode(ids[middle:], ranks, leaf_ids)
+    return _decode(ids[:middle], table, leaf_ids) + _decode(ids[middle:], table, leaf_ids)
+
+
+def decode(ids: np.ndarray, ranks: bytes, leaf_ids: int = LEAF_CHARS) -> bytes:
+    """The bytes that the ids stand for; ids outside the vocabulary raise IndexError."""
+    return _decode(ids, _token_bytes(ranks), leaf_ids)
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, keep: list[str] | None = None) -> DataFrame:
@@ -118,7 +126,8 @@ def encode_texts(docs: DataFrame, ranks: bytes, keep: list[str] | None = None) -
     columns to carry along, all by default."""
 
     def run(texts: list[str | None]) -> tuple[list[bytes], list[int]]:
-        ids = [encode(t or "", ranks).ids for t in texts]
+        encoding = _encoding(ranks)  # looked up once: finding it compares the whole rank file
+        ids = [_encode(t or "", encoding, LEAF_CHARS).ids for t in texts]
         return [i.tobytes() for i in ids], [len(i) for i in ids]
 
     fields = [T.StructField("token_ids", T.BinaryType()), T.StructField("n_tokens", T.LongType())]
@@ -129,6 +138,7 @@ def decode_texts(tokens: DataFrame, ranks: bytes, keep: list[str] | None = None)
     """``tokens`` with ``decoded``, the bytes of their ``token_ids``; null ids give no bytes."""
 
     def run(ids: list[bytes | None]) -> tuple[list[bytes]]:
-        return ([decode(np.frombuffer(i or b"", "<u4"), ranks) for i in ids],)
+        table = _token_bytes(ranks)
+        return ([_decode(np.frombuffer(i or b"", "<u4"), table, LEAF_CHARS) for i in ids],)
 
     return add_columns(tokens, [F.col("token_ids")], run, [T.StructField("decoded", T.BinaryType())], keep)
