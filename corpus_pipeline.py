@@ -1,23 +1,37 @@
 """Turn raw documents into training tokens: drop toxic and poor texts, near
-duplicates and documents with benchmark passages, then encode what is left."""
+duplicates and documents with benchmark passages, then encode what is left.
+
+Every stage takes null and empty texts, repeated rows and empty tables, and all but the last
+return the columns of the documents unchanged. Null and empty texts are scored like any other; of these and of
+repeated rows one stays, as of all near duplicates."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudlens.config import run_dir
 from fraudlens.llm import byte_pair, decontamination, quality, simhash, toxicity
 from fraudlens.llm.queries import quality_held_out, toxicity_held_out
 
 
+def _predicted(docs: DataFrame, classify: Callable[[DataFrame], DataFrame], value: int) -> DataFrame:
+    """The documents for which a classifier predicts ``value``, with all their own columns as they are."""
+    own = [f"__own_{i}" if c.lower() in ("score", "predicted") else c for i, c in enumerate(docs.columns)]
+    found = classify(docs.toDF(*own)).where(F.col("predicted") == value)
+    return found.select(*(F.col(f"`{c}`") for c in own)).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return toxicity.score_toxicity(docs, labels, ~toxicity_held_out()).where("predicted = 0").select(docs.columns)
+    return _predicted(docs, lambda rows: toxicity.score_toxicity(rows, labels, ~toxicity_held_out()), 0)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return quality.score_quality(docs, labels, ~quality_held_out()).where("predicted = 1").select(docs.columns)
+    return _predicted(docs, lambda rows: quality.score_quality(rows, labels, ~quality_held_out()), 1)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
