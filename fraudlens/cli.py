@@ -37,7 +37,7 @@ DEFAULTS = {
     "model": "data/model",
     "requests": "data/payment_requests",
 }
-JOBS = ["archive-stream", "archive-snapshot", "train", "score-stream", "alert-ingest", "intake", "intake-stream"]
+JOBS = ["archive-stream", "archive-snapshot", "train", "retrain", "score-stream", "alert-ingest", "intake", "intake-stream"]
 
 
 def resolve(args: argparse.Namespace, name: str) -> str | None:
@@ -73,7 +73,7 @@ def main(argv: list[str] | None = None) -> int:
     from fraudlens.config import ensure_utc
     from fraudlens.plans.archive import write_snapshot
     from fraudlens.plans.intake import run_intake
-    from fraudlens.plans.model import run_training_job
+    from fraudlens.plans.model import run_retraining_job, run_training_job
     from fraudlens.sources.tables import read_payment_requests
     from fraudlens.streaming import jobs as S
 
@@ -101,6 +101,9 @@ def main(argv: list[str] | None = None) -> int:
         result = run_training_job(spark, resolve(args, "input"), resolve(args, "model"), ck)
         logging.info("rows=%d train=%d test=%d auc=%.6f", result["total_rows"], result["train_rows"], result["test_rows"], result["auc"])
         return 0
+    elif args.job == "retrain":
+        run_retraining_job(spark, resolve(args, "input"), source_of(args, "raw-transactions"), resolve(args, "model"), ck)
+        return 0
     else:
         run_intake(spark, read_payment_requests(spark, resolve(args, "requests")), out, args.publish_target)
         return 0

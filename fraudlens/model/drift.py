@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.model.training import CATEGORY_COLUMNS
+from fraudlens.operators.ranking import running_totals
 
 
 def _counts() -> list[Column]:
@@ -39,16 +40,6 @@ def input_drift(trained: DataFrame, live: DataFrame, work_dir: str) -> DataFrame
         (F.sum(_share_gap("old", "new")) / 2).alias("distance"),
         F.coalesce(F.sum(F.when(F.col("old") == 0, F.col("new")).otherwise(0)) / F.max(F.nullif("all_new", F.lit(0))), F.lit(0.0)).alias("unseen_share"))
 
-    ordered = rows.groupBy("amount").agg(*_counts()).repartitionByRange("amount").withColumn("part", F.spark_partition_id())
-    ordered.write.mode("overwrite").parquet(f"{work_dir}/amount-counts")
-    ordered = spark.read.parquet(f"{work_dir}/amount-counts")
-    order = Window.orderBy("part")  # one row for each partition
-    before, whole = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    parts = ordered.groupBy("part").agg(*_counts()).select(
-        "part", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"before_{c}") for c in ("old", "new")),
-        *(F.sum(c).over(whole).alias(f"all_{c}") for c in ("old", "new")))
-    here = Window.partitionBy("part").orderBy("amount").rowsBetween(Window.unboundedPreceding, 0)
-    reached = ordered.join(F.broadcast(parts), "part").select(
-        "all_old", "all_new", *((F.sum(c).over(here) + F.col(f"before_{c}")).alias(f"up_to_{c}") for c in ("old", "new")))
+    reached = running_totals(rows.groupBy("amount").agg(*_counts()), [], ["amount"], ["old", "new"], f"{work_dir}/amount-counts")
     amount = reached.agg(F.max(_share_gap("up_to_old", "up_to_new")).alias("distance"))
     return amount.select(F.lit("amount").alias("feature"), "distance", F.lit(None).cast("double").alias("unseen_share")).unionByName(categories)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.config import ensure_utc, run_dir
 from fraudlens.model import training as M
+from fraudlens.model.retraining import retrain
 from fraudlens.plans.archive import write_snapshot
 from fraudlens.plans.transactions import POSITION, decode_topic, topic_source
 from fraudlens.sources.tables import read_archive, table_path
@@ -39,6 +40,21 @@ def fraud_model_training_job(spark: SparkSession, base: str) -> DataFrame:
     return _summary(spark, result)
 
 
+def run_retraining_job(spark: SparkSession, archive_path: str, topic: str, model_path: str, work_dir: str) -> dict:
+    """Retrain with the topic's payments; the model at ``model_path`` is replaced only by one that is no worse."""
+    ensure_utc(spark)
+    return retrain(read_archive(spark, archive_path), decode_topic(spark, topic), ["arrival_ts", *POSITION], model_path, work_dir)
+
+
+def model_retraining_job(spark: SparkSession, base: str) -> DataFrame:
+    """Train the current model on the archive, then retrain it with live payments."""
+    work, archive = run_dir(spark, "retraining"), table_path(base, "txn_archive")
+    run_training_job(spark, archive, f"{work}/model", f"{work}/current")
+    result = run_retraining_job(spark, archive, topic_source(base), f"{work}/model", f"{work}/candidate")
+    return spark.createDataFrame(
+        [tuple(result.values())], "train_rows BIGINT, test_rows BIGINT, current_auc DOUBLE, candidate_auc DOUBLE, promoted BOOLEAN")
+
+
 def topic_to_model(spark: SparkSession, base: str) -> DataFrame:
     """Snapshot the topic to Parquet, then train and evaluate on the snapshot. The raw
     topic may hold absurd amounts, so the model sees their logarithm."""

@@ -1,7 +1,7 @@
 """DuckDB reference SQL of the monitoring, history and outcome jobs."""
 
 from fraudlens.plans.reference_sql import (
-    DETECTOR_ALERTS_SQL, INTAKE_ALERTS_SQL, REQUEST_DEFAULTS_SQL, TRAINING_FRAME_SQL, VALID_TRANSACTIONS_SQL)
+    DETECTOR_ALERTS_SQL, INTAKE_ALERTS_SQL, REQUEST_DEFAULTS_SQL, TRAILING_FEATURES_SQL, TRAINING_FRAME_SQL, VALID_TRANSACTIONS_SQL)
 from fraudlens.plans.reference_sql_common import ISO_INSTANT_RE, PLAIN_DECIMAL_RE
 
 ALERT_INCIDENTS_SQL = f"""
@@ -63,3 +63,40 @@ SELECT r.request_id, r.source_app, d.request_id IS NOT NULL AS accepted,
         "HIGH", "CRITICAL", "MEDIUM"))}
 FROM payment_requests r LEFT JOIN ({REQUEST_DEFAULTS_SQL}) d USING (request_id)
 """
+
+CARD_TESTING_PEAKS_SQL = f"""
+WITH p AS MATERIALIZED (SELECT * FROM ({VALID_TRANSACTIONS_SQL}) WHERE merchantId IS NOT NULL), crowds AS (
+    SELECT p.merchantId, p.arrival_ts, p.source_partition, p.source_offset, count(DISTINCT q.userId) AS crowd
+    FROM p JOIN p q ON q.merchantId = p.merchantId AND q.arrival_ts <= p.arrival_ts AND q.arrival_ts > p.arrival_ts - INTERVAL 1 HOUR
+    GROUP BY ALL
+)
+SELECT merchantId, max(crowd) AS peak_users, min(arrival_ts) FILTER (WHERE crowd = largest) AS peak_at, avg(crowd) AS usual_users
+FROM (SELECT *, max(crowd) OVER (PARTITION BY merchantId) AS largest FROM crowds) GROUP BY merchantId
+"""
+
+COMPROMISE_POINTS_SQL = f"""
+WITH visits AS MATERIALIZED (
+    SELECT merchantId, userId, CAST(processing_time AS TIMESTAMPTZ) AS visited FROM txn_archive WHERE userId IS NOT NULL AND merchantId IS NOT NULL
+), later AS MATERIALIZED (
+    SELECT DISTINCT visits.merchantId, userId FROM visits JOIN ({DETECTOR_ALERTS_SQL}) a USING (userId) WHERE CAST(a.detectedAt AS TIMESTAMPTZ) > visited
+), shares AS (
+    SELECT v.merchantId, count(DISTINCT v.userId) AS customers, count(DISTINCT l.userId) AS later_alerted
+    FROM visits v LEFT JOIN later l USING (merchantId, userId) GROUP BY v.merchantId
+)
+SELECT *, later_alerted / customers
+    / nullif((SELECT count(DISTINCT userId) FROM later) / (SELECT count(DISTINCT userId) FROM visits), 0) AS lift
+FROM shares
+"""
+
+RULE_LIMITS_SQL = f"""
+WITH f AS MATERIALIZED ({TRAILING_FEATURES_SQL}), compared AS (
+    SELECT 'HIGH' AS severity, CAST(amount AS DECIMAL(28,2)) AS v FROM f UNION ALL SELECT 'CRITICAL', window_total FROM f
+    UNION ALL SELECT 'MEDIUM', window_count FROM f
+), ranked AS (
+    SELECT *, rank() OVER (PARTITION BY severity ORDER BY v DESC) - 1 AS above, (SELECT count(*) FROM f) AS n FROM compared
+), limits AS (
+    SELECT severity, min(v) AS new_limit, max(above) AS new_alerts FROM ranked WHERE above * 200 <= n GROUP BY severity
+), fired AS (SELECT severity, count(*) AS alerts FROM ({DETECTOR_ALERTS_SQL}) GROUP BY severity)
+SELECT severity, coalesce(alerts, 0) AS current_alerts, new_limit, coalesce(new_alerts, 0) AS new_alerts
+FROM (VALUES ('HIGH'), ('CRITICAL'), ('MEDIUM')) s(severity) LEFT JOIN limits USING (severity) LEFT JOIN fired USING (severity)
+"""

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fraudlens.model import training as M
+from fraudlens.model.retraining import retrain, split_newest
 from fraudlens.plans import model as MO
 
 
@@ -82,3 +84,36 @@ def test_feature_vectors_hold_amount_and_codes(spark, small_dir):
     want = M.assembler().transform(M.indexer().fit(frame).transform(frame)).select("id", "label", M.vector_to_array("features").alias("features"))
     got = MO.feature_vectors(spark, small_dir)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_retraining_counts_all_rows(spark, small_dir):
+    row = MO.model_retraining_job(spark, small_dir).first()
+    live, archived = MO.decode_topic(spark, MO.topic_source(small_dir)).count(), spark.read.parquet(f"{small_dir}/txn_archive.parquet").count()
+    assert row["test_rows"] == live // 5 and row["train_rows"] + row["test_rows"] == live + archived
+    assert row["candidate_auc"] >= 0.99 and row["promoted"] == (row["candidate_auc"] >= row["current_auc"])
+
+
+def test_newest_fifth_by_all_order_columns(spark, tmp_path):
+    rows = spark.createDataFrame([(i % 3, i) for i in range(14)], "at int, n int").repartition(5)
+    newest = {r["n"] for r in split_newest(rows, ["at", "n"], str(tmp_path)).where("newest").collect()}
+    assert newest == {8, 11}
+
+
+def test_only_a_model_that_is_no_worse_replaces_the_current_one(spark, tmp_path):
+    """Made-up payments: a current model fitted on reversed labels is replaced, a good one survives test rows of one label."""
+    frame = spark.range(400).selectExpr(
+        "id AS n", "CAST(id * 37 % 400 * 25 AS DOUBLE) AS amount", "'m' AS merchantId", "'x' AS location", "CAST(NULL AS STRING) AS currency")
+    path = str(tmp_path / "model")
+    labelled = M.training_frame(frame)
+    coefficients = lambda: M.model_coefficients(PipelineModel.load(path))
+    M.fit(labelled.withColumn("label", 1 - F.col("label"))).save(path)
+    reversed_model = coefficients()
+    one_label = retrain(frame, frame.where("amount < 5000"), ["n"], path, str(tmp_path / "one"))
+    assert one_label["current_auc"] is None and not one_label["promoted"] and coefficients() == reversed_model
+    better = retrain(frame, frame, ["n"], path, str(tmp_path / "two"))
+    assert better["promoted"] and better["current_auc"] < 0.1 and better["candidate_auc"] >= 0.99 and coefficients() != reversed_model
+    good = coefficients()
+    # Until the newest payments there was no large amount, so the candidate cannot tell them apart.
+    small = frame.where("amount <= 5000")
+    worse = retrain(small, frame.where("amount <= 5000 OR n >= 380"), ["n"], path, str(tmp_path / "three"))
+    assert worse["candidate_auc"] < worse["current_auc"] and not worse["promoted"] and coefficients() == good
