@@ -49,6 +49,8 @@ def retrain(archive: DataFrame, payments: DataFrame, order: list[str], model_pat
         result["candidate_auc"] = _area(candidate, test)
         result["promoted"] = result["candidate_auc"] >= result["current_auc"]
         if result["promoted"]:
+            # Replacing a model is not atomic: if the job dies while it does so, a whole copy is left here.
+            candidate.write().overwrite().save(f"{work_dir}/candidate")
             candidate.write().overwrite().save(model_path)
     log.info("retraining: %s", result)
     return result
