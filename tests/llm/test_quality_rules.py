@@ -57,3 +57,13 @@ def test_one_kind_of_label_leaves_the_fixed_rules():
     model = fit_rules(["a b c d e f g h i j k"] * 3, [1, 1, 1])
     assert list(model.keeps([text_statistics("# " * 4 + "a b c d e f g"), text_statistics("short")])) == [True, False]
     assert model.keeps([]).shape == (0,)
+
+
+def test_all_labelled_documents_count(spark):
+    # Made-up texts; poor ones tend to have more symbols.
+    rows = [(i, " ".join(f"w{i * k}" for k in range(12)) + " #" * (i % 7 if i < 900 else i % 4), int(i >= 900)) for i in range(6000)]
+    table = spark.createDataFrame(rows, "doc_id LONG, text STRING, quality INT").repartition(3)
+    kept = {r["doc_id"]: r["kept"] for r in judge_documents(table.drop("quality"), table.drop("text"), keep=["doc_id"]).collect()}
+    model = fit_rules([r[1] for r in rows], [r[2] for r in rows])
+    assert [kept[r[0]] for r in rows] == list(model.keeps([text_statistics(r[1]) for r in rows]))
+    assert 0 < sum(kept.values()) < len(rows)
