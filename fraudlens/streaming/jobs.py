@@ -22,7 +22,7 @@ from fraudlens.plans.intake import published_messages
 from fraudlens.plans.transactions import tumbling_totals
 from fraudlens.sources.sinks import write_messages
 from fraudlens.sources.tables import (
-    PAYMENT_REQUESTS_SCHEMA, distinct_messages, read_table_stream, read_topic_stream, with_parallelism_floor)
+    PAYMENT_REQUESTS_SCHEMA, distinct_messages, evenly_spread, read_table_stream, read_topic_stream)
 from fraudlens.streaming.progress import earlier_ranges, low_water, save_ranges, slot, unseen
 from fraudlens.streaming.scoring import score_arrivals, score_events
 
@@ -45,14 +45,14 @@ def batch_target(target: str, batch_id: int) -> str:
 
 
 def one_per_message(batch: DataFrame, batch_id: int, topic: str, state_dir: str) -> DataFrame:
-    """The messages of a batch that no earlier one had, spread over the cores. A live topic delivers each position once. A captured one
+    """The messages of a batch that no earlier one had, spread over tasks of like size. A live topic delivers each position once. A captured one
     may hold a message twice, however far apart: the offsets read so far are kept as ranges.
     Copies within the batch are left to the decoded rows, which are smaller."""
     if topic.startswith("kafka://"):
         return batch
     ranges = earlier_ranges(batch.sparkSession, state_dir, batch_id)
     save_ranges(batch, ranges, state_dir, batch_id)
-    return with_parallelism_floor(unseen(batch, ranges))
+    return evenly_spread(unseen(batch, ranges))
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
@@ -86,7 +86,7 @@ def start_scoring(
         ranges = earlier_ranges(spark, f"{out_dir}/offsets", batch_id)
         before = low_water(ranges, topic_partitions, live)
         new = batch if live else unseen(batch, ranges)
-        decoded = decode_transactions(with_parallelism_floor(new).select(*POSITION, "arrival_ts", "msg_value")).persist()
+        decoded = decode_transactions(evenly_spread(new.select(*POSITION, "arrival_ts", "msg_value"))).persist()
         rejected = decoded.where(F.col("reject_reason").isNotNull()).select(
             *POSITION, F.col("msg_value").alias("raw_value"), F.col("reject_reason").alias("reason"))
         rejected.dropDuplicates(POSITION).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.operators.rules import ALERT_COLUMNS
 from fraudlens.plans.transactions import POSITION, decode_topic, detector_alerts, rejected_messages, tumbling_totals
-from fraudlens.sources.tables import TOPIC_SCHEMA, read_topic
+from fraudlens.sources.tables import TOPIC_SCHEMA, read_topic, read_topic_stream
 from fraudlens.streaming import jobs as S
 from fraudlens.streaming.scoring import read_alerts
 
@@ -207,3 +207,26 @@ def test_intake_and_archive_streams_resume_without_duplicates(spark, small_dir):
     archived = spark.read.parquet(archive_out).select(*fields)
     decoded = AR.archive_decode(spark, small_dir).select(*fields)
     assert archived.exceptAll(decoded).count() == 0 and decoded.exceptAll(archived).count() == 0
+
+
+def test_one_block_of_messages_is_spread(spark, tmp_path):
+    text = F.concat(*(F.sha2(F.concat("id", F.lit(str(i))).cast("binary"), 256) for i in range(4)))
+    messages = spark.range(40_000).select(
+        F.lit(0).alias("topic_partition"), F.col("id").alias("topic_offset"), F.lit(None).cast("string").alias("msg_key"),
+        text.alias("msg_value"), F.timestamp_seconds("id").alias("broker_ts"))
+    messages.coalesce(1).write.parquet(f"{tmp_path}/topic")
+    sizes = []
+
+    def measure(batch, batch_id):
+        new = S.one_per_message(batch, batch_id, f"{tmp_path}/topic", f"{tmp_path}/offsets")
+        sizes.extend(r["count"] for r in new.groupBy(F.spark_partition_id()).agg(F.count("msg_value").alias("count")).collect())
+
+    split = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(split)
+    spark.conf.set(split, "256k")  # many splits, of which one holds the block
+    try:
+        stream = read_topic_stream(spark, f"{tmp_path}/topic").writeStream.foreachBatch(measure)
+        S.run_to_end([stream.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start()])
+    finally:
+        spark.conf.set(split, before)
+    assert sum(sizes) == 40_000 and max(sizes) < 20_000
