@@ -86,8 +86,10 @@ def start_scoring(
         ranges = earlier_ranges(spark, f"{out_dir}/offsets", batch_id)
         before = low_water(ranges, topic_partitions, live)
         new = batch if live else unseen(batch, ranges)
-        decoded = decode_transactions(evenly_spread(new.select(*POSITION, "arrival_ts", "msg_value"))).persist()
-        rejected = decoded.where(F.col("reject_reason").isNotNull()).select(
+        decoded = decode_transactions(evenly_spread(new.select(*POSITION, "arrival_ts", "msg_value")))
+        unusable = F.col("reject_reason").isNotNull()
+        decoded = decoded.withColumn("msg_value", F.when(unusable, F.col("msg_value"))).persist()  # only these need their text
+        rejected = decoded.where(unusable).select(
             *POSITION, F.col("msg_value").alias("raw_value"), F.col("reject_reason").alias("reason"))
         rejected.dropDuplicates(POSITION).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
         after = low_water(save_ranges(decoded, ranges, f"{out_dir}/offsets", batch_id), topic_partitions, live)
