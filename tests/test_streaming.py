@@ -230,3 +230,28 @@ def test_one_block_of_messages_is_spread(spark, tmp_path):
     finally:
         spark.conf.set(split, before)
     assert sum(sizes) == 40_000 and max(sizes) < 20_000
+
+
+def test_scoring_spreads_one_block_of_payments(spark, tmp_path, monkeypatch):
+    """Made-up payments; the file has many splits, of which one holds them all."""
+    topic, out, ck = (str(tmp_path / n) for n in ("topic", "out", "ck"))
+    merchant = F.sha2(F.col("id").cast("string").cast("binary"), 512)
+    text = F.format_string('{"userId": "u%d", "amount": 1, "merchantId": "%s"}', "id", merchant)
+    payments = spark.range(40_000).select(
+        F.lit(0).alias("topic_partition"), F.col("id").alias("topic_offset"), F.lit(None).cast("string").alias("msg_key"),
+        text.alias("msg_value"), F.timestamp_seconds("id").alias("broker_ts"))
+    payments.coalesce(1).write.parquet(topic)
+    sizes = []
+
+    def measure(valid, *_):
+        sizes.extend(r["count"] for r in valid.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(S, "score_arrivals", measure)
+    split = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(split)
+    spark.conf.set(split, "128k")
+    try:
+        S.run_to_end(S.start_scoring(spark, topic, out, ck, trigger=S.BACKFILL_TRIGGER))
+    finally:
+        spark.conf.set(split, before)
+    assert sum(sizes) == 40_000 and max(sizes) < 20_000
