@@ -33,6 +33,8 @@ DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 BACKFILL_TRIGGER = {"availableNow": True}
 # Partitions of the transaction topic.
 TOPIC_PARTITIONS = 3
+# A batch is shuffled into so many parts, which Spark then joins to tasks of this size.
+SHUFFLE_PARTS, TASK_SIZE = 1000, "16m"
 
 
 def _start(writer, trigger: dict) -> StreamingQuery:
@@ -44,10 +46,21 @@ def batch_target(target: str, batch_id: int) -> str:
     return target if target.startswith("kafka://") else f"{target}/batch={batch_id}"
 
 
+def size_tasks(batch: DataFrame) -> None:
+    """Have Spark use more tasks the larger a batch is, also for rows that are kept for later steps. Their number would
+    otherwise be fixed, so that each task grew with the batch. This holds for the stream's own session, not for the caller's."""
+    conf = batch.sparkSession.conf
+    parts = max(SHUFFLE_PARTS, int(conf.get("spark.sql.shuffle.partitions")))
+    conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", parts)
+    conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_SIZE)
+    conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
+
+
 def one_per_message(batch: DataFrame, batch_id: int, topic: str, state_dir: str) -> DataFrame:
     """The messages of a batch that no earlier one had, spread over tasks of like size. A live topic delivers each position once. A captured one
     may hold a message twice, however far apart: the offsets read so far are kept as ranges.
     Copies within the batch are left to the decoded rows, which are smaller."""
+    size_tasks(batch)
     if topic.startswith("kafka://"):
         return batch
     ranges = earlier_ranges(batch.sparkSession, state_dir, batch_id)
@@ -83,7 +96,8 @@ def start_scoring(
     messages = read_topic_stream(spark, topic, max_files_per_trigger, max_offsets_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ranges = earlier_ranges(spark, f"{out_dir}/offsets", batch_id)
+        size_tasks(batch)
+        ranges = earlier_ranges(batch.sparkSession, f"{out_dir}/offsets", batch_id)
         before = low_water(ranges, topic_partitions, live)
         new = batch if live else unseen(batch, ranges)
         decoded = decode_transactions(evenly_spread(new.select(*POSITION, "arrival_ts", "msg_value")))

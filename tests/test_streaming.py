@@ -232,8 +232,9 @@ def test_one_block_of_messages_is_spread(spark, tmp_path):
     assert sum(sizes) == 40_000 and max(sizes) < 20_000
 
 
-def test_scoring_spreads_one_block_of_payments(spark, tmp_path, monkeypatch):
-    """Made-up payments; the file has many splits, of which one holds them all."""
+@pytest.mark.parametrize("planned", [None, 2])
+def test_scoring_spreads_one_block_of_payments(spark, tmp_path, monkeypatch, planned):
+    """Made-up payments; the file has many splits, of which one holds them all. The session may plan too few tasks for them."""
     topic, out, ck = (str(tmp_path / n) for n in ("topic", "out", "ck"))
     merchant = F.sha2(F.col("id").cast("string").cast("binary"), 512)
     text = F.format_string('{"userId": "u%d", "amount": 1, "merchantId": "%s"}', "id", merchant)
@@ -247,11 +248,13 @@ def test_scoring_spreads_one_block_of_payments(spark, tmp_path, monkeypatch):
         sizes.extend(r["count"] for r in valid.groupBy(F.spark_partition_id()).count().collect())
 
     monkeypatch.setattr(S, "score_arrivals", measure)
-    split = "spark.sql.files.maxPartitionBytes"
-    before = spark.conf.get(split)
+    split, shuffled = "spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"
+    before = {name: spark.conf.get(name) for name in (split, shuffled)}
     spark.conf.set(split, "128k")
+    spark.conf.set(shuffled, planned or before[shuffled])
     try:
         S.run_to_end(S.start_scoring(spark, topic, out, ck, trigger=S.BACKFILL_TRIGGER))
     finally:
-        spark.conf.set(split, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     assert sum(sizes) == 40_000 and max(sizes) < 20_000
