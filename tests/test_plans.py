@@ -37,3 +37,10 @@ def test_replays_have_no_cartesian_products(spark, small_dir):
     for df in (AL.dashboard_search_replay(spark, small_dir), AL.dashboard_stats_replay(spark, small_dir)):
         plan = plan_text(df)
         assert "CartesianProduct" not in plan
+
+
+def test_searches_are_joined_in_groups_and_listed_afterwards(spark, small_dir):
+    plan = plan_text(AL.dashboard_search_replay(spark, small_dir))
+    join = plan.index("SortMergeJoin [match_key")
+    assert plan.index("Generate explode(calls") < join  # the plan is printed from the last step to the first
+    assert "BroadcastHashJoin" not in plan
